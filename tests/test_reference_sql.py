@@ -24,6 +24,33 @@ CASES = [
     (jobs.weekly_summary, reference_sql.WEEKLY_SUMMARY_SQL),
     (jobs.anomaly_report, reference_sql.ANOMALY_REPORT_SQL),
     (jobs.anomaly_day_context, reference_sql.ANOMALY_DAY_CONTEXT_SQL),
+    (jobs.anomaly_extremes, reference_sql.TOP_ANOMALIES_SQL),
+    (jobs.anomaly_rates, reference_sql.ANOMALY_RATE_BY_TURBINE_SQL),
+    (jobs.anomaly_stretches, reference_sql.ANOMALY_RUNS_SQL),
+    (jobs.anomaly_neighbourhoods, reference_sql.ANOMALY_NEIGHBORS_SQL),
+    (jobs.nonfinite_validated_readings, reference_sql.NONFINITE_READINGS_SQL),
+    (jobs.turbine_profiles, reference_sql.TURBINE_PROFILE_SQL),
+    (jobs.fleet_daily_totals, reference_sql.FLEET_DAILY_TOTALS_SQL),
+    (jobs.site_daily_summary, reference_sql.SITE_DAILY_SUMMARY_SQL),
+    (jobs.capacity_factor_daily, reference_sql.CAPACITY_FACTOR_DAILY_SQL),
+    (jobs.turbine_day_completeness, reference_sql.TURBINE_DAY_COMPLETENESS_SQL),
+    (jobs.missing_daily_files, reference_sql.MISSING_FILES_SQL),
+    (jobs.reading_gaps, reference_sql.READING_GAPS_SQL),
+    (jobs.stuck_sensor_runs, reference_sql.STUCK_SENSOR_RUNS_SQL),
+    (jobs.power_curve_bins, reference_sql.POWER_CURVE_BINS_SQL),
+    (jobs.wind_direction_rose, reference_sql.WIND_DIRECTION_ROSE_SQL),
+    (jobs.orphan_readings, reference_sql.ORPHAN_READINGS_SQL),
+    (jobs.daily_summary_delta, reference_sql.DAILY_SUMMARY_DELTA_SQL),
+    (jobs.turbine_quality_scorecard, reference_sql.TURBINE_QUALITY_SCORECARD_SQL),
+    (jobs.expectation_metrics, reference_sql.EXPECTATION_METRICS_SQL),
+    (jobs.column_null_audit, reference_sql.COLUMN_NULL_AUDIT_SQL),
+    (jobs.stage_counts, reference_sql.STAGE_COUNTS_SQL),
+    (jobs.quarantine_reason_counts, reference_sql.QUARANTINE_REASON_COUNTS_SQL),
+    (jobs.ingest_run_quality, reference_sql.INGEST_RUN_QUALITY_SQL),
+    (jobs.file_reconciliation, reference_sql.FILE_RECONCILIATION_SQL),
+    (jobs.late_files, reference_sql.LATE_FILES_SQL),
+    (jobs.late_arrivals, reference_sql.LATE_ARRIVALS_SQL),
+    (jobs.clock_faults, reference_sql.CLOCK_FAULTS_SQL),
 ]
 
 

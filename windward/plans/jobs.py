@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windward.operators import anomalies, casting, duplicates, summaries
+from windward.functions.rules import all_hold, bounds
+from windward.operators import (
+    anomalies,
+    casting,
+    duplicates,
+    quality,
+    registry,
+    sequences,
+    sketches,
+    summaries,
+)
 from windward.plans import pipeline
 from windward.schema import CLEANSED_COLUMNS
 from windward.sources import tables
@@ -123,3 +133,245 @@ def anomaly_day_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each anomaly with its turbine's daily summary for the same day."""
     scored = _scored(spark, tables_dir)
     return anomalies.day_context(pipeline.anomaly_report(scored), pipeline.daily_summary(scored))
+
+
+def anomaly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most extreme anomalies by |score|, ties at the cut kept, ranked."""
+    return anomalies.most_extreme(_scored(spark, tables_dir), 100)
+
+
+def anomaly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, anomalies, rate and flagged days per turbine."""
+    totals = summaries.turbine_totals(summaries.day_facts(_scored(spark, tables_dir)))
+    return totals.select(
+        "turbine_id",
+        "readings",
+        "anomalies",
+        (F.col("anomalies") / F.col("readings")).alias("anomaly_rate"),
+        "flagged_days",
+    )
+
+
+def anomaly_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive anomalous readings per turbine."""
+    return sequences.anomaly_runs(_scored(spark, tables_dir))
+
+
+def anomaly_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five readings before and after each anomaly of the same turbine."""
+    return sequences.neighbours(_scored(spark, tables_dir), 5)
+
+
+def nonfinite_validated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated readings with NaN or infinite speed or power, with their day's flag counts."""
+    return anomalies.nonfinite_with_day_flags(_scored(spark, tables_dir))
+
+
+# --- fleet and registry ------------------------------------------------------
+
+
+def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.turbines(spark, tables_dir)
+
+
+def turbine_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting turbine: registry attributes, activity, anomalies and mean power."""
+    facts = summaries.day_facts(_scored(spark, tables_dir))
+    return registry.profile(facts, _registry(spark, tables_dir))
+
+
+def fleet_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day across the fleet."""
+    return summaries.fleet_totals(summaries.day_facts(_scored(spark, tables_dir)))
+
+
+def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wind farm and UTC day, for turbines the registry knows."""
+    facts = summaries.day_facts(_scored(spark, tables_dir))
+    return summaries.site_totals(facts, _registry(spark, tables_dir))
+
+
+def capacity_factor_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily power over rated power per turbine-day."""
+    return registry.capacity_factors(daily_summary(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def turbine_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated readings against the nominal count per registry turbine and in-service day."""
+    start, end = registry.reporting_span(tables.landing_files(spark, tables_dir))
+    return registry.completeness(_registry(spark, tables_dir), daily_summary(spark, tables_dir), start, end)
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences longer than three nominal reporting intervals."""
+    return sequences.gaps(_scored(spark, tables_dir), _registry(spark, tables_dir), 3.0)
+
+
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of six or more consecutive equal positive power values."""
+    return sequences.stuck_runs(_scored(spark, tables_dir), 6)
+
+
+def power_curve_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empirical power curve per model in 1 m/s bins."""
+    return registry.power_curve(_scored(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def wind_direction_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and mean speed per wind farm and 30-degree sector."""
+    return registry.direction_rose(_scored(spark, tables_dir), _registry(spark, tables_dir), 30)
+
+
+def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed readings of unknown or out-of-service turbines."""
+    return registry.orphans(_cleansed(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def missing_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily files that never landed."""
+    manifest = tables.landing_files(spark, tables_dir)
+    start, end = registry.reporting_span(manifest)
+    return registry.missing_files(_registry(spark, tables_dir), manifest, start, end)
+
+
+def daily_summary_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each turbine-day summary against the turbine's previous summarized day."""
+    return summaries.previous_day_delta(daily_summary(spark, tables_dir))
+
+
+# --- quality accounting --------------------------------------------------------
+
+
+def turbine_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per turbine: cleansed, duplicated, out-of-bounds, validated, anomalous rows, quarantine share."""
+    cleansed = _cleansed(spark, tables_dir)
+    in_bounds = bounds()
+    counted = duplicates.with_key_count(cleansed, ("timestamp", "turbine_id"), "_copies")
+    dup = F.col("_copies") > 1
+    oob = ~all_hold(in_bounds)
+    per_turbine = counted.groupBy("turbine_id").agg(
+        F.count(F.lit(1)).alias("cleansed_rows"),
+        F.count_if(dup).alias("duplicate_rows"),
+        F.count_if(oob).alias("out_of_bounds_rows"),
+        F.count_if(dup | oob).alias("_quarantined"),
+    )
+    validated = summaries.turbine_totals(summaries.day_facts(pipeline.scored(cleansed))).select(
+        F.col("turbine_id").alias("_vid"), "readings", "anomalies"
+    )
+    return per_turbine.join(validated, per_turbine["turbine_id"] == validated["_vid"], "left").select(
+        "turbine_id",
+        "cleansed_rows",
+        "duplicate_rows",
+        "out_of_bounds_rows",
+        F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("validated_rows"),
+        F.coalesce(F.col("anomalies"), F.lit(0)).cast("long").alias("anomalies"),
+        (F.col("_quarantined") / F.col("cleansed_rows")).alias("quarantine_share"),
+    )
+
+
+def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passing and failing rows per rule of the cast and bounds stages."""
+    raw = _raw(spark, tables_dir)
+    cast_stage = quality.rule_metrics(casting.add_typed(raw), "cleanse", quality.conversion_rules())
+    survivors = pipeline.survivors(pipeline.cleanse(raw))
+    bounds_stage = quality.rule_metrics(survivors, "bounds", bounds())
+    return cast_stage.unionByName(bounds_stage)
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per stage, with the two accounting identities built in."""
+    raw = _raw(spark, tables_dir)
+    cleansed = pipeline.cleanse(raw)
+    scored = anomalies.score(pipeline.survivors(cleansed))
+    base = quality.outcome_counts(raw)
+    sc = quality.scoring_counts(scored, bounds())
+    rq = pipeline.rule_quarantine(cleansed).agg(F.count(F.lit(1)).alias("rule_quarantine"))
+    longform = base.unionByName(
+        sc.selectExpr(
+            "stack(4, 'survivors', survivors, 'validated', validated, "
+            "'anomalies', anomalies, 'summary_rows', summary_rows) AS (stage, rows)"
+        )
+    ).unionByName(rq.selectExpr("'rule_quarantine' AS stage", "rule_quarantine AS rows"))
+    v = {name: F.sum(F.when(F.col("stage") == name, F.col("rows"))) for name in (
+        "raw", "cast_quarantine", "blank_only", "cleansed", "survivors", "validated",
+        "rule_quarantine", "anomalies", "summary_rows")}
+    wide = longform.agg(
+        v["raw"].alias("raw"),
+        v["cast_quarantine"].alias("cast_quarantine"),
+        v["blank_only"].alias("blank_only"),
+        v["cleansed"].alias("cleansed"),
+        (v["cleansed"] - v["survivors"]).alias("duplicates_collapsed"),
+        (v["survivors"] - v["validated"]).alias("bounds_dropped"),
+        v["validated"].alias("validated"),
+        v["rule_quarantine"].alias("rule_quarantine"),
+        v["anomalies"].alias("anomalies"),
+        v["summary_rows"].alias("summary_rows"),
+    )
+    names = ["raw", "cast_quarantine", "blank_only", "cleansed", "duplicates_collapsed",
+             "bounds_dropped", "validated", "rule_quarantine", "anomalies", "summary_rows"]
+    stack = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
+    return wide.selectExpr(f"stack({len(names)}, {stack}) AS (stage, rows)")
+
+
+def column_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank, malformed and convertible values per landed field."""
+    return casting.field_audit(_raw(spark, tables_dir))
+
+
+def _pooled_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    cast = pipeline.cast_quarantine(raw).select(
+        F.lit("cast").alias("quarantine"), "validation_errors_summary", "_ingested_at", "_source_file"
+    )
+    rule = pipeline.rule_quarantine(pipeline.cleanse(raw)).select(
+        F.lit("rule").alias("quarantine"), "validation_errors_summary", "_ingested_at", "_source_file"
+    )
+    return cast.unionByName(rule)
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per quarantine, single reason and UTC ingestion day."""
+    return quality.reason_counts(_pooled_quarantine(spark, tables_dir))
+
+
+def sampled_quarantine_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A random sample of up to 50 quarantined rows per quarantine and leading reason."""
+    return quality.review_sample(_pooled_quarantine(spark, tables_dir), 50)
+
+
+def ingest_run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion run: files, rows and their outcome split."""
+    return quality.run_quality(_raw(spark, tables_dir))
+
+
+def file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every manifest file against the rows ingested from it."""
+    return quality.file_reconciliation(tables.landing_files(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that landed after the run due to ingest them, and by how many hours."""
+    return quality.late_files(tables.landing_files(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed rows per reading date and days until ingestion."""
+    return quality.arrival_lags(_cleansed(spark, tables_dir))
+
+
+def clock_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed readings stamped after ingestion or over 30 days before it."""
+    return quality.clock_faults(_cleansed(spark, tables_dir), 30)
+
+
+# --- sketches --------------------------------------------------------------------
+
+
+def approx_power_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of validated power per turbine-day."""
+    return sketches.power_quantiles(_scored(spark, tables_dir))
+
+
+def approx_distinct_keys_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reading keys and turbines per UTC day of cleansed readings."""
+    return sketches.distinct_keys(_cleansed(spark, tables_dir))

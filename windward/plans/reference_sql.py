@@ -187,3 +187,299 @@ SELECT r.timestamp, r.turbine_id, r.date, r.power_output, r.deviation_sigmas,
        s.avg_power_output, s.reading_count
 FROM rep r JOIN summ s USING (turbine_id, date)
 WHERE r.is_anomaly"""
+
+_ANOM = "CASE WHEN is_anomaly THEN 1 ELSE 0 END"
+
+TOP_ANOMALIES_SQL = f"""WITH {SCORED_CTE},
+cand AS (
+  SELECT timestamp, turbine_id, power_output, deviation_sigmas, abs(deviation_sigmas) AS a
+  FROM validated WHERE is_anomaly AND isfinite(deviation_sigmas)),
+cut AS (SELECT min(a) AS c FROM (SELECT a FROM cand ORDER BY a DESC LIMIT 100)),
+by_size AS (SELECT *, rank() OVER (ORDER BY a DESC) AS rnk FROM cand)
+SELECT timestamp, turbine_id, power_output, deviation_sigmas, CAST(rnk AS INTEGER) AS rank
+FROM by_size, cut WHERE a >= c"""
+
+ANOMALY_RATE_BY_TURBINE_SQL = f"""WITH {SCORED_CTE}
+SELECT turbine_id, CAST(count(*) AS BIGINT) AS readings, CAST(sum({_ANOM}) AS BIGINT) AS anomalies,
+       sum({_ANOM}) / count(*) AS anomaly_rate,
+       CAST(count(DISTINCT CASE WHEN is_anomaly THEN date END) AS BIGINT) AS flagged_days
+FROM validated GROUP BY turbine_id"""
+
+ANOMALY_RUNS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp) AS rn FROM validated),
+a AS (SELECT *, rn - row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp) AS g FROM o WHERE is_anomaly)
+SELECT turbine_id, min(timestamp) AS run_start, max(timestamp) AS run_end, CAST(count(*) AS BIGINT) AS readings,
+       max(abs(deviation_sigmas)) AS max_abs_deviation
+FROM a GROUP BY turbine_id, g"""
+
+ANOMALY_NEIGHBORS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp) AS rn FROM validated)
+SELECT a.timestamp AS anomaly_timestamp, a.turbine_id, CAST(n.rn - a.rn AS INTEGER) AS position,
+       n.timestamp AS neighbor_timestamp, n.power_output, n.is_anomaly
+FROM o a JOIN o n
+  ON a.turbine_id = n.turbine_id AND n.rn BETWEEN a.rn - 5 AND a.rn + 5 AND n.rn <> a.rn
+WHERE a.is_anomaly"""
+
+NONFINITE_READINGS_SQL = f"""WITH {SCORED_CTE},
+d AS (SELECT *, CAST(sum({_ANOM}) OVER w AS BIGINT) AS day_flagged_rows, CAST(count(*) OVER w AS BIGINT) AS day_rows
+      FROM validated WINDOW w AS (PARTITION BY turbine_id, date))
+SELECT timestamp, turbine_id, wind_speed, power_output, day_flagged_rows, day_rows
+FROM d WHERE NOT isfinite(wind_speed) OR NOT isfinite(power_output)"""
+
+TURBINE_PROFILE_SQL = f"""WITH {SCORED_CTE},
+p AS (
+  SELECT turbine_id, min(timestamp) AS first_reading, max(timestamp) AS last_reading,
+         CAST(count(DISTINCT date) AS BIGINT) AS days_reported, CAST(count(*) AS BIGINT) AS readings,
+         CAST(sum({_ANOM}) AS BIGINT) AS anomalies, avg(power_output) AS avg_power_output
+  FROM validated GROUP BY turbine_id)
+SELECT p.turbine_id, t.site_code, t.model, t.rated_power_kw, p.first_reading, p.last_reading,
+       p.days_reported, p.readings, p.anomalies, p.avg_power_output
+FROM p LEFT JOIN turbines t ON t.turbine_id = p.turbine_id"""
+
+FLEET_DAILY_TOTALS_SQL = f"""WITH {SCORED_CTE}
+SELECT date, CAST(count(DISTINCT turbine_id) AS BIGINT) AS turbines_reporting, CAST(count(*) AS BIGINT) AS readings,
+       CAST(sum({_ANOM}) AS BIGINT) AS anomalies, avg(power_output) AS avg_power_output,
+       max(power_output) AS max_power_output
+FROM validated GROUP BY date"""
+
+SITE_DAILY_SUMMARY_SQL = f"""WITH {SCORED_CTE},
+j AS (SELECT v.*, t.site_code, t.rated_power_kw FROM validated v JOIN turbines t ON v.turbine_id = t.turbine_id),
+rated AS (
+  SELECT site_code, date, sum(rk) AS reporting_rated_kw
+  FROM (SELECT DISTINCT site_code, date, turbine_id, rated_power_kw AS rk FROM j) GROUP BY site_code, date)
+SELECT j.site_code, j.date, CAST(count(DISTINCT j.turbine_id) AS BIGINT) AS turbines_reporting,
+       CAST(count(*) AS BIGINT) AS readings, CAST(sum({_ANOM}) AS BIGINT) AS anomalies,
+       avg(power_output) AS avg_power_output, any_value(r.reporting_rated_kw) AS reporting_rated_kw
+FROM j JOIN rated r ON r.site_code = j.site_code AND r.date = j.date
+GROUP BY j.site_code, j.date"""
+
+_DAILY_CTE = f"""{SCORED_CTE},
+summary AS (
+  SELECT turbine_id, date, min(power_output) AS min_power_output, max(power_output) AS max_power_output,
+         avg(power_output) AS avg_power_output, avg(wind_speed) AS avg_wind_speed,
+         avg(wind_direction) AS avg_wind_direction, CAST(count(*) AS BIGINT) AS reading_count
+  FROM validated GROUP BY turbine_id, date)"""
+
+CAPACITY_FACTOR_DAILY_SQL = f"""WITH {_DAILY_CTE}
+SELECT s.turbine_id, s.date, t.site_code, s.avg_power_output, t.rated_power_kw,
+       s.avg_power_output / t.rated_power_kw AS capacity_factor
+FROM summary s JOIN turbines t ON t.turbine_id = s.turbine_id"""
+
+_SPAN_CTE = """span AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-28', INTERVAL 1 DAY)) AS d)),
+service AS (
+  SELECT t.*, s.date FROM turbines t JOIN span s
+    ON t.commissioned_on <= s.date AND (t.decommissioned_on IS NULL OR t.decommissioned_on > s.date))"""
+
+TURBINE_DAY_COMPLETENESS_SQL = f"""WITH {_DAILY_CTE}, {_SPAN_CTE}
+SELECT v.turbine_id, v.date, CAST(86400 // v.report_interval_s AS BIGINT) AS expected_readings,
+       CAST(coalesce(s.reading_count, 0) AS BIGINT) AS reading_count,
+       coalesce(s.reading_count, 0) / (86400 // v.report_interval_s) AS completeness
+FROM service v LEFT JOIN summary s ON s.turbine_id = v.turbine_id AND s.date = v.date"""
+
+MISSING_FILES_SQL = f"""WITH {_SPAN_CTE},
+expected AS (
+  SELECT site_code, data_group, date AS file_date, CAST(count(*) AS BIGINT) AS turbines_expected
+  FROM service GROUP BY site_code, data_group, date)
+SELECT e.* FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM landing_files f
+                  WHERE f.site_code = e.site_code AND f.data_group = e.data_group AND f.file_date = e.file_date)"""
+
+READING_GAPS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT turbine_id, timestamp, lag(timestamp) OVER (PARTITION BY turbine_id ORDER BY timestamp) AS prev
+      FROM validated)
+SELECT o.turbine_id, o.prev AS gap_start, o.timestamp AS gap_end,
+       (epoch_us(o.timestamp) - epoch_us(o.prev)) / 1e6 AS gap_seconds
+FROM o JOIN turbines t ON t.turbine_id = o.turbine_id
+WHERE o.prev IS NOT NULL AND (epoch_us(o.timestamp) - epoch_us(o.prev)) / 1e6 > 3 * t.report_interval_s"""
+
+STUCK_SENSOR_RUNS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT turbine_id, timestamp, power_output,
+             lag(power_output) OVER (PARTITION BY turbine_id ORDER BY timestamp) AS prev
+      FROM validated),
+f AS (SELECT *, CASE WHEN power_output > 0 AND NOT isnan(power_output) AND NOT isnan(prev)
+                          AND prev = power_output THEN 0 ELSE 1 END AS s FROM o),
+g AS (SELECT *, sum(s) OVER (PARTITION BY turbine_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS grp FROM f)
+SELECT turbine_id, min(timestamp) AS run_start, max(timestamp) AS run_end, CAST(count(*) AS BIGINT) AS readings,
+       min(power_output) AS power_output
+FROM g WHERE power_output > 0 AND NOT isnan(power_output)
+GROUP BY turbine_id, grp HAVING count(*) >= 6"""
+
+POWER_CURVE_BINS_SQL = f"""WITH {SCORED_CTE}
+SELECT lower(trim(t.model)) AS model_key, CAST(floor(v.wind_speed) AS INTEGER) AS speed_bin,
+       CAST(count(*) AS BIGINT) AS readings, avg(v.power_output) AS avg_power_output,
+       avg(v.power_output / t.rated_power_kw) AS avg_load
+FROM validated v JOIN turbines t ON t.turbine_id = v.turbine_id
+WHERE isfinite(v.wind_speed) AND isfinite(v.power_output)
+GROUP BY 1, 2"""
+
+WIND_DIRECTION_ROSE_SQL = f"""WITH {SCORED_CTE}
+SELECT t.site_code, CAST(floor(v.wind_direction / 30) AS INTEGER) % 12 AS sector,
+       CAST(count(*) AS BIGINT) AS readings, avg(v.wind_speed) AS avg_wind_speed
+FROM validated v JOIN turbines t ON t.turbine_id = v.turbine_id
+GROUP BY 1, 2"""
+
+ORPHAN_READINGS_SQL = f"""WITH {CLEANSED_CTE}
+SELECT c.*, CASE WHEN t.turbine_id IS NULL THEN 'unknown_turbine' ELSE 'out_of_service' END AS reason
+FROM cleansed c LEFT JOIN turbines t ON t.turbine_id = c.turbine_id
+WHERE t.turbine_id IS NULL
+   OR CAST(c.timestamp AS DATE) < t.commissioned_on
+   OR (t.decommissioned_on IS NOT NULL AND CAST(c.timestamp AS DATE) >= t.decommissioned_on)"""
+
+DAILY_SUMMARY_DELTA_SQL = f"""WITH {_DAILY_CTE}
+SELECT turbine_id, date, avg_power_output,
+       lag(date) OVER w AS prev_date,
+       avg_power_output - lag(avg_power_output) OVER w AS avg_power_change,
+       CAST(reading_count - lag(reading_count) OVER w AS BIGINT) AS reading_count_change
+FROM summary WINDOW w AS (PARTITION BY turbine_id ORDER BY date)"""
+
+TURBINE_QUALITY_SCORECARD_SQL = f"""WITH {SCORED_CTE},
+c2 AS (SELECT *, count(*) OVER (PARTITION BY timestamp, turbine_id) AS copies,
+              NOT ({_IN_BOUNDS}) AS oob FROM cleansed),
+per AS (SELECT turbine_id, count(*) AS cleansed_rows,
+               sum(CASE WHEN copies > 1 THEN 1 ELSE 0 END) AS duplicate_rows,
+               sum(CASE WHEN oob THEN 1 ELSE 0 END) AS out_of_bounds_rows,
+               sum(CASE WHEN copies > 1 OR oob THEN 1 ELSE 0 END) AS q
+        FROM c2 GROUP BY turbine_id),
+v AS (SELECT turbine_id, count(*) AS vr, sum({_ANOM}) AS an FROM validated GROUP BY turbine_id)
+SELECT per.turbine_id, CAST(cleansed_rows AS BIGINT) AS cleansed_rows,
+       CAST(duplicate_rows AS BIGINT) AS duplicate_rows, CAST(out_of_bounds_rows AS BIGINT) AS out_of_bounds_rows,
+       CAST(coalesce(vr, 0) AS BIGINT) AS validated_rows, CAST(coalesce(an, 0) AS BIGINT) AS anomalies,
+       q / cleansed_rows AS quarantine_share
+FROM per LEFT JOIN v ON v.turbine_id = per.turbine_id"""
+
+_FIELDS = ("timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output")
+
+
+def _cleanse_metric(f: str) -> str:
+    return (
+        f"SELECT 'cleanse' AS stage, 'valid_{f}' AS rule, CAST(count({f}_typed) AS BIGINT) AS passed, "
+        f"CAST(count(*) - count({f}_typed) AS BIGINT) AS failed FROM typed"
+    )
+
+
+def _bounds_metric(name: str, pred: str) -> str:
+    return (
+        f"SELECT 'bounds', '{name}', CAST(sum(CASE WHEN coalesce({pred}, false) THEN 1 ELSE 0 END) AS BIGINT), "
+        f"CAST(sum(CASE WHEN coalesce({pred}, false) THEN 0 ELSE 1 END) AS BIGINT) FROM survivors"
+    )
+
+
+EXPECTATION_METRICS_SQL = (
+    f"WITH {SURVIVORS_CTE}\n"
+    + "\nUNION ALL ".join(
+        [_cleanse_metric(f) for f in _FIELDS]
+        + [
+            _bounds_metric("valid_wind_direction", "wind_direction BETWEEN 0 AND 360"),
+            _bounds_metric("valid_wind_speed", "wind_speed >= 0"),
+            _bounds_metric("valid_power_output", "power_output >= 0"),
+        ]
+    )
+)
+
+COLUMN_NULL_AUDIT_SQL = f"WITH {TYPED_CTE}\n" + "\nUNION ALL ".join(
+    f"SELECT '{f}' AS column_name, CAST(count(*) - count({f}) AS BIGINT) AS nulls, "
+    f"CAST(count({f}) - count({f}_typed) AS BIGINT) AS invalid, CAST(count({f}_typed) AS BIGINT) AS valid FROM typed"
+    for f in _FIELDS
+)
+
+_OUTCOME = """CASE
+    WHEN timestamp_typed IS NOT NULL AND turbine_id_typed IS NOT NULL AND wind_speed_typed IS NOT NULL
+         AND wind_direction_typed IS NOT NULL AND power_output_typed IS NOT NULL THEN 'cleansed'
+    WHEN (timestamp_typed IS NULL AND timestamp IS NOT NULL) OR (turbine_id_typed IS NULL AND turbine_id IS NOT NULL)
+         OR (wind_speed_typed IS NULL AND wind_speed IS NOT NULL)
+         OR (wind_direction_typed IS NULL AND wind_direction IS NOT NULL)
+         OR (power_output_typed IS NULL AND power_output IS NOT NULL) THEN 'cast_quarantine'
+    ELSE 'blank_only' END"""
+
+STAGE_COUNTS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT {_OUTCOME} AS outcome FROM typed),
+rq AS (SELECT count(*) AS n FROM (
+        SELECT *, count(*) OVER (PARTITION BY timestamp, turbine_id) AS copies FROM cleansed)
+       WHERE NOT ({_IN_BOUNDS}) OR copies > 1),
+n AS (SELECT
+  (SELECT count(*) FROM o) AS raw,
+  (SELECT count(*) FROM o WHERE outcome = 'cast_quarantine') AS cast_quarantine,
+  (SELECT count(*) FROM o WHERE outcome = 'blank_only') AS blank_only,
+  (SELECT count(*) FROM cleansed) AS cleansed,
+  (SELECT count(*) FROM survivors) AS survivors,
+  (SELECT count(*) FROM validated) AS validated,
+  (SELECT n FROM rq) AS rule_quarantine,
+  (SELECT count(*) FROM validated WHERE is_anomaly) AS anomalies,
+  (SELECT count(*) FROM (SELECT DISTINCT turbine_id, date FROM validated)) AS summary_rows)
+SELECT stage, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 'raw' AS stage, raw AS rows FROM n
+  UNION ALL SELECT 'cast_quarantine', cast_quarantine FROM n
+  UNION ALL SELECT 'blank_only', blank_only FROM n
+  UNION ALL SELECT 'cleansed', cleansed FROM n
+  UNION ALL SELECT 'duplicates_collapsed', cleansed - survivors FROM n
+  UNION ALL SELECT 'bounds_dropped', survivors - validated FROM n
+  UNION ALL SELECT 'validated', validated FROM n
+  UNION ALL SELECT 'rule_quarantine', rule_quarantine FROM n
+  UNION ALL SELECT 'anomalies', anomalies FROM n
+  UNION ALL SELECT 'summary_rows', summary_rows FROM n)"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""WITH {CLEANSED_CTE},
+cq AS ({CAST_QUARANTINE_SQL.replace(f"WITH {TYPED_CTE}", "")}),
+rq AS (
+  SELECT _ingested_at, concat_ws(',',
+    CASE WHEN NOT coalesce(wind_direction BETWEEN 0 AND 360, false) THEN 'wind_direction' END,
+    CASE WHEN NOT coalesce(wind_speed >= 0, false) THEN 'wind_speed' END,
+    CASE WHEN NOT coalesce(power_output >= 0, false) THEN 'power_output' END,
+    CASE WHEN copies > 1 THEN 'duplicate' END) AS validation_errors_summary
+  FROM (SELECT *, count(*) OVER (PARTITION BY timestamp, turbine_id) AS copies FROM cleansed)
+  WHERE NOT ({_IN_BOUNDS}) OR copies > 1),
+pooled AS (
+  SELECT 'cast' AS quarantine, validation_errors_summary, _ingested_at FROM cq
+  UNION ALL SELECT 'rule', validation_errors_summary, _ingested_at FROM rq)
+SELECT quarantine, reason, ingest_date, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT quarantine, unnest(string_split(validation_errors_summary, ',')) AS reason,
+             CAST(_ingested_at AS DATE) AS ingest_date FROM pooled)
+GROUP BY quarantine, reason, ingest_date"""
+
+INGEST_RUN_QUALITY_SQL = f"""WITH {TYPED_CTE},
+o AS (SELECT _ingested_at, _source_file, {_OUTCOME} AS outcome FROM typed)
+SELECT _ingested_at AS ingested_at, CAST(count(DISTINCT _source_file) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS raw_rows,
+       CAST(sum(CASE WHEN outcome = 'cleansed' THEN 1 ELSE 0 END) AS BIGINT) AS cleansed_rows,
+       CAST(sum(CASE WHEN outcome = 'cast_quarantine' THEN 1 ELSE 0 END) AS BIGINT) AS cast_quarantined,
+       CAST(sum(CASE WHEN outcome = 'blank_only' THEN 1 ELSE 0 END) AS BIGINT) AS blank_only,
+       sum(CASE WHEN outcome = 'cast_quarantine' THEN 1 ELSE 0 END) / count(*) AS invalid_share
+FROM o GROUP BY _ingested_at"""
+
+FILE_RECONCILIATION_SQL = f"""WITH {TYPED_CTE},
+o AS (SELECT _source_file, {_OUTCOME} AS outcome FROM typed),
+per AS (SELECT _source_file, count(*) AS landed_rows,
+               sum(CASE WHEN outcome = 'cleansed' THEN 1 ELSE 0 END) AS cleansed_rows,
+               sum(CASE WHEN outcome = 'cast_quarantine' THEN 1 ELSE 0 END) AS cast_quarantined
+        FROM o GROUP BY _source_file),
+j AS (SELECT f.file_path, f.site_code, f.file_date, f.declared_rows,
+             CAST(coalesce(p.landed_rows, 0) AS BIGINT) AS landed_rows,
+             CAST(coalesce(p.cleansed_rows, 0) AS BIGINT) AS cleansed_rows,
+             CAST(coalesce(p.cast_quarantined, 0) AS BIGINT) AS cast_quarantined
+      FROM landing_files f LEFT JOIN per p ON p._source_file = f.file_path)
+SELECT *, CAST(CASE WHEN landed_rows > 0 THEN declared_rows - landed_rows END AS BIGINT) AS missing_rows,
+       CASE WHEN landed_rows = 0 THEN 'not_ingested'
+            WHEN declared_rows - landed_rows > 0 THEN 'short'
+            WHEN declared_rows - landed_rows < 0 THEN 'extra'
+            ELSE 'complete' END AS status
+FROM j"""
+
+LATE_FILES_SQL = """WITH d AS (
+  SELECT *, CAST(CAST(file_date + 1 AS TIMESTAMP) + INTERVAL 10 HOUR + INTERVAL 15 MINUTE AS TIMESTAMPTZ) AS due
+  FROM landing_files)
+SELECT file_path, site_code, file_date, landed_at, (epoch_us(landed_at) - epoch_us(due)) / 3.6e9 AS hours_late
+FROM d WHERE landed_at > due"""
+
+LATE_ARRIVALS_SQL = f"""WITH {CLEANSED_CTE}
+SELECT CAST(timestamp AS DATE) AS reading_date,
+       CAST(CAST(_ingested_at AS DATE) - CAST(timestamp AS DATE) AS INTEGER) AS lag_days,
+       CAST(count(*) AS BIGINT) AS rows
+FROM cleansed GROUP BY 1, 2"""
+
+CLOCK_FAULTS_SQL = f"""WITH {CLEANSED_CTE}
+SELECT *, CASE WHEN CAST(timestamp AS TIMESTAMPTZ) > _ingested_at THEN 'future' ELSE 'stale' END AS reason
+FROM cleansed
+WHERE CAST(timestamp AS TIMESTAMPTZ) > _ingested_at
+   OR CAST(timestamp AS TIMESTAMPTZ) < _ingested_at - INTERVAL 30 DAY"""
