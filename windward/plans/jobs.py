@@ -24,7 +24,7 @@ from windward.operators import (
 )
 from windward.plans import pipeline
 from windward.schema import CLEANSED_COLUMNS
-from windward.sources import tables
+from windward.sources import landing, tables
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,3 +375,22 @@ def approx_power_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_distinct_keys_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reading keys and turbines per UTC day of cleansed readings."""
     return sketches.distinct_keys(_cleansed(spark, tables_dir))
+
+
+# --- newly landed files --------------------------------------------------------------
+
+
+def header_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each newly landed file's header against the pinned one: accepted, and why not."""
+    return landing.header_status(landing.headers(tables.landing_lines(spark, tables_dir)))
+
+
+def csv_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every newly landed file read with its own header, values bound by name, as text."""
+    lines = tables.landing_lines(spark, tables_dir)
+    return landing.bind_by_name(lines, landing.headers(lines))
+
+
+def csv_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of accepted new files whose field count differs from the header's."""
+    return landing.bad_lines(tables.landing_lines(spark, tables_dir))
