@@ -55,8 +55,17 @@ def conversion_failures(types: dict[str, str] = READING_TYPES) -> Column:
 
 
 def cleanse(raw: DataFrame, types: dict[str, str] = READING_TYPES) -> DataFrame:
-    """Rows whose fields all convert, typed, with lineage unchanged."""
-    return project_typed(add_typed(raw, types).filter(all_converted(types)), types)
+    """Rows whose fields all convert, typed, with lineage unchanged.
+
+    A filter on the converted values would be pushed below the projection
+    and convert every field twice.  Instead each valid row yields a
+    one-element array (an invalid one yields NULL, which ``inline`` expands to
+    no row), so each field is converted once.
+    """
+    keep = [c for c in LINEAGE if c in raw.columns]
+    typed = add_typed(raw, types)
+    row = F.struct(*[F.col(typed_name(f)).alias(f) for f in types], *[F.col(c) for c in keep])
+    return typed.select(F.inline(F.when(all_converted(types), F.array(row))))
 
 
 def cast_failures(raw: DataFrame, types: dict[str, str] = READING_TYPES) -> DataFrame:

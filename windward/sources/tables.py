@@ -24,14 +24,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the cluster has task slots.
+
+    A large table scans as many splits and is returned unchanged.  A table
+    stored as one unsplittable file scans as one task, which would leave the
+    row-level conversion and the map-side partial aggregations on one core;
+    hashing on all columns spreads it evenly without the sort that a
+    round-robin repartition needs.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *df.columns)
+
+
 def landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table: one row per data line of every ingested file, as text."""
-    return read_table(spark, tables_dir, "landed_readings", RAW_COLUMNS)
+    return spread(read_table(spark, tables_dir, "landed_readings", RAW_COLUMNS))
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of files that landed after the last ingestion run."""
-    return read_table(spark, tables_dir, "landing_lines", ["file_path", "line_no", "line"])
+    return spread(read_table(spark, tables_dir, "landing_lines", ["file_path", "line_no", "line"]))
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
