@@ -112,10 +112,13 @@ def most_extreme(validated: DataFrame, k: int = 100) -> DataFrame:
     Candidates are anomalies with a finite score.  The cut is the k-th largest
     absolute score, found by a distributed top-k (each task keeps k rows).
     At most k distinct scores lie at or above the cut, so ranks are computed
-    on that bounded set and broadcast back.
+    on that bounded set and broadcast back.  The candidates feed three
+    branches and are checkpointed once.
     """
-    cand = validated.filter(F.col("is_anomaly") & is_finite("deviation_sigmas")).withColumn(
-        "_abs", F.abs("deviation_sigmas")
+    cand = (
+        validated.filter(F.col("is_anomaly") & is_finite("deviation_sigmas"))
+        .select("timestamp", "turbine_id", "power_output", "deviation_sigmas", F.abs("deviation_sigmas").alias("_abs"))
+        .checkpoint()
     )
     cut = cand.select("_abs").orderBy(F.col("_abs").desc()).limit(k).agg(F.min("_abs").alias("_cut"))
     kept = cand.join(F.broadcast(cut), F.col("_abs") >= F.col("_cut"), "inner").drop("_cut")

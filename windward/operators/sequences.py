@@ -29,7 +29,12 @@ def _over_days(preceding_only: bool = False):
 
 
 def gaps(validated: DataFrame, registry: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Pairs of consecutive readings further apart than ``factor`` nominal intervals."""
+    """Pairs of consecutive readings further apart than ``factor`` nominal intervals.
+
+    Only the timestamps are needed; they are checkpointed once for the
+    within-day and across-day branches.
+    """
+    validated = validated.select(*DAY, "timestamp").checkpoint()
     within = validated.select(
         "turbine_id",
         F.lag("timestamp").over(_in_day()).alias("gap_start"),
@@ -59,6 +64,8 @@ def with_run_start(rows: DataFrame, value: Column) -> DataFrame:
     non-NULL and equal; NaN never continues one.  Each member row gets
     ``run_start``, the timestamp of its stretch's first row; rows whose value
     is NULL get NULL.  Stretches may cross midnight and span many days.
+    The labelled rows feed both the per-day table and the join back, so they
+    are checkpointed once into the session's checkpoint folder.
     """
     v = F.when(~F.isnan(value.cast("double")), value)
     w = _in_day()
@@ -68,7 +75,7 @@ def with_run_start(rows: DataFrame, value: Column) -> DataFrame:
     continues = F.col("_prev_v").isNotNull() & (F.col("_prev_v") == F.col("_v"))
     step = step.withColumn(
         "_inner_start", F.when(F.col("_rn") > 1, F.col("_v").isNotNull() & ~F.coalesce(continues, F.lit(False)))
-    )
+    ).checkpoint()
     days = step.groupBy(*DAY).agg(
         F.min("timestamp").alias("_first_ts"),
         F.min_by("_v", "timestamp").alias("_first_v"),
@@ -133,8 +140,10 @@ def neighbours(validated: DataFrame, reach: int = 5) -> DataFrame:
     Rows get a position in their turbine's order from per-day counts.  Only
     rows that can be a neighbour are kept before the join: those within
     ``reach`` of an anomaly on the same day, and the first and last ``reach``
-    rows of each day (which can neighbour an anomaly on another day).  The
-    join is on ``(turbine_id, position)``, which is unique, so no key is hot.
+    rows of each day (which can neighbour an anomaly on another day; every day
+    has such rows, so the day counts come from them too).  The join is on
+    ``(turbine_id, position)``, which is unique, so no key is hot.  The
+    candidates are checkpointed into the session's checkpoint folder.
     """
     w = _in_day()
     near = w.rowsBetween(-reach, reach)
@@ -145,18 +154,19 @@ def neighbours(validated: DataFrame, reach: int = 5) -> DataFrame:
             "_near": F.max(F.col("is_anomaly").cast("int")).over(near),
         }
     )
+    keep = (F.col("_near") == 1) | (F.col("_rn") <= reach) | (F.col("_rn") > F.col("_n") - reach)
+    # Candidates are a small share of the readings; materialising them once
+    # keeps the branches below from recomputing the readings.
+    cand = rows.filter(keep).select(
+        *DAY, "timestamp", "power_output", "is_anomaly", "_rn", "_n"
+    ).checkpoint()
     days = (
-        rows.groupBy(*DAY)
+        cand.groupBy(*DAY)
         .agg(F.max("_n").alias("_n"))
         .withColumn("_offset", F.coalesce(F.sum("_n").over(_over_days(preceding_only=True)), F.lit(0)))
         .select(*DAY, "_offset")
     )
-    keep = (F.col("_near") == 1) | (F.col("_rn") <= reach) | (F.col("_rn") > F.col("_n") - reach)
-    placed = (
-        rows.filter(keep)
-        .join(days, list(DAY), "inner")
-        .withColumn("_pos", F.col("_offset") + F.col("_rn"))
-    )
+    placed = cand.join(days, list(DAY), "inner").withColumn("_pos", F.col("_offset") + F.col("_rn"))
     offsets = [k for k in range(-reach, reach + 1) if k != 0]
     targets = placed.filter(F.col("is_anomaly")).select(
         "turbine_id",
