@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from windward.plans import jobs, reference_sql
+from windward.plans import incremental, jobs, reference_sql
 
 CASES = [
     (jobs.cleansed_readings, reference_sql.CLEANSED_READINGS_SQL),
@@ -51,6 +51,11 @@ CASES = [
     (jobs.late_files, reference_sql.LATE_FILES_SQL),
     (jobs.late_arrivals, reference_sql.LATE_ARRIVALS_SQL),
     (jobs.clock_faults, reference_sql.CLOCK_FAULTS_SQL),
+    (jobs.header_drift_check, reference_sql.HEADER_DRIFT_CHECK_SQL),
+    (jobs.csv_bad_lines, reference_sql.CSV_BAD_LINES_SQL),
+    (jobs.csv_batch_scan, reference_sql.CSV_BATCH_SCAN_SQL),
+    (incremental.refreshed_changed_days, reference_sql.REFRESH_CHANGED_DAYS_SQL),
+    (incremental.flag_changes_after_new_files, reference_sql.FLAG_CHANGES_AFTER_LATE_DATA_SQL),
 ]
 
 

@@ -18,7 +18,8 @@ def _s(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 
 
-TYPED_CTE = f"""typed AS (
+def _typed_cte(source: str, sfx: str = "") -> str:
+    return f"""typed{sfx} AS (
   SELECT r.*,
     CASE WHEN regexp_full_match({_s('r.timestamp')}, '{_TS}')
          THEN try_cast(replace({_s('r.timestamp')}, 'T', ' ') AS TIMESTAMP) END AS timestamp_typed,
@@ -30,47 +31,60 @@ TYPED_CTE = f"""typed AS (
          THEN try_cast({_s('r.wind_direction')} AS INTEGER) END AS wind_direction_typed,
     CASE WHEN regexp_full_match({_s('r.power_output')}, '{_DBL}')
          THEN try_cast({_s('r.power_output')} AS DOUBLE) END AS power_output_typed
-  FROM landed_readings r)"""
+  FROM {source} r)"""
 
-CLEANSED_CTE = f"""{TYPED_CTE},
-cleansed AS (
+
+def _cleansed_cte(source: str, sfx: str = "") -> str:
+    return f"""{_typed_cte(source, sfx)},
+cleansed{sfx} AS (
   SELECT timestamp_typed AS timestamp, turbine_id_typed AS turbine_id,
          wind_speed_typed AS wind_speed, wind_direction_typed AS wind_direction,
          power_output_typed AS power_output, _ingested_at, _source_file
-  FROM typed
+  FROM typed{sfx}
   WHERE timestamp_typed IS NOT NULL AND turbine_id_typed IS NOT NULL
     AND wind_speed_typed IS NOT NULL AND wind_direction_typed IS NOT NULL
     AND power_output_typed IS NOT NULL)"""
 
+
 _IN_BOUNDS = (
     "coalesce(wind_direction BETWEEN 0 AND 360, false) AND coalesce(wind_speed >= 0, false)"
     " AND coalesce(power_output >= 0, false)"
 )
 
-SURVIVORS_CTE = f"""{CLEANSED_CTE},
-ranked AS (
+
+def _survivors_cte(source: str, sfx: str = "") -> str:
+    return f"""{_cleansed_cte(source, sfx)},
+ranked{sfx} AS (
   SELECT *, row_number() OVER (
     PARTITION BY timestamp, turbine_id
     ORDER BY CASE WHEN {_IN_BOUNDS} THEN 0 ELSE 1 END, _ingested_at, _source_file,
              wind_speed, wind_direction, power_output) AS rn
-  FROM cleansed),
-survivors AS (
+  FROM cleansed{sfx}),
+survivors{sfx} AS (
   SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, _ingested_at, _source_file,
          CAST(timestamp AS DATE) AS date
-  FROM ranked WHERE rn = 1)"""
+  FROM ranked{sfx} WHERE rn = 1)"""
 
-SCORED_CTE = f"""{SURVIVORS_CTE},
-scored AS (
+
+def _scored_cte(source: str, sfx: str = "") -> str:
+    return f"""{_survivors_cte(source, sfx)},
+scored{sfx} AS (
   SELECT *,
     avg(power_output) OVER (PARTITION BY turbine_id, date) AS baseline_mean,
     (power_output - avg(power_output) OVER (PARTITION BY turbine_id, date))
       / nullif(stddev_samp(power_output) OVER (PARTITION BY turbine_id, date), 0) AS deviation_sigmas
-  FROM survivors),
-validated AS (
+  FROM survivors{sfx}),
+validated{sfx} AS (
   SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, _ingested_at, _source_file,
          deviation_sigmas, coalesce(abs(deviation_sigmas) > 2.0, false) AS is_anomaly,
          date, baseline_mean
-  FROM scored WHERE {_IN_BOUNDS})"""
+  FROM scored{sfx} WHERE {_IN_BOUNDS})"""
+
+
+TYPED_CTE = _typed_cte("landed_readings")
+CLEANSED_CTE = _cleansed_cte("landed_readings")
+SURVIVORS_CTE = _survivors_cte("landed_readings")
+SCORED_CTE = _scored_cte("landed_readings")
 
 CLEANSED_READINGS_SQL = f"WITH {CLEANSED_CTE} SELECT * FROM cleansed"
 
@@ -483,3 +497,100 @@ SELECT *, CASE WHEN CAST(timestamp AS TIMESTAMPTZ) > _ingested_at THEN 'future'
 FROM cleansed
 WHERE CAST(timestamp AS TIMESTAMPTZ) > _ingested_at
    OR CAST(timestamp AS TIMESTAMPTZ) < _ingested_at - INTERVAL 30 DAY"""
+
+_LINE = r"regexp_replace(line, '\r$', '')"
+_FIELDS_OF_LINE = rf"""regexp_extract_all(',' || {_LINE}, ',("(?:[^"]|"")*(?:"|$)|[^,]*)', 1)"""
+_PINNED = "['timestamp', 'turbine_id', 'wind_speed', 'wind_direction', 'power_output']"
+
+_HEADERS_CTE = rf"""headers AS (
+  SELECT file_path,
+         regexp_replace({_LINE}, '^' || chr(65279), '') AS header
+  FROM landing_lines WHERE line_no = 1),
+named AS (
+  SELECT file_path, header,
+         list_transform(string_split(header, ','), lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) AS names
+  FROM headers)"""
+
+HEADER_DRIFT_CHECK_SQL = f"""WITH {_HEADERS_CTE}
+SELECT file_path, header, names = {_PINNED} AS accepted,
+  CASE WHEN names = {_PINNED} THEN NULL
+       WHEN list_sort(names) = list_sort({_PINNED}) THEN 'reordered'
+       WHEN list_has_all(names, {_PINNED}) THEN 'extra_columns'
+       ELSE 'missing_columns' END AS problem
+FROM named"""
+
+CSV_BAD_LINES_SQL = f"""WITH {_HEADERS_CTE},
+accepted AS (SELECT file_path FROM named WHERE names = {_PINNED}),
+counted AS (
+  SELECT l.file_path, l.line_no, CAST(len({_FIELDS_OF_LINE}) AS INTEGER) AS fields, l.line
+  FROM landing_lines l JOIN accepted a ON a.file_path = l.file_path
+  WHERE l.line_no > 1 AND {_LINE} <> '')
+SELECT * FROM counted WHERE fields <> 5"""
+
+
+def _unquoted(expr: str) -> str:
+    return (
+        f"""nullif(CASE WHEN starts_with({expr}, '"') """
+        f"""THEN replace(regexp_replace(regexp_replace({expr}, '^"', ''), '"$', ''), '""', '"') """
+        f"""ELSE {expr} END, '')"""
+    )
+
+
+def _by_name(name: str) -> str:
+    pos = f"list_position(n.names, '{name}')"
+    return f"CASE WHEN {pos} IS NOT NULL THEN {_unquoted(f'd.fields[{pos}]')} END AS {name}"
+
+
+CSV_BATCH_SCAN_SQL = f"""WITH {_HEADERS_CTE},
+data AS (
+  SELECT file_path, line_no, {_FIELDS_OF_LINE} AS fields
+  FROM landing_lines WHERE line_no > 1 AND {_LINE} <> '')
+SELECT d.file_path, d.line_no,
+  {_by_name('timestamp')}, {_by_name('turbine_id')}, {_by_name('wind_speed')},
+  {_by_name('wind_direction')}, {_by_name('power_output')}
+FROM data d JOIN named n ON n.file_path = d.file_path"""
+
+# Rows of newly landed files, as an ingestion run appends them.  Their
+# ingestion instant only has to be later than every landed one; the queries
+# below return no ingestion instants.
+_NEW_INSTANT = "TIMESTAMPTZ '2999-01-01 00:00:00+00'"
+
+_RAW_ALL_CTE = f"""{_HEADERS_CTE},
+accepted AS (SELECT file_path FROM named WHERE names = {_PINNED}),
+new_lines AS (
+  SELECT l.file_path, {_FIELDS_OF_LINE} AS fields
+  FROM landing_lines l JOIN accepted a ON a.file_path = l.file_path
+  WHERE l.line_no > 1 AND {_LINE} <> ''),
+new_raw AS (
+  SELECT {_unquoted('fields[1]')} AS timestamp, {_unquoted('fields[2]')} AS turbine_id,
+         {_unquoted('fields[3]')} AS wind_speed, {_unquoted('fields[4]')} AS wind_direction,
+         {_unquoted('fields[5]')} AS power_output, {_NEW_INSTANT} AS _ingested_at, file_path AS _source_file
+  FROM new_lines),
+raw_all AS (
+  SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, _ingested_at, _source_file
+  FROM landed_readings
+  UNION ALL SELECT * FROM new_raw)"""
+
+_SUMMARY_COLUMNS = """turbine_id, date,
+  min(power_output) AS min_power_output, max(power_output) AS max_power_output,
+  avg(power_output) AS avg_power_output, avg(wind_speed) AS avg_wind_speed,
+  avg(wind_direction) AS avg_wind_direction, CAST(count(*) AS BIGINT) AS reading_count"""
+
+DAILY_RUN_SQL = f"""WITH {_RAW_ALL_CTE}, {_scored_cte("raw_all")}
+SELECT {_SUMMARY_COLUMNS} FROM validated GROUP BY turbine_id, date"""
+
+SUMMARY_MERGE_SQL = DAILY_RUN_SQL
+
+REFRESH_CHANGED_DAYS_SQL = f"""WITH {_RAW_ALL_CTE}, {_scored_cte("raw_all")},
+changed AS (
+  SELECT DISTINCT turbine_id, CAST(timestamp AS DATE) AS date
+  FROM cleansed WHERE _ingested_at = {_NEW_INSTANT})
+SELECT {_SUMMARY_COLUMNS.replace("turbine_id, date,", "v.turbine_id, v.date,")}
+FROM validated v JOIN changed c ON c.turbine_id = v.turbine_id AND c.date = v.date
+GROUP BY v.turbine_id, v.date"""
+
+FLAG_CHANGES_AFTER_LATE_DATA_SQL = f"""WITH {_RAW_ALL_CTE}, {_scored_cte("raw_all", "_after")}, {_scored_cte("landed_readings", "_before")}
+SELECT b.timestamp, b.turbine_id, b.deviation_sigmas AS before_deviation, a.deviation_sigmas AS after_deviation,
+       b.is_anomaly AS before_flag, a.is_anomaly AS after_flag
+FROM validated_before b LEFT JOIN validated_after a ON a.timestamp = b.timestamp AND a.turbine_id = b.turbine_id
+WHERE a.is_anomaly IS NULL OR a.is_anomaly <> b.is_anomaly"""
