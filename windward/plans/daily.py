@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windward.operators import anomalies
-from windward.plans import pipeline
+from windward.plans import incremental, pipeline
 from windward.sources import storage
 from windward.streaming import ingest as ingestion
 from windward.streaming.ingest import Workspace
@@ -57,7 +57,7 @@ def refresh(spark: SparkSession, ws: Workspace) -> bool:
     pending = raw if done is None else raw.filter(F.col(storage.BATCH_COLUMN) > done)
     pending = pending.drop(storage.BATCH_COLUMN)
     dates = anomalies.with_day(pipeline.cleanse(pending)).select("date").distinct()
-    cleansed = anomalies.with_day(ingestion.cleansed_table(spark, ws)).join(dates, "date", "left_semi")
+    cleansed = incremental.on_dates(ingestion.cleansed_table(spark, ws), dates)
     scored = pipeline.scored(cleansed)
     report = scored.withColumn(
         "observations", F.count(F.lit(1)).over(_day_window())

@@ -42,6 +42,27 @@ def on_days(cleansed: DataFrame, days: DataFrame) -> DataFrame:
     return anomalies.with_day(cleansed).join(days, DAY, "left_semi")
 
 
+# Up to this many touched dates are listed in the partition filter itself.
+LISTED_DATES = 10_000
+
+
+def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a date-partitioned table on the given dates, reading only those partitions.
+
+    A run touches few dates, so up to ``LISTED_DATES`` of them are fetched
+    (one small aggregated list) and become a partition filter: only those
+    partitions are listed and read.  Beyond that the rows are found with a
+    broadcast semi-join; a set of dates is bounded by the calendar (under 3.7
+    million days for four-digit years, a few megabytes).
+    """
+    touched = dates.select("date").distinct()
+    listed = [r["date"] for r in touched.limit(LISTED_DATES + 1).collect()]
+    rows = anomalies.with_day(table)
+    if len(listed) <= LISTED_DATES:
+        return rows.filter(F.col("date").isin(listed))
+    return rows.join(F.broadcast(touched), "date", "left_semi")
+
+
 def rescored_days(old_cleansed: DataFrame, new_cleansed: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Validated rows (internal form) of the changed turbine-days, over old and new rows."""
     days = days if days is not None else changed_days(new_cleansed)
@@ -132,8 +153,7 @@ def upsert_table(spark: SparkSession, path: str, changes: DataFrame, keys: Seque
     they are computed from the partitions being replaced.
     """
     stored = spark.read.parquet(path)
-    dates = changes.select("date").distinct()
-    touched = stored.join(dates, "date", "left_semi")
+    touched = on_dates(stored, changes)
     merged = merge_by_key(touched, changes.select(*stored.columns), keys).checkpoint()
     storage.overwrite_partitions(merged, path, ["date"])
 
@@ -145,7 +165,6 @@ def replace_days_in_table(spark: SparkSession, path: str, recomputed: DataFrame,
     those dates are carried over unchanged.
     """
     stored = spark.read.parquet(path)
-    dates = days.select("date").distinct()
-    touched = stored.join(dates, "date", "left_semi")
+    touched = on_dates(stored, days)
     merged = replace_days(touched, recomputed.select(*stored.columns), days).checkpoint()
     storage.overwrite_partitions(merged, path, ["date"])
