@@ -38,8 +38,13 @@ def changed_days(new_cleansed: DataFrame) -> DataFrame:
 
 
 def on_days(cleansed: DataFrame, days: DataFrame) -> DataFrame:
-    """Cleansed rows (with ``date``) falling in the given turbine-days."""
-    return anomalies.with_day(cleansed).join(days, DAY, "left_semi")
+    """Cleansed rows (with ``date``) falling in the given turbine-days.
+
+    Rows are first narrowed to the touched dates (a partition filter on a
+    date-partitioned table, a row filter otherwise), so only those dates'
+    rows reach the semi-join on turbine-day.
+    """
+    return on_dates(cleansed, days).join(days.select(*DAY), DAY, "left_semi")
 
 
 # Up to this many touched dates are listed in the partition filter itself.
