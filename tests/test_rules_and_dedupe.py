@@ -95,3 +95,17 @@ def test_dropped_rows_are_distinct(spark):
     rows = [("2026-03-01 00:00:00", 1, -1.0, 10, 3.0)] * 3
     df = builders.cleansed(spark, rows)
     assert pipeline.out_of_bounds(df).distinct().count() == 1
+
+
+def test_resend_rates_count_conflicts_once_per_key(spark):
+    rows = [
+        ("2026-03-01 00:00:00", 1, 2.0, 10, 3.0),
+        ("2026-03-01 00:00:00", 1, 2.0, 10, 3.0),
+        ("2026-03-01 00:00:00", 1, 2.0, 10, 4.0),
+        ("2026-03-01 00:10:00", 1, 2.0, 10, float("nan")),
+        ("2026-03-01 00:10:00", 1, 2.0, 10, float("nan")),
+        ("2026-03-02 00:10:00", 1, 2.0, 10, 1.0),
+    ]
+    out = {r["reading_date"].day: r for r in duplicates.resend_rates(builders.cleansed(spark, rows)).collect()}
+    assert (out[1]["rows"], out[1]["keys"], out[1]["resent_rows"], out[1]["conflicting_keys"]) == (5, 2, 3, 1)
+    assert out[2]["resend_share"] == 0.0

@@ -5,8 +5,8 @@ Every landed row ends in exactly one of three places:
 * **cleansed**: all five fields convert; the typed values replace the text;
 * **cast quarantine**: some non-blank field fails to convert; the original text
   is kept and the failing fields are named;
-* **blank-only**: the only faults are blank (NULL) fields; such a row has nothing
-  to show a reviewer and is counted, not stored.
+* **blank-only**: the only faults are blank (NULL) fields; such a row has no bad
+  value to inspect and is counted, not stored.
 
 All of it is row-local: no shuffle, and it works on batch and streaming input.
 """

@@ -99,3 +99,30 @@ def repeated_keys(cleansed: DataFrame, keys: Sequence[str] = READING_KEY) -> Dat
         )
         .filter(F.col("copies") > 1)
     )
+
+
+def resend_rates(cleansed: DataFrame, by: str = "reading_date") -> DataFrame:
+    """Per UTC reading day: rows, distinct keys, resent rows and conflicting keys.
+
+    ``resent_rows`` is rows minus keys; a key conflicts when its copies carry
+    more than one measure triple (NaN equal to NaN).  Copies are collapsed
+    per payload and then per key by aggregations with map-side partial
+    results, so a resend storm of one key costs one row after the first step.
+    """
+    from windward.functions.parsing import utc_date
+
+    per_payload = cleansed.groupBy(*READING_KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_payload.groupBy(*READING_KEY).agg(
+        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("payloads")
+    )
+    return (
+        per_key.groupBy(utc_date("timestamp").alias(by))
+        .agg(
+            F.sum("copies").cast("long").alias("rows"),
+            F.count(F.lit(1)).cast("long").alias("keys"),
+            F.count_if(F.col("payloads") > 1).cast("long").alias("conflicting_keys"),
+        )
+        .withColumn("resent_rows", F.col("rows") - F.col("keys"))
+        .withColumn("resend_share", F.col("resent_rows") / F.col("rows"))
+        .select(by, "rows", "keys", "resent_rows", "conflicting_keys", "resend_share")
+    )

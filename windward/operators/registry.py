@@ -68,7 +68,7 @@ def capacity_factors(summary: DataFrame, registry: DataFrame) -> DataFrame:
         "site_code",
         "avg_power_output",
         "rated_power_kw",
-        (F.col("avg_power_output") / F.col("rated_power_kw")).alias("capacity_factor"),
+        F.try_divide(F.col("avg_power_output"), F.col("rated_power_kw")).alias("capacity_factor"),
     )
 
 
@@ -77,7 +77,7 @@ def completeness(registry: DataFrame, summary: DataFrame, start: dt.date, end: d
     days = service_days(registry, start, end).select(
         "turbine_id",
         "date",
-        F.floor(F.lit(86400) / F.col("report_interval_s")).cast("long").alias("expected_readings"),
+        F.floor(F.try_divide(F.lit(86400), F.col("report_interval_s"))).cast("long").alias("expected_readings"),
     )
     counts = summary.select(F.col("turbine_id").cast("long").alias("turbine_id"), "date", "reading_count")
     return (
@@ -112,12 +112,12 @@ def power_curve(validated: DataFrame, registry: DataFrame) -> DataFrame:
         rows.join(reg, rows["turbine_id"] == reg["_reg_id"], "inner")
         .groupBy(
             F.lower(F.btrim("model")).alias("model_key"),
-            F.floor("wind_speed").cast("int").alias("speed_bin"),
+            F.floor("wind_speed").try_cast("int").alias("speed_bin"),
         )
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.avg("power_output").alias("avg_power_output"),
-            F.avg(F.col("power_output") / F.col("rated_power_kw")).alias("avg_load"),
+            F.avg(F.try_divide(F.col("power_output"), F.col("rated_power_kw"))).alias("avg_load"),
         )
     )
 
@@ -151,3 +151,39 @@ def reporting_span(manifest: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last file date the landing area covers (one aggregated row)."""
     row = manifest.agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi")).first()
     return row["lo"], row["hi"]
+
+
+def curve_shortfalls(
+    validated: DataFrame, registry: DataFrame, share: float = 0.5, min_readings: int = 30, min_load: float = 0.1
+) -> DataFrame:
+    """Readings producing less than ``share`` of their model's empirical power at that wind speed.
+
+    The expected power is the mean of the reading's model and 1 m/s speed
+    bin (as in :func:`power_curve`).  Only bins with at least
+    ``min_readings`` readings and a mean load of at least ``min_load`` are
+    judged, so thin or near-idle bins flag nothing.  The curve has one row
+    per model and speed bin, so it is small; it is joined back by Spark's
+    size-checked choice.
+    """
+    reg = _registry(registry, "model", "rated_power_kw")
+    rows = (
+        validated.filter(is_finite("wind_speed") & is_finite("power_output"))
+        .join(reg, validated["turbine_id"] == reg["_reg_id"], "inner")
+        .withColumns(
+            {
+                "model_key": F.lower(F.btrim("model")),
+                "speed_bin": F.floor("wind_speed").try_cast("int"),
+            }
+        )
+    )
+    curve = power_curve(validated, registry).filter(
+        (F.col("readings") >= min_readings) & (F.col("avg_load") >= min_load)
+    )
+    judged = rows.join(
+        curve.select("model_key", "speed_bin", F.col("avg_power_output").alias("expected_power")),
+        ["model_key", "speed_bin"],
+        "inner",
+    ).withColumn("power_ratio", F.try_divide(F.col("power_output"), F.col("expected_power")))
+    return judged.filter(F.col("power_ratio") < share).select(
+        "timestamp", "turbine_id", "model_key", "speed_bin", "wind_speed", "power_output", "expected_power", "power_ratio"
+    )

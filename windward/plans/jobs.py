@@ -394,3 +394,16 @@ def csv_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines of accepted new files whose field count differs from the header's."""
     return landing.bad_lines(tables.landing_lines(spark, tables_dir))
+
+
+# --- further questions of the same data ------------------------------------------------
+
+
+def resend_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC reading day: cleansed rows, distinct keys, resent rows and conflicting resends."""
+    return duplicates.resend_rates(_cleansed(spark, tables_dir))
+
+
+def power_curve_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated readings under half their model's empirical power at the same wind speed."""
+    return registry.curve_shortfalls(_scored(spark, tables_dir), _registry(spark, tables_dir))

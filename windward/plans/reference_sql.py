@@ -594,3 +594,31 @@ SELECT b.timestamp, b.turbine_id, b.deviation_sigmas AS before_deviation, a.devi
        b.is_anomaly AS before_flag, a.is_anomaly AS after_flag
 FROM validated_before b LEFT JOIN validated_after a ON a.timestamp = b.timestamp AND a.turbine_id = b.turbine_id
 WHERE a.is_anomaly IS NULL OR a.is_anomaly <> b.is_anomaly"""
+
+
+RESEND_RATE_DAILY_SQL = f"""WITH {CLEANSED_CTE},
+per_key AS (
+  SELECT timestamp, turbine_id, count(*) AS copies,
+         count(DISTINCT (wind_speed, wind_direction, power_output)) AS payloads
+  FROM cleansed GROUP BY timestamp, turbine_id)
+SELECT CAST(timestamp AS DATE) AS reading_date, CAST(sum(copies) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS keys, CAST(sum(copies) - count(*) AS BIGINT) AS resent_rows,
+       CAST(count(*) FILTER (WHERE payloads > 1) AS BIGINT) AS conflicting_keys,
+       (sum(copies) - count(*)) / sum(copies) AS resend_share
+FROM per_key GROUP BY 1"""
+
+POWER_CURVE_SHORTFALLS_SQL = f"""WITH {SCORED_CTE},
+rows AS (
+  SELECT v.timestamp, v.turbine_id, lower(trim(t.model)) AS model_key,
+         CAST(floor(v.wind_speed) AS INTEGER) AS speed_bin, v.wind_speed, v.power_output,
+         v.power_output / t.rated_power_kw AS load
+  FROM validated v JOIN turbines t ON t.turbine_id = v.turbine_id
+  WHERE isfinite(v.wind_speed) AND isfinite(v.power_output)),
+curve AS (
+  SELECT model_key, speed_bin, avg(power_output) AS expected_power
+  FROM rows GROUP BY model_key, speed_bin
+  HAVING count(*) >= 30 AND avg(load) >= 0.1)
+SELECT r.timestamp, r.turbine_id, r.model_key, r.speed_bin, r.wind_speed, r.power_output, c.expected_power,
+       r.power_output / c.expected_power AS power_ratio
+FROM rows r JOIN curve c ON c.model_key = r.model_key AND c.speed_bin = r.speed_bin
+WHERE r.power_output / c.expected_power < 0.5"""
