@@ -35,6 +35,7 @@ def dedupe(
     keys: Sequence[str] = READING_KEY,
     order: Sequence[Column | str] | None = None,
     group_by: Sequence[str] = (),
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key: the first by ``order`` (a repeatable choice).
 
@@ -43,7 +44,9 @@ def dedupe(
     which Spark evaluates partially on each map task, so a hot key is
     collapsed before it is shuffled.  ``group_by`` adds columns that are
     functions of the key (such as the reading's day) so they survive the
-    grouping.  Applying it to its own output changes nothing.
+    grouping.  ``extra`` adds further per-key aggregates (such as the number
+    of copies) computed in the same aggregation.  Applying it to its own
+    output changes nothing.
     """
     order = list(order) if order is not None else preference()
     grouped = [*keys, *group_by]
@@ -53,9 +56,12 @@ def dedupe(
         fields.append(F.col(o) if isinstance(o, str) else o.alias(f"_rank{i}"))
     rest = [c for c in df.columns if c not in grouped and c not in named]
     fields += [F.col(c) for c in rest]
-    picked = df.groupBy(*grouped).agg(F.min(F.struct(*fields)).alias("_pick"))
+    extra = extra or {}
+    picked = df.groupBy(*grouped).agg(
+        F.min(F.struct(*fields)).alias("_pick"), *[agg.alias(name) for name, agg in extra.items()]
+    )
     return picked.select(
-        *[F.col(c) if c in grouped else F.col(f"_pick.{c}").alias(c) for c in df.columns]
+        *[F.col(c) if c in grouped else F.col(f"_pick.{c}").alias(c) for c in df.columns], *extra
     )
 
 

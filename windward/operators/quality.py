@@ -66,22 +66,29 @@ def outcome_counts(raw: DataFrame) -> DataFrame:
 
 
 def scoring_counts(scored_survivors: DataFrame, in_bounds: list[Rule]) -> DataFrame:
-    """Survivor, validated, anomaly and summary-row counts from scored survivors.
+    """Counts of every stage after the split, from scored survivors with copy counts.
 
     ``scored_survivors`` is the deduplicated, scored frame before the bounds
-    filter.  Counts are taken per turbine-day first (the frame is already
-    partitioned that way), which also gives the number of summary rows.
+    filter, each key carrying ``_copies`` and ``_out_of_bounds``.  A key's
+    rows are all in the rule quarantine when it has several copies, else its
+    out-of-bounds copy is.  Counts are taken per turbine-day first (the frame
+    is already partitioned that way), which also gives the summary rows.
     """
     ok = all_hold(in_bounds)
+    quarantined = F.when(F.col("_copies") > 1, F.col("_copies")).otherwise(F.col("_out_of_bounds"))
     per_day = scored_survivors.groupBy("turbine_id", "date").agg(
+        F.sum("_copies").alias("cleansed"),
         F.count(F.lit(1)).alias("survivors"),
         F.count_if(ok).alias("validated"),
         F.count_if(ok & F.col("is_anomaly")).alias("anomalies"),
+        F.sum(quarantined).alias("rule_quarantine"),
     )
     return per_day.agg(
+        F.sum("cleansed").alias("cleansed"),
         F.sum("survivors").alias("survivors"),
         F.sum("validated").alias("validated"),
         F.sum("anomalies").alias("anomalies"),
+        F.sum("rule_quarantine").alias("rule_quarantine"),
         F.count_if(F.col("validated") > 0).alias("summary_rows"),
     )
 

@@ -279,38 +279,35 @@ def expectation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts per stage, with the two accounting identities built in."""
+    """Row counts per stage, with the two accounting identities built in.
+
+    Two passes over the landed rows: one counts the split outcomes, the other
+    runs dedupe and scoring once and derives every later count from it.
+    """
     raw = _raw(spark, tables_dir)
-    cleansed = pipeline.cleanse(raw)
-    scored = anomalies.score(pipeline.survivors(cleansed))
-    base = quality.outcome_counts(raw)
-    sc = quality.scoring_counts(scored, bounds())
-    rq = pipeline.rule_quarantine(cleansed).agg(F.count(F.lit(1)).alias("rule_quarantine"))
-    longform = base.unionByName(
-        sc.selectExpr(
-            "stack(4, 'survivors', survivors, 'validated', validated, "
-            "'anomalies', anomalies, 'summary_rows', summary_rows) AS (stage, rows)"
-        )
-    ).unionByName(rq.selectExpr("'rule_quarantine' AS stage", "rule_quarantine AS rows"))
-    v = {name: F.sum(F.when(F.col("stage") == name, F.col("rows"))) for name in (
-        "raw", "cast_quarantine", "blank_only", "cleansed", "survivors", "validated",
-        "rule_quarantine", "anomalies", "summary_rows")}
-    wide = longform.agg(
-        v["raw"].alias("raw"),
-        v["cast_quarantine"].alias("cast_quarantine"),
-        v["blank_only"].alias("blank_only"),
-        v["cleansed"].alias("cleansed"),
-        (v["cleansed"] - v["survivors"]).alias("duplicates_collapsed"),
-        (v["survivors"] - v["validated"]).alias("bounds_dropped"),
-        v["validated"].alias("validated"),
-        v["rule_quarantine"].alias("rule_quarantine"),
-        v["anomalies"].alias("anomalies"),
-        v["summary_rows"].alias("summary_rows"),
+    split = quality.outcome_counts(raw)
+    scored = anomalies.score(pipeline.survivors(pipeline.cleanse(raw), with_copy_counts=True))
+    later = quality.scoring_counts(scored, bounds()).selectExpr(
+        "stack(5, 'survivors', survivors, 'validated', validated, 'anomalies', anomalies, "
+        "'rule_quarantine', rule_quarantine, 'summary_rows', summary_rows) AS (stage, rows)"
     )
-    names = ["raw", "cast_quarantine", "blank_only", "cleansed", "duplicates_collapsed",
-             "bounds_dropped", "validated", "rule_quarantine", "anomalies", "summary_rows"]
+    numbers = split.unionByName(later.select("stage", F.col("rows").cast("long").alias("rows")))
+    v = {
+        name: F.sum(F.when(F.col("stage") == name, F.col("rows")))
+        for name in (
+            "raw", "cast_quarantine", "blank_only", "cleansed", "survivors", "validated",
+            "rule_quarantine", "anomalies", "summary_rows",
+        )
+    }
+    v["duplicates_collapsed"] = v["cleansed"] - v["survivors"]
+    v["bounds_dropped"] = v["survivors"] - v["validated"]
+    names = [
+        "raw", "cast_quarantine", "blank_only", "cleansed", "duplicates_collapsed",
+        "bounds_dropped", "validated", "rule_quarantine", "anomalies", "summary_rows",
+    ]
+    one_row = numbers.agg(*[v[n].alias(n) for n in names])
     stack = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
-    return wide.selectExpr(f"stack({len(names)}, {stack}) AS (stage, rows)")
+    return one_row.selectExpr(f"stack({len(names)}, {stack}) AS (stage, rows)")
 
 
 def column_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

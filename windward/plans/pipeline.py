@@ -41,14 +41,22 @@ def out_of_bounds(cleansed: DataFrame) -> DataFrame:
     return cleansed.filter(~all_hold(bounds()))
 
 
-def survivors(cleansed: DataFrame, prefer_in_bounds: bool = True) -> DataFrame:
+def survivors(cleansed: DataFrame, prefer_in_bounds: bool = True, with_copy_counts: bool = False) -> DataFrame:
     """One row per reading key, with its UTC ``date``.
 
     The pick prefers in-bounds copies, then the earliest ingestion, the
-    smallest source file and the smallest measures.
+    smallest source file and the smallest measures.  With
+    ``with_copy_counts`` each key also carries ``_copies`` (its cleansed
+    rows) and ``_out_of_bounds`` (those failing a bound).
     """
     order = duplicates.preference(bounds() if prefer_in_bounds else None)
-    return duplicates.dedupe(anomalies.with_day(cleansed), READING_KEY, order, group_by=("date",))
+    extra = None
+    if with_copy_counts:
+        extra = {
+            "_copies": F.count(F.lit(1)),
+            "_out_of_bounds": F.count_if(~all_hold(bounds())),
+        }
+    return duplicates.dedupe(anomalies.with_day(cleansed), READING_KEY, order, group_by=("date",), extra=extra)
 
 
 def scored(cleansed: DataFrame, bounds_first: bool = False) -> DataFrame:
