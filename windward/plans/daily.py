@@ -48,26 +48,33 @@ def _raw_with_batch(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, ws: Workspace) -> bool:
-    """Bring the derived tables up to date with every raw batch; False when nothing was new."""
+    """Bring the derived tables up to date with every raw batch; False when nothing was new.
+
+    The validated table is written first and is the materialised input of
+    the summary, so the scored rows are computed once.
+    """
     done = _progress(spark, ws)
-    raw = _raw_with_batch(spark, ws)
-    latest = raw.agg(F.max(storage.BATCH_COLUMN).alias("m")).first()["m"]
-    if latest is None or (done is not None and int(latest) <= done):
+    latest = storage.latest_batch_id(spark, ws.raw)
+    if latest is None or (done is not None and latest <= done):
         return False
-    pending = raw if done is None else raw.filter(F.col(storage.BATCH_COLUMN) > done)
-    pending = pending.drop(storage.BATCH_COLUMN)
-    dates = anomalies.with_day(pipeline.cleanse(pending)).select("date").distinct()
-    cleansed = incremental.on_dates(ingestion.cleansed_table(spark, ws), dates)
+    cleansed = ingestion.cleansed_table(spark, ws)
+    touched = None
+    if done is not None:
+        pending = _raw_with_batch(spark, ws).filter(F.col(storage.BATCH_COLUMN) > done)
+        new_rows = anomalies.with_day(pipeline.cleanse(pending.drop(storage.BATCH_COLUMN)))
+        touched = incremental.TouchedDates(new_rows)
+        cleansed = touched.rows_of(cleansed)
     scored = pipeline.scored(cleansed)
-    report = scored.withColumn(
-        "observations", F.count(F.lit(1)).over(_day_window())
-    ).withColumnRenamed("baseline_mean", "mean_power_output")
-    report = report.checkpoint()
+    report = scored.withColumn("observations", F.count(F.lit(1)).over(_day_window())).withColumnRenamed(
+        "baseline_mean", "mean_power_output"
+    )
     storage.overwrite_partitions(report, ws.path(VALIDATED_TABLE), ["date"])
-    storage.overwrite_partitions(pipeline.daily_summary(report), ws.path(SUMMARY_TABLE), ["date"])
+    stored = spark.read.parquet(ws.path(VALIDATED_TABLE))
+    stored = stored if touched is None else touched.rows_of(stored)
+    storage.overwrite_partitions(pipeline.daily_summary(stored), ws.path(SUMMARY_TABLE), ["date"])
     quarantine = anomalies.with_day(pipeline.rule_quarantine(cleansed.drop("date")))
     storage.overwrite_partitions(quarantine, ws.path(RULE_QUARANTINE_TABLE), ["date"])
-    marker = spark.createDataFrame([(int(latest),)], PROGRESS_SCHEMA)
+    marker = spark.createDataFrame([(latest,)], PROGRESS_SCHEMA)
     storage.publish_batch(marker, ws.path(PROGRESS_TABLE), storage.next_batch_id(spark, ws.path(PROGRESS_TABLE)))
     return True
 

@@ -51,21 +51,31 @@ def on_days(cleansed: DataFrame, days: DataFrame) -> DataFrame:
 LISTED_DATES = 10_000
 
 
-def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of a date-partitioned table on the given dates, reading only those partitions.
+class TouchedDates:
+    """The dates some new rows fall on, used to read and rewrite only those dates.
 
     A run touches few dates, so up to ``LISTED_DATES`` of them are fetched
-    (one small aggregated list) and become a partition filter: only those
-    partitions are listed and read.  Beyond that the rows are found with a
+    once (one small aggregated list) and become a partition filter: only
+    those partitions are listed and read.  Beyond that rows are found with a
     broadcast semi-join; a set of dates is bounded by the calendar (under 3.7
     million days for four-digit years, a few megabytes).
     """
-    touched = dates.select("date").distinct()
-    listed = [r["date"] for r in touched.limit(LISTED_DATES + 1).collect()]
-    rows = anomalies.with_day(table)
-    if len(listed) <= LISTED_DATES:
-        return rows.filter(F.col("date").isin(listed))
-    return rows.join(F.broadcast(touched), "date", "left_semi")
+
+    def __init__(self, dates: DataFrame):
+        self.frame = dates.select("date").distinct()
+        fetched = [r["date"] for r in self.frame.limit(LISTED_DATES + 1).collect()]
+        self.listed = fetched if len(fetched) <= LISTED_DATES else None
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        rows = anomalies.with_day(table)
+        if self.listed is not None:
+            return rows.filter(F.col("date").isin(self.listed))
+        return rows.join(F.broadcast(self.frame), "date", "left_semi")
+
+
+def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a date-partitioned table on the given dates, reading only those partitions."""
+    return TouchedDates(dates).rows_of(table)
 
 
 def rescored_days(old_cleansed: DataFrame, new_cleansed: DataFrame, days: DataFrame | None = None) -> DataFrame:

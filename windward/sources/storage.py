@@ -77,17 +77,23 @@ def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     return True
 
 
-def next_batch_id(spark: SparkSession, table_dir: str) -> int:
-    """One more than the largest published batch id (0 for a new table)."""
+def latest_batch_id(spark: SparkSession, table_dir: str) -> int | None:
+    """The largest published batch id, from the folder listing (None for a new table)."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
-        return 0
+        return None
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith(f"{BATCH_COLUMN}="):
             ids.append(int(name.split("=", 1)[1]))
-    return max(ids) + 1 if ids else 0
+    return max(ids) if ids else None
+
+
+def next_batch_id(spark: SparkSession, table_dir: str) -> int:
+    """One more than the largest published batch id (0 for a new table)."""
+    latest = latest_batch_id(spark, table_dir)
+    return 0 if latest is None else latest + 1
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

@@ -160,20 +160,21 @@ def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None
         "cleansed": (anomalies.with_day(casting.cleanse(raw)), ws.cleansed, ["date"]),
         "cast_quarantine": (casting.cast_failures(raw), ws.cast_quarantine, []),
     }
-    taken = {}
+    queries = {}
     for name, (df, path, parts) in outputs.items():
         writer = df.writeStream.format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
-        query = (
+        queries[name] = (
             writer.option("path", path)
             .option("checkpointLocation", ws.checkpoint(f"split_{name}"))
             .trigger(availableNow=True)
             .start()
         )
+    # The destinations are independent streams; they run side by side.
+    for query in queries.values():
         query.awaitTermination()
-        taken[name] = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-    return taken
+    return {name: sum(p.get("numInputRows", 0) for p in q.recentProgress) for name, q in queries.items()}
 
 
 def cleansed_table(spark: SparkSession, ws: Workspace) -> DataFrame:
