@@ -73,12 +73,14 @@ def key_counts(df: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
 def with_key_count(df: DataFrame, keys: Sequence[str] = READING_KEY, name: str = "copies") -> DataFrame:
     """Each row with the number of rows sharing its key.
 
-    Counts are aggregated first and joined back; adaptive execution splits a
-    skewed key on the row side of the join, so a hot key does not sit in one
-    task.
+    Counts are aggregated first (partial results before the shuffle) and
+    only keys held more than once are joined back, a small share of all
+    keys; other rows get 1.  Adaptive execution splits a skewed key on the
+    row side of the join, so a hot key does not sit in one task.
     """
-    counts = key_counts(df, keys).withColumnRenamed("copies", name)
-    return df.join(counts, list(keys), "inner")
+    repeated = key_counts(df, keys).filter(F.col("copies") > 1).withColumnRenamed("copies", name)
+    joined = df.join(repeated, list(keys), "left")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(1).cast("long")))
 
 
 def repeated_keys(cleansed: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
