@@ -1,4 +1,4 @@
-"""The original pipeline's own checks, on small fixtures built here, plus the accounting identities."""
+"""Typing, dedupe, bounds and scoring on small fixtures built here, plus the accounting identities."""
 
 from __future__ import annotations
 
