@@ -57,6 +57,8 @@ CASES = [
     (incremental.refreshed_changed_days, reference_sql.REFRESH_CHANGED_DAYS_SQL),
     (incremental.flag_changes_after_new_files, reference_sql.FLAG_CHANGES_AFTER_LATE_DATA_SQL),
     (jobs.resend_rate_daily, reference_sql.RESEND_RATE_DAILY_SQL),
+    (jobs.typed_readings, reference_sql.TYPED_PROJECTION_SQL),
+    (jobs.key_copy_counts, reference_sql.DUPLICATE_COUNT_SQL),
     (jobs.power_curve_shortfalls, reference_sql.POWER_CURVE_SHORTFALLS_SQL),
 ]
 

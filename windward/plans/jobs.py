@@ -59,6 +59,11 @@ def typed_landed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.select(*names, *[casting.typed_name(n) for n in names], "_ingested_at", "_source_file")
 
 
+def typed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row with typed values under the original names, NULL where conversion fails."""
+    return casting.project_typed(casting.add_typed(_raw(spark, tables_dir)))
+
+
 # --- validation -------------------------------------------------------------
 
 
@@ -92,6 +97,13 @@ def deduplicated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.survivors(_cleansed(spark, tables_dir)).select(*CLEANSED_COLUMNS)
 
 
+def key_copy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleansed row with the number of cleansed rows sharing its reading key."""
+    return duplicates.with_key_count(_cleansed(spark, tables_dir), ("timestamp", "turbine_id"), "copies").select(
+        *CLEANSED_COLUMNS, "copies"
+    )
+
+
 def repeated_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys sent more than once, with copies, payloads, files and ingestion span."""
     return duplicates.repeated_keys(_cleansed(spark, tables_dir))

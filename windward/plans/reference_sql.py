@@ -622,3 +622,12 @@ SELECT r.timestamp, r.turbine_id, r.model_key, r.speed_bin, r.wind_speed, r.powe
        r.power_output / c.expected_power AS power_ratio
 FROM rows r JOIN curve c ON c.model_key = r.model_key AND c.speed_bin = r.speed_bin
 WHERE r.power_output / c.expected_power < 0.5"""
+
+
+TYPED_PROJECTION_SQL = f"""WITH {TYPED_CTE}
+SELECT timestamp_typed AS timestamp, turbine_id_typed AS turbine_id, wind_speed_typed AS wind_speed,
+       wind_direction_typed AS wind_direction, power_output_typed AS power_output, _ingested_at, _source_file
+FROM typed"""
+
+DUPLICATE_COUNT_SQL = f"""WITH {CLEANSED_CTE}
+SELECT *, count(*) OVER (PARTITION BY timestamp, turbine_id) AS copies FROM cleansed"""
