@@ -255,28 +255,38 @@ def daily_summary_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def turbine_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per turbine: cleansed, duplicated, out-of-bounds, validated, anomalous rows, quarantine share."""
-    cleansed = _cleansed(spark, tables_dir)
-    in_bounds = bounds()
-    counted = duplicates.with_key_count(cleansed, ("timestamp", "turbine_id"), "_copies")
-    dup = F.col("_copies") > 1
-    oob = ~all_hold(in_bounds)
-    per_turbine = counted.groupBy("turbine_id").agg(
-        F.count(F.lit(1)).alias("cleansed_rows"),
-        F.count_if(dup).alias("duplicate_rows"),
-        F.count_if(oob).alias("out_of_bounds_rows"),
-        F.count_if(dup | oob).alias("_quarantined"),
+    """Per turbine: cleansed, duplicated, out-of-bounds, validated, anomalous rows, quarantine share.
+
+    One pass: the dedupe aggregation also counts each key's copies and
+    out-of-bounds copies, scoring runs on its survivors, and every number is
+    summed per turbine-day and then per turbine.  A key's rows are all in the
+    rule quarantine when it has several copies, else its out-of-bounds copy is.
+    """
+    scored = anomalies.score(pipeline.survivors(_cleansed(spark, tables_dir), with_copy_counts=True))
+    ok = all_hold(bounds())
+    copies = F.col("_copies")
+    repeated = F.when(copies > 1, copies).otherwise(F.lit(0))
+    quarantined = F.when(copies > 1, copies).otherwise(F.col("_out_of_bounds"))
+    per_day = scored.groupBy("turbine_id", "date").agg(
+        F.sum(copies).alias("cleansed_rows"),
+        F.sum(repeated).alias("duplicate_rows"),
+        F.sum("_out_of_bounds").alias("out_of_bounds_rows"),
+        F.count_if(ok).alias("validated_rows"),
+        F.count_if(ok & F.col("is_anomaly")).alias("anomalies"),
+        F.sum(quarantined).alias("_quarantined"),
     )
-    validated = summaries.turbine_totals(summaries.day_facts(pipeline.scored(cleansed))).select(
-        F.col("turbine_id").alias("_vid"), "readings", "anomalies"
+    per_turbine = per_day.groupBy("turbine_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in (
+            "cleansed_rows", "duplicate_rows", "out_of_bounds_rows", "validated_rows", "anomalies", "_quarantined",
+        )]
     )
-    return per_turbine.join(validated, per_turbine["turbine_id"] == validated["_vid"], "left").select(
+    return per_turbine.select(
         "turbine_id",
         "cleansed_rows",
         "duplicate_rows",
         "out_of_bounds_rows",
-        F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("validated_rows"),
-        F.coalesce(F.col("anomalies"), F.lit(0)).cast("long").alias("anomalies"),
+        "validated_rows",
+        "anomalies",
         (F.col("_quarantined") / F.col("cleansed_rows")).alias("quarantine_share"),
     )
 
