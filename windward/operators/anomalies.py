@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import is_finite, utc_date
+from windward.sources import storage
 
 DAY_KEY = ("turbine_id", "date")
 
@@ -115,10 +116,10 @@ def most_extreme(validated: DataFrame, k: int = 100) -> DataFrame:
     on that bounded set and broadcast back.  The candidates feed three
     branches and are checkpointed once.
     """
-    cand = (
-        validated.filter(F.col("is_anomaly") & is_finite("deviation_sigmas"))
-        .select("timestamp", "turbine_id", "power_output", "deviation_sigmas", F.abs("deviation_sigmas").alias("_abs"))
-        .checkpoint()
+    cand = storage.materialize(
+        validated.filter(F.col("is_anomaly") & is_finite("deviation_sigmas")).select(
+            "timestamp", "turbine_id", "power_output", "deviation_sigmas", F.abs("deviation_sigmas").alias("_abs")
+        )
     )
     cut = cand.select("_abs").orderBy(F.col("_abs").desc()).limit(k).agg(F.min("_abs").alias("_cut"))
     kept = cand.join(F.broadcast(cut), F.col("_abs") >= F.col("_cut"), "inner").drop("_cut")

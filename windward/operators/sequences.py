@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import seconds_between
+from windward.sources import storage
 
 DAY = ("turbine_id", "date")
 
@@ -34,7 +35,7 @@ def gaps(validated: DataFrame, registry: DataFrame, factor: float = 3.0) -> Data
     Only the timestamps are needed; they are checkpointed once for the
     within-day and across-day branches.
     """
-    validated = validated.select(*DAY, "timestamp").checkpoint()
+    validated = storage.materialize(validated.select(*DAY, "timestamp"))
     within = validated.select(
         "turbine_id",
         F.lag("timestamp").over(_in_day()).alias("gap_start"),
@@ -73,9 +74,12 @@ def with_run_start(rows: DataFrame, value: Column) -> DataFrame:
         {"_prev_v": F.lag("_v").over(w), "_rn": F.row_number().over(w)}
     )
     continues = F.col("_prev_v").isNotNull() & (F.col("_prev_v") == F.col("_v"))
-    step = step.withColumn(
-        "_inner_start", F.when(F.col("_rn") > 1, F.col("_v").isNotNull() & ~F.coalesce(continues, F.lit(False)))
-    ).checkpoint()
+    step = storage.materialize(
+        step.withColumn(
+            "_inner_start",
+            F.when(F.col("_rn") > 1, F.col("_v").isNotNull() & ~F.coalesce(continues, F.lit(False))),
+        )
+    )
     days = step.groupBy(*DAY).agg(
         F.min("timestamp").alias("_first_ts"),
         F.min_by("_v", "timestamp").alias("_first_v"),
@@ -157,9 +161,9 @@ def neighbours(validated: DataFrame, reach: int = 5) -> DataFrame:
     keep = (F.col("_near") == 1) | (F.col("_rn") <= reach) | (F.col("_rn") > F.col("_n") - reach)
     # Candidates are a small share of the readings; materialising them once
     # keeps the branches below from recomputing the readings.
-    cand = rows.filter(keep).select(
-        *DAY, "timestamp", "power_output", "is_anomaly", "_rn", "_n"
-    ).checkpoint()
+    cand = storage.materialize(
+        rows.filter(keep).select(*DAY, "timestamp", "power_output", "is_anomaly", "_rn", "_n")
+    )
     days = (
         cand.groupBy(*DAY)
         .agg(F.max("_n").alias("_n"))

@@ -53,6 +53,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/windward-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate that several branches read.
+
+    Uses a reliable checkpoint in the session's checkpoint folder, which
+    survives the loss of executors.  Without a checkpoint folder the frame is
+    returned as it is and each branch recomputes it, with the same result.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
