@@ -24,8 +24,8 @@ def pinned_schema(names: Sequence[str] = READING_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def _options(reader, names: Sequence[str]):
-    return (
+def _options(reader, names: Sequence[str], recursive: bool):
+    reader = (
         reader.schema(pinned_schema(names))
         .option("header", True)
         .option("enforceSchema", False)
@@ -33,16 +33,27 @@ def _options(reader, names: Sequence[str]):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
+    return reader.option("recursiveFileLookup", True) if recursive else reader
 
 
-def read_csv(spark: SparkSession, path: str, names: Sequence[str] = READING_FIELDS) -> DataFrame:
-    """Every CSV file under ``path`` as text rows; blank fields are NULL."""
-    return _options(spark.read, names).csv(path)
+def read_csv(spark: SparkSession, path: str, names: Sequence[str] = READING_FIELDS, recursive: bool = False) -> DataFrame:
+    """Every CSV file under ``path`` as text rows; blank fields are NULL.
 
+    With ``recursive`` files in nested folders are read too (one folder per
+    site and day, say), without taking folder names as columns.
+    """
+    return _options(spark.read, names, recursive).csv(path)
 
-def stream_csv(spark: SparkSession, path: str, names: Sequence[str] = READING_FIELDS, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_csv(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] = READING_FIELDS,
+    max_files_per_trigger: int | None = None,
+    recursive: bool = False,
+) -> DataFrame:
     """CSV files arriving under ``path`` as a stream of text rows."""
-    reader = _options(spark.readStream, names)
+    reader = _options(spark.readStream, names, recursive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
