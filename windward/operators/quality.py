@@ -43,15 +43,6 @@ def conversion_rules() -> list[Rule]:
     ]
 
 
-def counts(named: list[tuple[str, DataFrame]]) -> DataFrame:
-    """``(stage, rows)`` for each named frame, one small aggregation each."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in named]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def outcome_counts(raw: DataFrame) -> DataFrame:
     """raw, cast_quarantine, blank_only and cleansed row counts in one pass."""
     o = casting.with_outcome(raw)
