@@ -107,6 +107,10 @@ def test_daily_run_equals_a_batch_refresh_and_a_rerun_changes_nothing(spark, scr
     again = daily.run(spark, land, ws)
     assert rows_of_spark(again) == rows_of_spark(expected)
     assert sorted(os.listdir(ws.path(daily.SUMMARY_TABLE))) == listing
+    stored = daily.scored_table(spark, ws)
+    recomputed = pipeline.scored(pipeline.cleanse(history.unionByName(new_raw)))
+    assert rows_of_spark(pipeline.daily_summary(stored)) == rows_of_spark(expected)
+    assert stored.count() == recomputed.count()
     report = daily.anomaly_report_table(spark, ws)
     expected_report = pipeline.anomaly_report(pipeline.scored(pipeline.cleanse(history.unionByName(new_raw))))
     assert rows_of_spark(report) == rows_of_spark(expected_report)

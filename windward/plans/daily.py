@@ -105,6 +105,16 @@ def validated_table(spark: SparkSession, ws: Workspace) -> DataFrame:
     return spark.read.parquet(ws.path(VALIDATED_TABLE)).select(*pipeline.VALIDATED_COLUMNS)
 
 
+def scored_table(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The stored validated rows in the form the operators take (with ``date`` and ``baseline_mean``).
+
+    Analytics (summaries, sequences, roll-ups, sketches) can start here
+    instead of recomputing validation from the raw table.
+    """
+    v = spark.read.parquet(ws.path(VALIDATED_TABLE))
+    return v.select(*pipeline.VALIDATED_COLUMNS, "date", F.col("mean_power_output").alias("baseline_mean"))
+
+
 def anomaly_report_table(spark: SparkSession, ws: Workspace) -> DataFrame:
     """The anomaly report, read from the validated table's report columns."""
     v = spark.read.parquet(ws.path(VALIDATED_TABLE))
