@@ -48,7 +48,7 @@ def test_runs_are_the_best_fit_packing(seed):
 
 
 def test_pieces_hold_each_documents_tokens_without_gaps(spark):
-    texts = ODD_TEXTS + ["It's a plain text, number 42!", "é é  x y ΟΔΟΣ ΣΑΣ", "a\tb\x0bc"] * 3
+    texts = ODD_TEXTS + ["It's a plain text, number 42!", "é é  x y ΟΔΟΣ ΣΑΣ", "a\tb\x0bc", "Σςİ ½. ²! J\u030c É\u0301_ don't!? 12,5 |"] * 3
     pieces = pack_documents(documents(spark, texts), FILE, 64).collect()
     tokenizer = Tokenizer.from_file(FILE)
     ids, bins = defaultdict(list), defaultdict(list)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windward.llm import exact_copies, packing, sharding
+from windward.llm import exact_copies, near_copies, packing, sharding
 from windward.sources.tables import read_table
 
 #: The tokenizer whose ids the packed sequences hold, in the folder named by ``TOKENIZER_DIR``.
@@ -63,3 +63,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document its SimHash fingerprint and its group of near copies."""
+    return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))

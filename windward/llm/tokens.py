@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -10,14 +13,25 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 #: Words whose ids a worker remembers; the memory starts afresh beyond that.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+
+#: Capital I with dot, and all that lies beyond the accented Latin letters:
+#: there, lower case can depend on more than one character.
+_UNSURE = re.compile("[\u0130\u0180-\U0010ffff]")
+
+#: How byte-level vocabularies write each byte: visible Latin-1 characters as
+#: themselves, the others as the characters from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class WordTokenizer:
-    """Ids of a text, word by word.
+    """Ids of a text, word by word, as bytes of little-endian 32-bit numbers.
 
-    The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in order, and frequent words are encoded once.
+    For lower-casing byte-level tokenizers that drop white space and keep runs
+    of letters apart from runs of punctuation.  A text's ids are then those of
+    its words in order, and a plain word's are those of its letters and of the
+    punctuation behind them, so that frequent parts are encoded once.
     """
 
     def __init__(self, content: str) -> None:
@@ -25,19 +39,37 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
-        self._known: dict[str, bytes] = {"": b""}
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, letters: str) -> bytes:
+        """Ids of one run of lower-case letters, straight from the vocabulary's merges."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha() or _UNSURE.search(letters):
+            return self._whole(word)
+        letters, tail = letters.lower(), word[len(letters) :]
+        if letters not in self._parts:
+            self._parts[letters] = self._letters(letters)
+        if tail and tail not in self._parts:
+            self._parts[tail] = self._whole(tail)
+        return self._parts[letters] + self._parts[tail] if tail else self._parts[letters]
 
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids."""
-        known, words = self._known, text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known = self._known = {"": b""}
-                new = [w for w in set(words) if w]
-            encoded = self._tokenizer.encode_batch(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join([known[w] for w in words])
+        if len(self._words) > REMEMBERED or len(self._parts) > REMEMBERED:
+            self._words, self._parts = {}, {}
+        known, words = self._words, text.replace("\n", " ").split(" ")
+        known[""] = b""
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
+        return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -48,8 +80,8 @@ def _tokenizer(content: str) -> WordTokenizer:
 def token_ids(tokenizer_file: str, end_id: int):
     """Column function from text to the array of its token ids, closed by ``end_id``.
 
-    The file must hold a tokenizer that drops white space.  It is read here and
-    sent along, so workers need no copy of it.
+    The file must hold a tokenizer of the kind ``WordTokenizer`` takes.  It is
+    read here and sent along, so workers need no copy of it.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
