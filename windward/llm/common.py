@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from windward.sources import storage
 
+#: What the text scanners find: places in code points, the end exclusive.
+SPANS = T.ArrayType(
+    T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("end", T.LongType())])
+)
+
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
     """Working column names that no column of ``df`` has, whatever the caller's columns are called."""
