@@ -96,8 +96,11 @@ def span_digest(docs: DataFrame, kinds: list[str]) -> DataFrame:
     def written_out(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(kinds))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    counts = [number(kind) for kind in kinds]
     return docs.select("doc_id", *counts, F.sha2(written_out(base), 256).alias("base_sha256"), written_out("spans").alias("spans"))
 
 
