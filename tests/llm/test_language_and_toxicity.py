@@ -60,7 +60,7 @@ def test_page_markup(spark):
 
 def test_toxicity_of_held_out_documents(labelled):
     known = labelled.where("toxic is not null")
-    model = toxicity.fit(known.where("not held_out"))
+    model = toxicity.fit(known.where("not held_out").drop("toxic"), known.where("not held_out"))
     scored = known.where("held_out").select("toxic", toxicity.severity(F.col("text"), model).alias("s"))
     rows = np.array([(r.toxic, r.s.toxic_chance, r.s.severity) for r in scored.collect()])
     toxic = rows[:, 0] == 1
@@ -79,7 +79,7 @@ def test_severity_follows_the_grades():
 
 def test_odd_texts_have_a_severity(spark):
     none = documents(spark, []).withColumn("toxic", F.lit(1))
-    model = toxicity.fit(none)
+    model = toxicity.fit(none, none)
     docs = documents(spark, ODD_TEXTS)
     assert docs.select(toxicity.severity(F.col("text"), model).alias("s")).where("s.severity between 0 and 3").count() == len(ODD_TEXTS)
     assert none.select(toxicity.severity(F.col("text"), model)).count() == 0

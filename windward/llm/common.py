@@ -43,6 +43,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, number: int) -> DataFrame:
+    """About ``number`` rows, drawn evenly and repeatably; all of them if there are fewer."""
+    return rows.sample(min(1.0, number / max(1, rows.count())), seed=17)
+
+
 def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str, slices: int = 4096) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps inside each group of equal ``keys``.
 

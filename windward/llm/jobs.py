@@ -121,7 +121,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of every document, with a model fitted on the labelled ones."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    model = toxicity.fit(docs.join(read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]), "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]))
     scored = docs.select("doc_id", toxicity.severity(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "s.severity", "s.toxic_chance", (F.col("s.toxic_chance") >= TOXIC_FROM).alias("toxic"))
 

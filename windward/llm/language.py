@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windward.llm.common import column, fresh
+from windward.llm.common import column, fresh, sampled
 
 #: Labelled documents that the trigram model is fitted on, and the longest text among them.
 SAMPLE_ROWS, SAMPLE_CHARS = 3_000, 20_000
@@ -61,10 +61,10 @@ class Trigrams:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> Trigrams:
-    """Fit on at most ``SAMPLE_ROWS`` labelled rows with texts of up to ``SAMPLE_CHARS`` characters."""
+    """Fit on a sample of about ``SAMPLE_ROWS`` labelled rows with texts of up to ``SAMPLE_CHARS`` characters."""
     rows = labelled.select(column(labelled, language).alias("language"), column(labelled, text).alias("text"))
-    rows = rows.where(F.col("language").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    return Trigrams([tuple(r) for r in rows.orderBy(F.xxhash64("text"), "language").limit(SAMPLE_ROWS).collect()])
+    rows = sampled(rows.where(F.col("language").isNotNull()), SAMPLE_ROWS)
+    return Trigrams([tuple(r) for r in rows.where(F.length("text") <= SAMPLE_CHARS).collect()])
 
 
 def _probabilities(logs: Column) -> Column:

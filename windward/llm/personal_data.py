@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from windward.llm.common import SPANS, column
+from windward.llm.common import SPANS, column, sampled
 from windward.llm.tagger import Tagger
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -214,9 +214,9 @@ def all_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, str, int
 
 
 def fit(docs: DataFrame, text: str = "text") -> Tagger:
-    """Train with context from at most ``SAMPLE_ROWS`` documents."""
-    sample = docs.select(column(docs, text).alias("text")).where(F.length("text") > 0).orderBy(F.xxhash64("text"))
-    return train([r[0] for r in sample.limit(SAMPLE_ROWS).select(F.substring("text", 1, SAMPLE_CHARS)).collect()])
+    """Train with context from a sample of about ``SAMPLE_ROWS`` documents."""
+    sample = sampled(docs.select(column(docs, text).alias("text")), SAMPLE_ROWS)
+    return train([r[0] for r in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()])
 
 
 def finder(tagger: Tagger) -> Callable[[Column], Column]:

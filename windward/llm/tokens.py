@@ -6,14 +6,13 @@ import os
 import re
 import string
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers; the memory starts afresh beyond that.
-REMEMBERED = 400_000
+#: Words whose ids a task remembers; the memory starts afresh beyond that.
+REMEMBERED = 250_000
 
 #: Capital I with dot, and all that lies beyond the accented Latin letters:
 #: there, lower case can depend on more than one character.
@@ -72,9 +71,16 @@ class WordTokenizer:
         return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(content: str) -> WordTokenizer:
-    return WordTokenizer(content)
+class Loader:
+    """A tokenizer that is loaded where it is first used and goes with the task."""
+
+    def __init__(self, content: str) -> None:
+        self._content, self._tokenizer = content, None
+
+    def get(self) -> WordTokenizer:
+        if self._tokenizer is None:
+            self._tokenizer = WordTokenizer(self._content)
+        return self._tokenizer
 
 
 def token_ids(tokenizer_file: str, end_id: int):
@@ -84,12 +90,12 @@ def token_ids(tokenizer_file: str, end_id: int):
     read here and sent along, so workers need no copy of it.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        content = f.read()
+        loader = Loader(f.read())
     end = np.array([end_id], "<u4").tobytes()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(content)
+        tokenizer = loader.get()
         ids = [tokenizer.encode(t.as_py() or "") + end for t in texts]
         offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windward.llm.common import column
+from windward.llm.common import column, sampled
 
 #: Labelled documents that the model is fitted on, and the longest text among them.
 SAMPLE_ROWS, SAMPLE_CHARS = 4_000, 20_000
@@ -121,12 +121,13 @@ def graded(texts: list[str], toxic: list[bool]) -> list[int]:
     return [1 + sum(d >= limit for limit in limits) if bad else 0 for d, bad in zip(density, toxic)]
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Severity:
-    """Fit on at most ``SAMPLE_ROWS`` labelled rows with texts of up to ``SAMPLE_CHARS`` characters."""
-    rows = labelled.select(column(labelled, text).alias("text"), (column(labelled, toxic) > 0).alias("toxic"))
-    rows = rows.where(F.col("toxic").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE_ROWS).collect()
-    texts, bad = [r.text for r in sample], [r.toxic for r in sample]
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id") -> Severity:
+    """Fit on a sample of about ``SAMPLE_ROWS`` rows of ``labels`` with texts of up to ``SAMPLE_CHARS`` characters."""
+    rows = labels.select(column(labels, key).alias("key"), (column(labels, toxic) > 0).alias("bad"))
+    sample = sampled(rows.where(F.col("bad").isNotNull()), SAMPLE_ROWS)  # its bound makes it fit for a broadcast
+    known = docs.select(column(docs, key).alias("key"), column(docs, text).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
+    found = known.join(F.broadcast(sample), "key").collect()
+    texts, bad = [r.text for r in found], [r.bad for r in found]
     return Severity(texts, graded(texts, bad))
 
 
