@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("landed_readings", "landing_lines", "landing_files", "turbines")
+TABLES = ("landed_readings", "landing_lines", "file_headers", "landing_files", "turbines")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

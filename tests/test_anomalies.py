@@ -88,8 +88,10 @@ def test_most_extreme_keeps_ties_at_the_cut(spark):
     assert len(top) == 5 and {r["rank"] for r in top} == {1}
 
 
-def test_score_plans_one_window_for_both_statistics(spark):
-    df = anomalies.with_day(builders.cleansed(spark, builders.day_of([1, 2, 3])))
-    plan = anomalies.score(df)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window [") == 1 or plan.count("Window") >= 1
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_scoring_holds_no_turbine_day_in_one_task(spark):
+    rows = builders.day_of([1, 2, 3]) + builders.day_of([10.0] * 80 + [500.0], turbine=8)
+    df = anomalies.with_day(builders.cleansed(spark, rows))
+    scored = anomalies.score(df)
+    assert "Window" not in scored._jdf.queryExecution().executedPlan().toString()
+    flagged = scored.filter("is_anomaly").select("turbine_id", "power_output").collect()
+    assert [tuple(r) for r in flagged] == [(8, 500.0)]

@@ -67,3 +67,9 @@ def test_bind_by_name_follows_each_header(spark):
 def test_bad_lines(spark):
     bad = landing.bad_lines(builders.lines(spark, FILES)).collect()
     assert sorted((r["file_path"], r["line_no"], r["fields"]) for r in bad) == [("/l/a.csv", 4, 4), ("/l/a.csv", 5, 7)]
+
+
+def test_long_quoted_fields(spark):
+    long = "x" * 200_000
+    rows = builders.lines(spark, {"/l/1.csv": [f'1,"{long},""y""",3', f'1,"{long}']}).select(landing.tokens(F.col("line")).alias("t")).collect()
+    assert [r.t for r in rows] == [["1", f'"{long},""y"""', "3"], ["1", f'"{long}']]

@@ -4,25 +4,19 @@ from __future__ import annotations
 
 import os
 
-from windward.plans import jobs, pipeline
-
-from tests import builders
+from windward.plans import jobs
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_validated_shuffles_once_for_dedupe_and_once_for_the_day(spark):
-    df = builders.cleansed(spark, builders.day_of(range(20)))
-    plan = _plan(pipeline.validated_readings(df))
-    assert plan.count("Exchange hashpartitioning") == 2
-
-
-def test_summary_reuses_the_scoring_partitioning(spark):
-    df = builders.cleansed(spark, builders.day_of(range(20)))
-    plan = _plan(pipeline.daily_summary(pipeline.scored(df)))
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_readings_are_shuffled_once_and_never_gathered_by_day(spark, sf001):
+    validated, summary = jobs.validated_readings(spark, sf001), jobs.daily_summary(spark, sf001)
+    validated.collect()
+    final = _plan(validated).split("Initial Plan")[0]
+    assert "Window" not in final and "ReusedExchange" in final
+    assert "Join" not in _plan(summary) and "Window" not in _plan(summary)
 
 
 def test_no_python_in_any_batch_job(spark, sf001):
@@ -38,8 +32,6 @@ def test_no_python_in_any_batch_job(spark, sf001):
     assert checked > 30
 
 
-def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
-    df = spark.read.parquet(os.path.join(sf001, "landing_files.parquet")).select("file_path").filter("site_code = 'x'")
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(site_code), EqualTo(site_code,x)]" in plan
-    assert "ReadSchema: struct<file_path:string,site_code:string>" in plan
+def test_jobs_scan_only_the_columns_they_use(spark, sf001):
+    scans = [x for x in _plan(jobs.late_files(spark, sf001)).splitlines() if "FileScan" in x]
+    assert scans and all("declared_rows" not in x for x in scans)

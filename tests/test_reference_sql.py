@@ -59,6 +59,8 @@ CASES = [
     (jobs.resend_rate_daily, reference_sql.RESEND_RATE_DAILY_SQL),
     (jobs.typed_readings, reference_sql.TYPED_PROJECTION_SQL),
     (jobs.key_copy_counts, reference_sql.DUPLICATE_COUNT_SQL),
+    (jobs.rejected_files_by_run, reference_sql.REJECTED_FILES_BY_RUN_SQL),
+    (jobs.turbine_day_resends, reference_sql.TURBINE_DAY_RESENDS_SQL),
     (jobs.power_curve_shortfalls, reference_sql.POWER_CURVE_SHORTFALLS_SQL),
 ]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windward.operators import quality, registry, sketches, summaries
-from windward.plans import pipeline
+from windward.plans import jobs, pipeline
 
 from tests import builders
 
@@ -138,8 +138,7 @@ def test_quantiles_are_values_of_the_group_within_rank_error(spark):
 def test_approx_distinct_keys_within_five_percent(spark):
     rows = builders.day_of(range(500), turbine=1) + builders.day_of(range(100), turbine=2)
     df = builders.cleansed(spark, rows + rows)
-    r = sketches.distinct_keys(df).first()
-    assert r["rows"] == 1200 or r["rows"] >= 1
+    assert sum(r["rows"] for r in sketches.distinct_keys(df).collect()) == 1200
     total = df.select("timestamp", "turbine_id").distinct().count()
     by_day = {d["reading_date"]: d for d in sketches.distinct_keys(df).collect()}
     exact = {row["d"]: row["n"] for row in df.groupBy(F.to_date("timestamp").alias("d")).agg(F.countDistinct("timestamp", "turbine_id").alias("n")).collect()}
@@ -157,3 +156,19 @@ def test_stage_identities(spark):
     cleansed = pipeline.cleanse(raw)
     facts = summaries.day_facts(pipeline.scored(cleansed))
     assert facts.agg(F.sum("readings")).first()[0] + 1 + 2 == cleansed.count()
+
+
+def test_days_on_which_nothing_landed_are_reported(spark):
+    fleet = spark.createDataFrame(
+        [(1, "A", 1, dt.date(2026, 1, 1), None, 600)],
+        "turbine_id long, site_code string, data_group int, commissioned_on date, decommissioned_on date, report_interval_s int",
+    )
+    landed = spark.createDataFrame([("A", 1, dt.date(2026, 3, 2))], "site_code string, data_group int, file_date date")
+    missing = registry.missing_files(fleet, landed, dt.date(2026, 3, 1), dt.date(2026, 3, 3)).collect()
+    assert sorted(r.file_date.day for r in missing) == [1, 3]
+
+
+def test_stage_counts_are_zero_without_cleansed_rows(spark, scratch):
+    builders.raw(spark, [("bad", "x", "y", "z", "w")]).write.parquet(f"{scratch}/landed_readings.parquet")
+    counts = {r.stage: r.rows for r in jobs.stage_counts(spark, scratch).collect()}
+    assert counts["raw"] == counts["cast_quarantine"] == 1 and sum(counts.values()) == 2

@@ -162,3 +162,43 @@ def test_watermark_closes_hours_and_drops_late_rows(spark, scratch):
     # Spark drops a row older than the watermark of the previous micro-batch; the
     # 2036 clock fault is left out before the watermark and closes nothing.
     assert got == {(10, 1): 2, (12, 5): 1, (12, 7): 1}
+
+
+def test_lines_wait_for_a_header_that_lands_later(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    land = os.path.join(scratch, "landing")
+    good, bad = _landed_file(1, 1, 6), _landed_file(1, 2, 6, "a,b,c")
+    rows = builders.lines(spark, {"/l/1.csv": good, "/l/2.csv": bad}).collect()
+    for part in ([r for r in rows if r.line_no > 5], [r for r in rows if r.line_no in (2, 3)], [r for r in rows if r.line_no == 1], [r for r in rows if r.line_no in (4, 5)]):
+        spark.createDataFrame(part, builders.LANDING_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(land)
+        ingestion.ingest(spark, land, ws, max_files_per_trigger=1)
+    raw = ingestion.raw_table(spark, ws)
+    expected = landing.readings_from_lines(builders.lines(spark, {"/l/1.csv": good}), F.lit(None))
+    assert _multiset(raw, ["timestamp", "turbine_id", "power_output"]) == _multiset(expected, ["timestamp", "turbine_id", "power_output"])
+    assert [r.file_path for r in ingestion.rejected_files(spark, ws).collect()] == ["/l/2.csv"]
+
+
+def test_a_folder_of_csv_files_is_taken_in_file_by_file(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    land = os.path.join(scratch, "landing", "site")
+    os.makedirs(land)
+    files = {"1.csv": _landed_file(1, 1, 5), "2.csv": _landed_file(1, 2, 5, "a,b,c"), "3.csv": _landed_file(1, 3, 2) + ["x\ry,1,2,3,4", ""]}
+    for name, lines in files.items():
+        with open(os.path.join(land, name), "w", newline="") as f:
+            f.write("\n".join(lines))
+    ingestion.ingest(spark, os.path.dirname(land), ws, csv=True)
+    ingestion.ingest(spark, os.path.dirname(land), ws, csv=True)
+    raw = ingestion.raw_table(spark, ws).collect()
+    assert len(raw) == 6 + 4 and {os.path.basename(r._source_file) for r in raw} == {"1.csv", "3.csv"}
+    assert [r.timestamp for r in raw if "\r" in r.timestamp] == ["x\ry"]
+    assert [os.path.basename(r.file_path) for r in ingestion.rejected_files(spark, ws).collect()] == ["2.csv"]
+
+
+def test_each_run_is_later_than_the_rows_it_finds(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    ahead = dt.datetime(2099, 1, 1, tzinfo=dt.timezone.utc)
+    land = os.path.join(scratch, "landing")
+    _land(spark, land, {"/l/1.csv": _landed_file(1, 1, 2)})
+    ingestion.ingest(spark, land, ws, ingested_at=ahead)
+    _land(spark, land, {"/l/2.csv": _landed_file(1, 2, 2)})
+    assert ingestion.ingest(spark, land, ws) == ahead + dt.timedelta(microseconds=1)

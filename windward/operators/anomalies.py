@@ -1,16 +1,15 @@
 """Power anomalies: z-scores against each turbine-day, and reports built on them.
 
-The baseline is one turbine on one UTC day.  Windows are keyed by turbine and
-day, never by turbine alone: a turbine-day holds at most as many readings as
-its sensor clock can produce in a day, whatever the size of the history, so a
-busy turbine is split into bounded groups.
+The baseline is one turbine on one UTC day.  A group's measures are aggregated,
+partially on each map task, and joined back to its rows, so that no task has to
+hold a whole turbine-day however many readings it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import is_finite, utc_date
@@ -28,6 +27,17 @@ def with_day(df: DataFrame, ts: str = "timestamp", name: str = "date") -> DataFr
     return df if name in df.columns else df.withColumn(name, utc_date(ts))
 
 
+def with_group_measures(df: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Add each group's aggregates to its rows.
+
+    The small table of aggregates is joined back by Spark's size-checked choice;
+    where it has to shuffle, adaptive execution splits a large group's rows.  Spark
+    leaves the join out where no measure is used.
+    """
+    grouped = df.groupBy(*by).agg(*[m.alias(name) for name, m in measures.items()])
+    return df.join(grouped, list(by), "left").select(*df.columns, *measures)
+
+
 def score(
     df: DataFrame,
     value: str = "power_output",
@@ -41,17 +51,11 @@ def score(
     scored row included.  It is NULL for a one-row group or a zero deviation
     (``try_divide``), and ``is_anomaly`` is then false.  Spark orders NaN above
     every number, so a NaN or infinite value makes its group's scores NaN and
-    flagged.  Both statistics come from one window, so one sort serves both.
+    flagged.
     With ``keep_baseline`` the group mean is kept as ``baseline_mean``.
     """
-    w = Window.partitionBy(*by)
     x = F.col(value)
-    out = df.withColumns(
-        {
-            "baseline_mean": F.avg(x).over(w),
-            "_sd": F.stddev_samp(x).over(w),
-        }
-    )
+    out = with_group_measures(df, by, {"baseline_mean": F.avg(x), "_sd": F.stddev_samp(x)})
     z = F.try_divide(x - F.col("baseline_mean"), F.col("_sd"))
     out = out.withColumn("deviation_sigmas", z).withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("deviation_sigmas")) > F.lit(threshold), F.lit(False))
@@ -64,12 +68,10 @@ def report(validated: DataFrame, by: Sequence[str] = DAY_KEY) -> DataFrame:
     """Anomalous validated readings with the day's count and the baseline used.
 
     ``validated`` must carry ``date`` and ``baseline_mean`` (the mean that
-    produced the score).  ``observations`` counts the day's validated rows; it
-    is a window over the same partitioning, so it adds no exchange.
+    produced the score).  ``observations`` counts the day's validated rows.
     """
-    w = Window.partitionBy(*by)
     return (
-        validated.withColumn("observations", F.count(F.lit(1)).over(w))
+        with_group_measures(validated, by, {"observations": F.count(F.lit(1))})
         .filter(F.col("is_anomaly"))
         .select(
             "timestamp",
@@ -134,14 +136,9 @@ def most_extreme(validated: DataFrame, k: int = 100) -> DataFrame:
 
 def nonfinite_with_day_flags(validated: DataFrame, by: Sequence[str] = DAY_KEY) -> DataFrame:
     """Validated rows with NaN or infinite speed or power, with their day's flag counts."""
-    w = Window.partitionBy(*by)
+    measures = {"day_rows": F.count(F.lit(1)), "day_flagged_rows": F.count_if(F.col("is_anomaly"))}
     return (
-        validated.withColumns(
-            {
-                "day_rows": F.count(F.lit(1)).over(w),
-                "day_flagged_rows": F.count_if(F.col("is_anomaly")).over(w),
-            }
-        )
+        with_group_measures(validated, by, measures)
         .filter(~is_finite("wind_speed") | ~is_finite("power_output"))
         .select(
             "timestamp",

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windward.functions.parsing import utc_date
+
 from windward.functions.rules import Rule, all_hold
 from windward.schema import MEASURES, READING_KEY
 
@@ -134,3 +136,26 @@ def resend_rates(cleansed: DataFrame, by: str = "reading_date") -> DataFrame:
         .withColumn("resend_share", F.col("resent_rows") / F.col("rows"))
         .select(by, "rows", "keys", "resent_rows", "conflicting_keys", "resend_share")
     )
+
+
+def day_resends(cleansed: DataFrame) -> DataFrame:
+    """Resent rows per turbine and UTC day, split into repeats within a file and across files.
+
+    Counts per reading and file are aggregated first, so a storm of one reading
+    is one row before the turbine-day is summed.
+    """
+    key = ["turbine_id", utc_date("timestamp").alias("date"), "timestamp"]
+    per_file = cleansed.groupBy(*key, "_source_file").agg(F.count(F.lit(1)).alias("rows"))
+    per_reading = per_file.groupBy("turbine_id", "date", "timestamp").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files")
+    )
+    per_day = per_reading.groupBy("turbine_id", "date").agg(
+        F.sum("rows").alias("cleansed_rows"),
+        (F.sum("rows") - F.count(F.lit(1))).alias("resent_rows"),
+        (F.sum("rows") - F.sum("files")).alias("same_file_resends"),
+    )
+    return per_day.select(
+        "*",
+        (F.col("resent_rows") - F.col("same_file_resends")).alias("other_file_resends"),
+        (F.col("resent_rows") / F.col("cleansed_rows")).alias("resent_share"),
+    )

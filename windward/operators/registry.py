@@ -147,12 +147,6 @@ def missing_files(registry: DataFrame, manifest: DataFrame, start: dt.date, end:
     return expected.join(landed, ["site_code", "data_group", "file_date"], "left_anti")
 
 
-def reporting_span(manifest: DataFrame) -> tuple[dt.date, dt.date]:
-    """First and last file date the landing area covers (one aggregated row)."""
-    row = manifest.agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def curve_shortfalls(
     validated: DataFrame, registry: DataFrame, share: float = 0.5, min_readings: int = 30, min_load: float = 0.1
 ) -> DataFrame:

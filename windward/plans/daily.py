@@ -17,7 +17,7 @@ files writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,9 +65,8 @@ def refresh(spark: SparkSession, ws: Workspace) -> bool:
         touched = incremental.TouchedDates(new_rows)
         cleansed = touched.rows_of(cleansed)
     scored = pipeline.scored(cleansed)
-    report = scored.withColumn("observations", F.count(F.lit(1)).over(_day_window())).withColumnRenamed(
-        "baseline_mean", "mean_power_output"
-    )
+    report = anomalies.with_group_measures(scored, anomalies.DAY_KEY, {"observations": F.count(F.lit(1))})
+    report = report.withColumnRenamed("baseline_mean", "mean_power_output")
     storage.overwrite_partitions(report, ws.path(VALIDATED_TABLE), ["date"])
     stored = spark.read.parquet(ws.path(VALIDATED_TABLE))
     stored = stored if touched is None else touched.rows_of(stored)
@@ -79,13 +78,12 @@ def refresh(spark: SparkSession, ws: Workspace) -> bool:
     return True
 
 
-def _day_window():
-    return Window.partitionBy("turbine_id", "date")
-
+def run(spark: SparkSession, landing_dir: str, ws: Workspace, csv: bool = False) -> DataFrame:
+    """One daily run; returns the refreshed daily summary.
 
-def run(spark: SparkSession, landing_dir: str, ws: Workspace) -> DataFrame:
-    """One daily run; returns the refreshed daily summary."""
-    ingestion.ingest(spark, landing_dir, ws)
+    ``landing_dir`` holds line records, or the CSV files themselves with ``csv``.
+    """
+    ingestion.ingest(spark, landing_dir, ws, csv=csv)
     ingestion.split(spark, ws)
     refresh(spark, ws)
     return daily_summary_table(spark, ws)

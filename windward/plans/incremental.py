@@ -47,30 +47,22 @@ def on_days(cleansed: DataFrame, days: DataFrame) -> DataFrame:
     return on_dates(cleansed, days).join(days.select(*DAY), DAY, "left_semi")
 
 
-# Up to this many touched dates are listed in the partition filter itself.
-LISTED_DATES = 10_000
-
-
 class TouchedDates:
     """The dates some new rows fall on, used to read and rewrite only those dates.
 
-    A run touches few dates, so up to ``LISTED_DATES`` of them are fetched
-    once (one small aggregated list) and become a partition filter: only
-    those partitions are listed and read.  Beyond that rows are found with a
-    broadcast semi-join; a set of dates is bounded by the calendar (under 3.7
-    million days for four-digit years, a few megabytes).
+    The set is bounded by the calendar (under 3.7 million days for four-digit
+    years, a few megabytes), so it is broadcast; on a date-partitioned table
+    Spark then reads only the partitions it names.  It is checkpointed, since
+    the tables it is computed from change during a refresh.
     """
 
     def __init__(self, dates: DataFrame):
-        self.frame = dates.select("date").distinct()
-        fetched = [r["date"] for r in self.frame.limit(LISTED_DATES + 1).collect()]
-        self.listed = fetched if len(fetched) <= LISTED_DATES else None
+        self.frame = dates.select("date").distinct().checkpoint()
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        rows = anomalies.with_day(table)
-        if self.listed is not None:
-            return rows.filter(F.col("date").isin(self.listed))
-        return rows.join(F.broadcast(self.frame), "date", "left_semi")
+        # Spark prunes partitions by a joined set only if that set is filtered.
+        dates = self.frame.filter(F.col("date") >= F.lit("0001-01-01").cast("date"))
+        return anomalies.with_day(table).join(F.broadcast(dates), "date", "left_semi")
 
 
 def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:

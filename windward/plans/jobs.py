@@ -2,12 +2,14 @@
 
 Each job takes a Spark session and the folder holding the workspace tables
 (``landed_readings``, ``landing_lines``, ``landing_files``, ``turbines``, each
-``<name>.parquet``) and returns a lazy DataFrame.  Nothing is collected; the
-caller decides where the result goes.
+``<name>.parquet``) and returns a DataFrame; the caller decides where the result
+goes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from windward.plans import pipeline
 from windward.schema import CLEANSED_COLUMNS
 from windward.sources import landing, tables
 
+#: First and last day that the turbines report for, whether or not files landed.
+REPORTED = (dt.date(2026, 3, 1), dt.date(2026, 3, 28))
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.landed_readings(spark, tables_dir)
@@ -208,10 +213,9 @@ def capacity_factor_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.capacity_factors(daily_summary(spark, tables_dir), _registry(spark, tables_dir))
 
 
-def turbine_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def turbine_day_completeness(spark: SparkSession, tables_dir: str, span: tuple[dt.date, dt.date] = REPORTED) -> DataFrame:
     """Validated readings against the nominal count per registry turbine and in-service day."""
-    start, end = registry.reporting_span(tables.landing_files(spark, tables_dir))
-    return registry.completeness(_registry(spark, tables_dir), daily_summary(spark, tables_dir), start, end)
+    return registry.completeness(_registry(spark, tables_dir), daily_summary(spark, tables_dir), *span)
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,11 +243,10 @@ def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.orphans(_cleansed(spark, tables_dir), _registry(spark, tables_dir))
 
 
-def missing_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_daily_files(spark: SparkSession, tables_dir: str, span: tuple[dt.date, dt.date] = REPORTED) -> DataFrame:
     """Expected daily files that never landed."""
     manifest = tables.landing_files(spark, tables_dir)
-    start, end = registry.reporting_span(manifest)
-    return registry.missing_files(_registry(spark, tables_dir), manifest, start, end)
+    return registry.missing_files(_registry(spark, tables_dir), manifest, *span)
 
 
 def daily_summary_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +318,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     numbers = split.unionByName(later.select("stage", F.col("rows").cast("long").alias("rows")))
     v = {
-        name: F.sum(F.when(F.col("stage") == name, F.col("rows")))
+        name: F.coalesce(F.sum(F.when(F.col("stage") == name, F.col("rows"))), F.lit(0))
         for name in (
             "raw", "cast_quarantine", "blank_only", "cleansed", "survivors", "validated",
             "rule_quarantine", "anomalies", "summary_rows",
@@ -426,3 +429,18 @@ def resend_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def power_curve_shortfalls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated readings under half their model's empirical power at the same wind speed."""
     return registry.curve_shortfalls(_scored(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def rejected_files_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that the header check refused in each ingestion run, to watch header drift over time."""
+    read = tables.read_table(spark, tables_dir, "file_headers")
+    first_lines = read.select("file_path", F.lit(1).alias("line_no"), F.col("header").alias("line"))
+    refused = landing.header_status(landing.headers(first_lines)).filter(~F.col("accepted"))
+    return refused.join(read.select("file_path", "read_at", "data_lines"), "file_path").select(
+        "read_at", "file_path", "header", "problem", "data_lines"
+    )
+
+
+def turbine_day_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of resent rows per turbine-day, by same or other file: a chatty logger or a retry storm."""
+    return duplicates.day_resends(_cleansed(spark, tables_dir))

@@ -631,3 +631,24 @@ FROM typed"""
 
 DUPLICATE_COUNT_SQL = f"""WITH {CLEANSED_CTE}
 SELECT *, count(*) OVER (PARTITION BY timestamp, turbine_id) AS copies FROM cleansed"""
+
+REJECTED_FILES_BY_RUN_SQL = f"""WITH cleaned AS (
+  SELECT read_at, file_path, data_lines,
+         regexp_replace(regexp_replace(header, '^\ufeff', ''), '\r$', '') AS header
+  FROM file_headers),
+named AS (
+  SELECT *, list_transform(string_split(header, ','), lambda n: lower(regexp_replace(n, '^\\s+|\\s+$', '', 'g'))) AS names
+  FROM cleaned)
+SELECT read_at, file_path, header,
+  CASE WHEN NOT list_has_all(names, {_PINNED}) THEN 'missing_columns'
+       WHEN len(names) > 5 THEN 'extra_columns' ELSE 'reordered' END AS problem, data_lines
+FROM named WHERE names <> {_PINNED}"""
+
+TURBINE_DAY_RESENDS_SQL = f"""WITH {CLEANSED_CTE},
+counted AS (
+  SELECT turbine_id, CAST(timestamp AS DATE) AS date, count(*) AS cleansed_rows,
+         count(*) - count(DISTINCT timestamp) AS resent_rows,
+         count(*) - count(DISTINCT (timestamp, _source_file)) AS same_file_resends
+  FROM cleansed GROUP BY ALL)
+SELECT *, resent_rows - same_file_resends AS other_file_resends, resent_rows / cleansed_rows AS resent_share
+FROM counted"""

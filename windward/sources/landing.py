@@ -25,8 +25,9 @@ from windward.schema import READING_FIELDS
 PINNED_HEADER = READING_FIELDS
 
 # One field, preceded by a comma: a quoted field (possibly cut off at the end
-# of the line) or a run of non-comma characters.
-_FIELD = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# of the line) or a run of non-comma characters.  Possessive, so that the
+# length of a quoted field costs no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
 
 ACCEPTED = "accepted"
 
@@ -120,18 +121,21 @@ def bind_by_name(lines: DataFrame, heads: DataFrame, names: Sequence[str] = PINN
     return joined.withColumn("_t", t).select("file_path", "line_no", *[pick(n).alias(n) for n in names])
 
 
-def accepted_files(lines: DataFrame, pinned: Sequence[str] = PINNED_HEADER) -> DataFrame:
-    """Paths of files whose header matches the pinned one."""
-    return header_status(headers(lines), pinned).filter(F.col("accepted")).select("file_path")
+def accepted_files(lines: DataFrame, pinned: Sequence[str] = PINNED_HEADER, heads: DataFrame | None = None) -> DataFrame:
+    """Paths of files whose header (in ``lines``, or given as ``heads``) matches the pinned one."""
+    return header_status(headers(lines) if heads is None else heads, pinned).filter(F.col("accepted")).select("file_path")
 
 
-def readings_from_lines(lines: DataFrame, ingested_at: Column, pinned: Sequence[str] = PINNED_HEADER) -> DataFrame:
+def readings_from_lines(
+    lines: DataFrame, ingested_at: Column, pinned: Sequence[str] = PINNED_HEADER, heads: DataFrame | None = None
+) -> DataFrame:
     """Raw reading rows of accepted files, as text, with lineage.
 
     Rejected files contribute nothing.  Each non-empty data line gives one row;
-    repeated lines give repeated rows.
+    repeated lines give repeated rows.  ``heads`` gives the files' headers where
+    ``lines`` does not hold them all.
     """
-    ok = accepted_files(lines, pinned).withColumnRenamed("file_path", "_ok")
+    ok = accepted_files(lines, pinned, heads).withColumnRenamed("file_path", "_ok")
     kept = data_lines(lines).join(ok, F.col("file_path") == F.col("_ok"), "left_semi")
     bound = bind_by_position(kept, pinned)
     return bound.select(

@@ -57,12 +57,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate that several branches read.
 
     Uses a reliable checkpoint in the session's checkpoint folder, which
-    survives the loss of executors.  Without a checkpoint folder the frame is
-    returned as it is and each branch recomputes it, with the same result.
+    survives the loss of executors.  Spark raises an error when none is set.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    return df.checkpoint(eager=True)
 
 
 def batch_path(table_dir: str, batch_id: int) -> str:

@@ -9,9 +9,10 @@ a rerun with nothing new appends nothing.  Each micro-batch is published
 atomically and at most once (see :mod:`windward.sources.storage`), so a run
 stopped part way, even mid-write, resumes without losing or repeating a file.
 
-The landing area holds the line records of landed files as Parquet; each of
-its files carries whole landed files, so a file's header and data lines are
-always in the same micro-batch.
+The landing area holds the landed CSV files themselves, or their line records as
+Parquet.  A landed file's records may be spread over several Parquet files and
+arrive in any order: headers are remembered, and lines whose header has not
+arrived yet wait for it in a table of their own.
 
 The split reads the raw table as a stream and appends its rows to the
 cleansed and cast-quarantine tables through Spark's file sink, whose commit
@@ -40,6 +41,14 @@ REJECTS_SCHEMA = T.StructType(
     ]
 )
 
+HEADERS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("header", T.StringType()),
+        T.StructField("names", T.ArrayType(T.StringType())),
+    ]
+)
+
 # The cleansed table is partitioned by the UTC date of the reading, so that a
 # refresh of some days reads only those days.
 CLEANSED_TABLE_SCHEMA = T.StructType(CLEANSED_SCHEMA.fields + [T.StructField("date", T.DateType())])
@@ -71,6 +80,14 @@ class Workspace:
     def rejected_files(self) -> str:
         return self.path("rejected_files")
 
+    @property
+    def headers(self) -> str:
+        return self.path("file_headers")
+
+    @property
+    def waiting_lines(self) -> str:
+        return self.path("waiting_lines")
+
     @property
     def cleansed(self) -> str:
         return self.path("cleansed")
@@ -83,33 +100,62 @@ class Workspace:
         return self.path(f"_checkpoints/{name}")
 
 
-def run_instant() -> dt.datetime:
-    """The ingestion instant shared by every row of one run, as an aware UTC time."""
-    return dt.datetime.now(dt.timezone.utc)
+def run_instant(after: dt.datetime | None = None) -> dt.datetime:
+    """The ingestion instant shared by every row of one run, as an aware UTC time later than ``after``."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return now if after is None else max(now, after + dt.timedelta(microseconds=1))
+
+
+def latest_instant(spark: SparkSession, ws: Workspace) -> dt.datetime | None:
+    """The latest ingestion instant in the raw table."""
+    micros = raw_table(spark, ws).agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def _before(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int, last_only: bool = False) -> DataFrame:
+    """What earlier micro-batches published to a table (only the last of them with ``last_only``)."""
+    numbered = T.StructType(schema.fields + [T.StructField(storage.BATCH_COLUMN, T.LongType())])
+    first = batch_id - 1 if last_only else 0
+    rows = storage.read_batches(spark, table_dir, numbered).filter(F.col(storage.BATCH_COLUMN).between(first, batch_id - 1))
+    return rows.drop(storage.BATCH_COLUMN)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt.datetime) -> None:
     """One micro-batch of landing lines: publish accepted rows and rejected-file reports."""
-    batch.persist()
+    spark = batch.sparkSession
+    lines = batch.unionByName(_before(spark, ws.waiting_lines, LANDING_LINES_SCHEMA, batch_id, last_only=True)).persist()
     try:
         stamp = F.lit(ingested_at).cast("timestamp")
-        rows = landing.readings_from_lines(batch, stamp)
-        storage.publish_batch(rows, ws.raw, batch_id)
-        status = landing.header_status(landing.headers(batch))
-        rejects = status.filter(~F.col("accepted")).select(
+        new_heads = landing.headers(lines)
+        heads = new_heads.unionByName(_before(spark, ws.headers, HEADERS_SCHEMA, batch_id))
+        storage.publish_batch(landing.readings_from_lines(lines, stamp, heads=heads), ws.raw, batch_id)
+        rejects = landing.header_status(new_heads).filter(~F.col("accepted")).select(
             "file_path", "header", "problem", stamp.alias("_ingested_at")
         )
         storage.publish_batch(rejects, ws.rejected_files, batch_id)
+        storage.publish_batch(new_heads, ws.headers, batch_id)
+        waiting = landing.data_lines(lines).join(heads.select("file_path"), "file_path", "left_anti")
+        storage.publish_batch(waiting.select(*LANDING_LINES_SCHEMA.fieldNames()), ws.waiting_lines, batch_id)
     finally:
-        batch.unpersist()
+        lines.unpersist()
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing area's line records as a stream of newly landed files."""
-    reader = spark.readStream.schema(LANDING_LINES_SCHEMA)
+def landing_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, csv: bool = False
+) -> DataFrame:
+    """The landing area's line records as a stream of newly landed files.
+
+    With ``csv`` the folder (nested ones included) holds the CSV files
+    themselves.  Only a line feed ends a line, as in the line records.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    if not csv:
+        return reader.schema(LANDING_LINES_SCHEMA).parquet(landing_dir)
+    files = reader.text(landing_dir, wholetext=True, recursiveFileLookup=True)
+    lines = files.select(F.col("_metadata.file_path").alias("file_path"), F.posexplode(F.split("value", "\n", -1)).alias("at", "line"))
+    return lines.select("file_path", (F.col("at") + 1).cast(LANDING_LINES_SCHEMA["line_no"].dataType).alias("line_no"), "line")
 
 
 def ingest(
@@ -118,14 +164,15 @@ def ingest(
     ws: Workspace,
     max_files_per_trigger: int | None = None,
     ingested_at: dt.datetime | None = None,
+    csv: bool = False,
 ) -> dt.datetime:
     """Take every landed file not yet ingested into the raw table, then stop.
 
     Returns the run's ingestion instant.  It is bound as an aware datetime,
     so the stored instant does not depend on any time-zone setting.
     """
-    stamp = ingested_at or run_instant()
-    stream = landing_stream(spark, landing_dir, max_files_per_trigger)
+    stamp = ingested_at or run_instant(latest_instant(spark, ws))
+    stream = landing_stream(spark, landing_dir, max_files_per_trigger, csv)
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ws, stamp))
         .option("checkpointLocation", ws.checkpoint("ingest"))
