@@ -31,11 +31,11 @@ def with_group_measures(df: DataFrame, by: Sequence[str], measures: dict[str, Co
     """Add each group's aggregates to its rows.
 
     The small table of aggregates is joined back by Spark's size-checked choice;
-    where it has to shuffle, adaptive execution splits a large group's rows.  Spark
-    leaves the join out where no measure is used.
+    where it has to shuffle, adaptive execution splits a large group's rows.
+    Rows with a NULL in ``by`` belong to no group and are left out.
     """
     grouped = df.groupBy(*by).agg(*[m.alias(name) for name, m in measures.items()])
-    return df.join(grouped, list(by), "left").select(*df.columns, *measures)
+    return df.join(grouped, list(by)).select(*df.columns, *measures)
 
 
 def score(

@@ -62,8 +62,8 @@ def survivors(cleansed: DataFrame, prefer_in_bounds: bool = True, with_copy_coun
 def scored(cleansed: DataFrame, bounds_first: bool = False) -> DataFrame:
     """Validated readings with the internal ``date`` and ``baseline_mean`` columns.
 
-    Dedupe is an aggregation by reading key; scoring and everything keyed by
-    turbine-day downstream share the one exchange the scoring window needs.
+    Dedupe is an aggregation by reading key; scoring joins each turbine-day's
+    aggregates to its survivors.
     """
     if bounds_first:
         base = survivors(within_bounds(cleansed), prefer_in_bounds=False)
