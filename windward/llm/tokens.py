@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers; the memory starts afresh beyond that.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 #: Capital I with dot, and all that lies beyond the accented Latin letters:
 #: there, lower case can depend on more than one character.
@@ -38,6 +38,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
+        self._merged = self._tokenizer.model.tokenize
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -48,7 +49,7 @@ class WordTokenizer:
         """Ids of one run of lower-case letters, straight from the vocabulary's merges."""
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(_BYTES)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        return array("I", [t.id for t in self._merged(letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
