@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from windward.functions.rules import BOUNDS
 from windward.operators import expectations
 from windward.plans import pipeline
 from windward.sources import csv_files
@@ -64,6 +63,14 @@ def test_csv_stream_takes_new_files_once(spark, scratch):
     assert spark.read.parquet(out).count() == 3
 
 
+#: Bounds as a caller would write them.
+BOUNDS = {
+    "valid_wind_direction": "wind_direction BETWEEN 0 AND 360",
+    "valid_wind_speed": "wind_speed >= 0",
+    "valid_power_output": "power_output >= 0",
+}
+
+
 def test_expectations_share_one_definition_of_failure(spark):
     rows = [
         ("2026-03-01 00:00:00", 1, 0.0, 0, 0.0),

@@ -114,3 +114,10 @@ def test_daily_run_equals_a_batch_refresh_and_a_rerun_changes_nothing(spark, scr
     report = daily.anomaly_report_table(spark, ws)
     expected_report = pipeline.anomaly_report(pipeline.scored(pipeline.cleanse(history.unionByName(new_raw))))
     assert rows_of_spark(report) == rows_of_spark(expected_report)
+
+
+def test_files_per_date_do_not_follow_the_number_of_tasks(spark, scratch):
+    rows = spark.range(4_000).select("id", F.expr("date_add(date'2026-03-01', int(id % 3))").alias("date")).repartition(40)
+    storage.overwrite_partitions(rows, f"{scratch}/table", ["date"])
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert stored.count() == 4_000 and len(stored.inputFiles()) == 3

@@ -61,6 +61,9 @@ CASES = [
     (jobs.key_copy_counts, reference_sql.DUPLICATE_COUNT_SQL),
     (jobs.rejected_files_by_run, reference_sql.REJECTED_FILES_BY_RUN_SQL),
     (jobs.turbine_day_resends, reference_sql.TURBINE_DAY_RESENDS_SQL),
+    (jobs.daily_summary_by_rules, reference_sql.DAILY_SUMMARY_BY_RULES_SQL),
+    (jobs.energy_availability_daily, reference_sql.ENERGY_AVAILABILITY_DAILY_SQL),
+    (jobs.quarantine_repeat_offenders, reference_sql.QUARANTINE_REPEAT_OFFENDERS_SQL),
     (jobs.power_curve_shortfalls, reference_sql.POWER_CURVE_SHORTFALLS_SQL),
 ]
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from windward.functions.rules import Rule, bounds
 from windward.operators import summaries
 from windward.plans import pipeline
 
@@ -59,3 +61,14 @@ def test_previous_day_delta_skips_missing_days(spark):
     assert out[0]["prev_date"] is None and out[0]["avg_power_change"] is None
     assert out[1]["prev_date"] == dt.date(2026, 3, 1)
     assert out[1]["avg_power_change"] == 25.0 and out[1]["reading_count_change"] == -1
+
+
+def test_callers_add_rules_and_measures(spark):
+    rows = builders.day_of([100.0, 110.0, 120.0, float("nan")])
+    cleansed = builders.cleansed(spark, rows)
+    rules = [*bounds(), Rule.sql("known_power", "NOT isnan(power_output)"), Rule.sql("not_too_much", "power_output < 115")]
+    scored = pipeline.scored(cleansed, bounds_first=True, rules=rules)
+    (day,) = pipeline.daily_summary(scored, {"spread": F.max("power_output") - F.min("power_output")}).collect()
+    assert (day["reading_count"], day["avg_power_output"], day["spread"]) == (2, 105.0, 10.0)
+    reasons = [r["validation_errors_summary"] for r in pipeline.rule_quarantine(cleansed, rules).collect()]
+    assert sorted(reasons) == ["known_power,not_too_much", "not_too_much"]

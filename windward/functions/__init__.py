@@ -11,14 +11,12 @@ from windward.functions.parsing import (
     week_start,
 )
 from windward.functions.rules import (
-    BOUNDS,
     Rule,
     failed_names,
     holds,
 )
 
 __all__ = [
-    "BOUNDS",
     "Rule",
     "convert",
     "failed_names",

@@ -53,14 +53,6 @@ def bounds() -> list[Rule]:
     ]
 
 
-# The same bounds as SQL predicates, for callers who keep rules as text.
-BOUNDS = {
-    "valid_wind_direction": "wind_direction BETWEEN 0 AND 360",
-    "valid_wind_speed": "wind_speed >= 0",
-    "valid_power_output": "power_output >= 0",
-}
-
-
 def all_hold(rules: list[Rule]) -> Column:
     """True when every rule holds."""
     out = F.lit(True)

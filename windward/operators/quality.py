@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from windward.functions.parsing import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from windward.functions.rules import Rule, all_hold, holds
 from windward.operators import casting
+from windward.operators.anomalies import score, with_group_measures
 
 
 def _unpivot(wide: DataFrame, rows: list[tuple[str, ...]], names: tuple[str, ...]) -> DataFrame:
@@ -148,6 +149,31 @@ def file_reconciliation(manifest: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_outliers(manifest: DataFrame, raw: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Files whose cast-quarantine share lies far above the usual share of their site's files.
+
+    ``offences`` counts such files of the same site and data group.  Files
+    without landed rows have no share and are not judged.
+    """
+    files = file_reconciliation(manifest, raw).filter(F.col("landed_rows") > 0)
+    files = files.join(manifest.select("file_path", "data_group"), "file_path").withColumns(
+        {"quarantined_rows": F.col("cast_quarantined"), "quarantine_share": F.col("cast_quarantined") / F.col("landed_rows")}
+    )
+    scored = score(files, "quarantine_share", ["site_code"], threshold, keep_baseline=True)
+    far = scored.filter(F.col("deviation_sigmas") > threshold).withColumnRenamed("baseline_mean", "site_share")
+    return with_group_measures(far, ["site_code", "data_group"], {"offences": F.count(F.lit(1))}).select(
+        "file_path",
+        "site_code",
+        "data_group",
+        "landed_rows",
+        "quarantined_rows",
+        "quarantine_share",
+        "site_share",
+        "deviation_sigmas",
+        "offences",
+    )
+
+
 def late_files(manifest: DataFrame, due_hour: int = 10, due_minute: int = 15) -> DataFrame:
     """Files that landed after the daily run due to ingest them (the next day, UTC)."""
     due_micros = (F.unix_date("file_date").cast("long") + 1) * MICROS_PER_DAY + (

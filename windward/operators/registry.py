@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import is_finite, utc_date
+from windward.operators.anomalies import with_group_measures
 from windward.operators.summaries import turbine_totals
 
 
@@ -88,6 +89,35 @@ def completeness(registry: DataFrame, summary: DataFrame, start: dt.date, end: d
     )
 
 
+def energy_availability(validated: DataFrame, registry: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Energy produced and lost to silence, per turbine and in-service day.
+
+    A reading stands for one nominal interval.  In the time that no reading
+    covers, a turbine is taken to have missed the mean load that its site's
+    reporting turbines had that day; without any, the loss is unknown (NULL).
+    Readings without finite power are left out, and so are turbines whose rated
+    power or interval is not positive and finite.  ``validated`` must carry ``date``.
+    """
+    usable = registry.filter((F.col("rated_power_kw") > 0) & is_finite("rated_power_kw") & (F.col("report_interval_s") > 0))
+    days = service_days(usable, start, end).select("turbine_id", "date", "site_code", "rated_power_kw", "report_interval_s")
+    power = (
+        validated.filter(is_finite("power_output"))
+        .groupBy(F.col("turbine_id").cast("long").alias("turbine_id"), "date")
+        .agg(F.sum("power_output").alias("power"), F.count(F.lit(1)).alias("readings"))
+    )
+    load = F.avg(F.col("power") / F.col("readings") / F.col("rated_power_kw"))
+    loaded = with_group_measures(days.join(power, ["turbine_id", "date"], "left"), ["site_code", "date"], {"site_load": load})
+    silent = F.greatest(86400 - F.coalesce("readings", F.lit(0)) * F.col("report_interval_s"), F.lit(0)).cast("long")
+    lost = F.col("silent_seconds") / 3600 * F.col("rated_power_kw") * F.col("site_load")
+    return (
+        loaded.withColumn("produced_kwh", F.coalesce(F.col("power") * F.col("report_interval_s") / 3600, F.lit(0.0)))
+        .withColumn("silent_seconds", silent)
+        .withColumn("lost_kwh", F.when(F.col("silent_seconds") == 0, 0.0).otherwise(lost))
+        .withColumn("availability", F.try_divide("produced_kwh", F.col("produced_kwh") + F.col("lost_kwh")))
+        .select("turbine_id", "date", "produced_kwh", "silent_seconds", "site_load", "lost_kwh", "availability")
+    )
+
+
 def orphans(cleansed: DataFrame, registry: DataFrame) -> DataFrame:
     """Cleansed rows of unknown turbines or of turbines out of service that day."""
     reg = _registry(registry, "commissioned_on", "decommissioned_on")

@@ -7,6 +7,8 @@ so each is a second, small aggregation rather than a new pass over readings.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,26 @@ GRAINS = {
 }
 
 
-def summarize(df: DataFrame, grain: str = "day", entity: str = "turbine_id", ts: str = "timestamp") -> DataFrame:
+def summarize(
+    df: DataFrame,
+    grain: str = "day",
+    entity: str = "turbine_id",
+    ts: str = "timestamp",
+    more: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Per entity and UTC period: power min, max and mean, mean speed and direction, count.
 
     Direction is a plain arithmetic mean (350 and 10 give 180).  Spark orders
     NaN above every number, so NaN is the maximum and makes the means NaN.
-    A period with no row has no output row.
+    A period with no row has no output row.  ``more`` names further aggregates,
+    which follow the standard ones.
     """
     try:
         name, bucket = GRAINS[grain]
     except KeyError as exc:
         raise ValueError(f"unknown grain {grain!r}; use one of {sorted(GRAINS)}") from exc
     period = F.col(name) if name in df.columns else bucket(F.col(ts))
-    return df.groupBy(entity, period.alias(name)).agg(*summary_aggs())
+    return df.groupBy(entity, period.alias(name)).agg(*summary_aggs(), *[a.alias(n) for n, a in (more or {}).items()])
 
 
 def day_facts(validated: DataFrame) -> DataFrame:

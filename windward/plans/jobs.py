@@ -9,6 +9,7 @@ goes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from windward.operators import (
     anomalies,
     casting,
     duplicates,
+    expectations,
     quality,
     registry,
     sequences,
@@ -31,6 +33,14 @@ from windward.sources import landing, tables
 #: First and last day that the turbines report for, whether or not files landed.
 REPORTED = (dt.date(2026, 3, 1), dt.date(2026, 3, 28))
 
+#: Rules that keep one non-finite reading from spoiling a whole day's means.
+FINITE = {
+    "finite_wind_speed": "NOT isnan(wind_speed) AND abs(wind_speed) < double('infinity')",
+    "finite_power_output": "NOT isnan(power_output) AND abs(power_output) < double('infinity')",
+}
+#: Measures that a day's summary can have beside the standard ones.
+PEAK_AND_ANOMALIES = {"max_wind_speed": "max(wind_speed)", "anomalies": "count_if(is_anomaly)"}
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.landed_readings(spark, tables_dir)
@@ -128,6 +138,21 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.daily_summary(_scored(spark, tables_dir))
 
 
+def daily_summary_by_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    rules: Mapping[str, str] = FINITE,
+    measures: Mapping[str, str] = PEAK_AND_ANOMALIES,
+) -> DataFrame:
+    """The daily summary with the caller's own rules and measures, as SQL by name, beside the standard ones.
+
+    All rules are applied first, so that rows which break one affect no score.
+    """
+    every_rule = [*bounds(), *expectations.as_rules(rules)]
+    validated = pipeline.scored(_cleansed(spark, tables_dir), bounds_first=True, rules=every_rule)
+    return pipeline.daily_summary(validated, {name: F.expr(sql) for name, sql in measures.items()})
+
+
 def hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per turbine and UTC clock hour over validated readings."""
     return summaries.summarize(_scored(spark, tables_dir), "hour")
@@ -218,6 +243,11 @@ def turbine_day_completeness(spark: SparkSession, tables_dir: str, span: tuple[d
     return registry.completeness(_registry(spark, tables_dir), daily_summary(spark, tables_dir), *span)
 
 
+def energy_availability_daily(spark: SparkSession, tables_dir: str, span: tuple[dt.date, dt.date] = REPORTED) -> DataFrame:
+    """Energy produced, energy lost while a turbine was silent, and the share delivered, per day."""
+    return registry.energy_availability(_scored(spark, tables_dir), _registry(spark, tables_dir), *span)
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silences longer than three nominal reporting intervals."""
     return sequences.gaps(_scored(spark, tables_dir), _registry(spark, tables_dir), 3.0)
@@ -371,6 +401,11 @@ def file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.file_reconciliation(tables.landing_files(spark, tables_dir), _raw(spark, tables_dir))
 
 
+def quarantine_repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files with far more unreadable rows than is usual at their site, and how often their sender did so."""
+    return quality.quarantine_outliers(tables.landing_files(spark, tables_dir), _raw(spark, tables_dir))
+
+
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed after the run due to ingest them, and by how many hours."""
     return quality.late_files(tables.landing_files(spark, tables_dir))

@@ -652,3 +652,52 @@ counted AS (
   FROM cleansed GROUP BY ALL)
 SELECT *, resent_rows - same_file_resends AS other_file_resends, resent_rows / cleansed_rows AS resent_share
 FROM counted"""
+
+_FINITE = "NOT isnan({0}) AND abs({0}) < 'infinity'::DOUBLE"
+
+DAILY_SUMMARY_BY_RULES_SQL = f"""WITH {CLEANSED_CTE},
+ranked AS (
+  SELECT *, CAST(timestamp AS DATE) AS date, row_number() OVER (PARTITION BY timestamp, turbine_id
+    ORDER BY _ingested_at, _source_file, wind_speed, wind_direction, power_output) AS rn
+  FROM cleansed WHERE {_IN_BOUNDS} AND {_FINITE.format("wind_speed")} AND {_FINITE.format("power_output")}),
+s AS (
+  SELECT *, (power_output - avg(power_output) OVER w) / nullif(stddev_samp(power_output) OVER w, 0) AS z
+  FROM ranked WHERE rn = 1
+  WINDOW w AS (PARTITION BY turbine_id, date))
+SELECT turbine_id, date, min(power_output) AS min_power_output, max(power_output) AS max_power_output,
+       avg(power_output) AS avg_power_output, avg(wind_speed) AS avg_wind_speed,
+       avg(wind_direction) AS avg_wind_direction, count(*) AS reading_count,
+       max(wind_speed) AS max_wind_speed, count(*) FILTER (WHERE abs(z) > 2.0) AS anomalies
+FROM s GROUP BY turbine_id, date"""
+
+ENERGY_AVAILABILITY_DAILY_SQL = f"""WITH {SCORED_CTE}, {_SPAN_CTE},
+power AS (
+  SELECT turbine_id, date, sum(power_output) AS power, count(*) AS n
+  FROM validated WHERE {_FINITE.format("power_output")} GROUP BY turbine_id, date),
+days AS (
+  SELECT v.turbine_id, v.date, v.site_code, v.rated_power_kw AS rated, v.report_interval_s AS every, p.power,
+         greatest(0, 86400 - coalesce(p.n, 0) * v.report_interval_s) AS silent,
+         avg(p.power / p.n / v.rated_power_kw) OVER (PARTITION BY v.site_code, v.date) AS site_load
+  FROM service v LEFT JOIN power p ON p.turbine_id = v.turbine_id AND p.date = v.date
+  WHERE v.rated_power_kw > 0 AND {_FINITE.format("v.rated_power_kw")} AND v.report_interval_s > 0),
+energy AS (
+  SELECT *, coalesce(power * every / 3600, 0) AS produced,
+         CASE WHEN silent = 0 THEN 0 ELSE silent / 3600 * rated * site_load END AS lost
+  FROM days)
+SELECT turbine_id, date, produced, silent, site_load, lost, produced / nullif(produced + lost, 0) AS availability
+FROM energy"""
+
+QUARANTINE_REPEAT_OFFENDERS_SQL = f"""WITH {TYPED_CTE},
+rejected AS ({CAST_QUARANTINE_SQL.replace(f"WITH {TYPED_CTE}", "")}),
+files AS (
+  SELECT f.file_path, f.site_code, f.data_group, l.n AS landed_rows, coalesce(q.n, 0) AS quarantined_rows,
+         coalesce(q.n, 0) / l.n AS share
+  FROM landing_files f
+  JOIN (SELECT _source_file, count(*) AS n FROM landed_readings GROUP BY 1) l ON l._source_file = f.file_path
+  LEFT JOIN (SELECT _source_file, count(*) AS n FROM rejected GROUP BY 1) q ON q._source_file = f.file_path),
+judged AS (
+  SELECT *, avg(share) OVER w AS site_share, (share - avg(share) OVER w) / nullif(stddev_samp(share) OVER w, 0) AS z
+  FROM files WINDOW w AS (PARTITION BY site_code))
+SELECT file_path, site_code, data_group, landed_rows, quarantined_rows, share, site_share, z,
+       count(*) OVER (PARTITION BY site_code, data_group) AS offences
+FROM judged WHERE z > 2.0"""

@@ -122,11 +122,15 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def overwrite_partitions(df: DataFrame, table_dir: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as stored.
 
+    Rows are first gathered by partition, so that the number of files follows
+    the size of a partition and not the number of tasks; adaptive execution
+    splits a partition that is too large for one task.
     Uses dynamic partition overwrite as a write option, so the session
     setting is left alone.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_dir)

@@ -63,6 +63,10 @@ CAST_QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+#: Files that one micro-batch adds to a date of the cleansed table, at most.
+FILES_PER_DATE = 8
+
+
 @dataclass(frozen=True)
 class Workspace:
     """Where the pipeline keeps its tables and stream checkpoints."""
@@ -203,8 +207,10 @@ def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(ws.raw)
+    cleansed = anomalies.with_day(casting.cleanse(raw))
+    part = F.pmod(F.xxhash64("timestamp", "turbine_id"), F.lit(FILES_PER_DATE))
     outputs = {
-        "cleansed": (anomalies.with_day(casting.cleanse(raw)), ws.cleansed, ["date"]),
+        "cleansed": (cleansed.repartition("date", part), ws.cleansed, ["date"]),
         "cast_quarantine": (casting.cast_failures(raw), ws.cast_quarantine, []),
     }
     queries = {}
