@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 import numpy as np
 import pytest
@@ -27,6 +29,30 @@ def test_language_of_held_out_documents(labelled):
     assert right > 0.98 and kept > 0.995 and rows == held.count()
 
 
+def test_texts_in_no_known_language_are_not_identified(spark, labelled):
+    # Sentences and random letters made up for the test.
+    strange = [
+        "Сегодня утром мы пошли на рынок, чтобы купить свежие овощи и хлеб",
+        "Dzisiaj rano poszliśmy na targ, żeby kupić świeże warzywa i chleb dla całej rodziny",
+        "今朝、私たちは新鮮な野菜とパンを買うために市場に行きました",
+        "Tänä aamuna menimme torille ostamaan tuoreita vihanneksia ja leipää koko perheelle",
+    ]
+    draw = random.Random(5)
+    strange += [" ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randrange(3, 9))) for _ in range(20)) for _ in range(20)]
+    known = {
+        "de": "Heute Morgen sind wir auf den Markt gegangen, um frisches Gemüse und Brot zu kaufen",
+        "en": "This morning we walked to the market because my sister wanted fresh vegetables and some bread",
+        "es": "Esta mañana fuimos al mercado para comprar verduras frescas y pan para toda la familia",
+        "fr": "Ce matin nous sommes allés au marché pour acheter des légumes frais et du pain",
+    }
+    docs = documents(spark, [*strange, *known.values()])
+    model = language.fit(labelled)
+    for declared in (F.lit(None).cast("string"), F.lit("en")):
+        found = language.identify(docs, model, F.col("text"), declared, F.col("source")).orderBy("doc_id").collect()
+        assert not any(r.identified or r.language for r in found[: len(strange)])
+        assert [r.language for r in found[len(strange) :] if r.identified] == list(known)
+
+
 def test_declared_language_and_host_decide_where_the_text_says_little(spark):
     model = language.Trigrams([("de", "der hund und die katze " * 20), ("en", "the dog and the cat " * 20)])
     rows = [(1, "ok", "de-AT", "a.example.at"), (2, "ok", "en", "a.example.at"), (3, "ok", None, "b.example.at")]

@@ -6,6 +6,10 @@ and a prior that is smoothed in a hierarchy, the host's own languages toward tho
 of its address suffix, and these toward the whole corpus.  The priors come from
 grouped sums of the documents' own probabilities; a document never counts toward
 the prior it is judged by.
+
+One more hypothesis, that the text is in none of the languages, takes every trigram
+for equally likely.  It wins where the trigrams are rarer in each language than
+chance would have them: texts in another language or script, and random letters.
 """
 
 from __future__ import annotations
@@ -49,7 +53,7 @@ class Trigrams:
         self.logs = np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
     def score(self, text: str) -> list[float] | None:
-        """Log-likelihood in each language, or None for a text without letters.
+        """Log-likelihood in each language and, last, in none of them; None for a text without letters.
 
         Every letter is in three trigrams, so the sum is divided by three.
         """
@@ -57,7 +61,7 @@ class Trigrams:
         if not len(found):
             return None
         parts = [self.logs[found[at : at + _CHUNK]].sum(axis=0, dtype=np.float64) for at in range(0, len(found), _CHUNK)]
-        return (sum(parts) / 3).tolist()
+        return [*(sum(parts) / 3).tolist(), -len(found) * float(np.log(_CELLS)) / 3]
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang") -> Trigrams:
@@ -87,7 +91,8 @@ def identify(
     ``declared`` is a language tag (its first part counts) and ``host`` an
     address, whose last part is its suffix; either may be NULL or unknown, and
     then adds nothing.  A text without letters (NULL and empty ones too) has no
-    language; ``identified`` is false for it and below ``least`` confidence.  A
+    language, nor has one that is most likely in none of the model's languages;
+    ``identified`` is false for both and below ``least`` confidence.  A
     model without languages identifies nothing.  Columns with one of the three
     names are replaced.
     """
@@ -104,20 +109,20 @@ def identify(
         F.when(~tag.isin(names) | tag.isNull(), 0.0)
         .when(tag == name, F.log(F.lit(DECLARED_RIGHT)))
         .otherwise(float(np.log((1 - DECLARED_RIGHT) / max(1, len(names) - 1))))
-        for name in names
+        for name in [*names, ""]
     ]
     scored = docs.withColumns({site: F.lower(F.coalesce(host, F.lit(""))), logs: score(text)})
     scored = scored.withColumn(logs, F.zip_with(logs, F.array(*hint), lambda a, b: a + b)).withColumn(own, _probabilities(F.col(logs)))
 
-    sites = scored.where(F.col(own).isNotNull()).groupBy(site).agg(F.array(*[F.sum(F.col(own)[i]) for i in range(len(names))]).alias(sums))
+    sites = scored.where(F.col(own).isNotNull()).groupBy(site).agg(F.array(*[F.sum(F.col(own)[i]) for i in range(len(hint))]).alias(sums))
     sites = sites.withColumn(suffix, F.regexp_extract(site, r"\.([a-z]+)$", 1)).checkpoint()
 
     def level(rows: DataFrame) -> Column:
-        return F.array(*[F.sum(F.col(sums)[i]) for i in range(len(names))])
+        return F.array(*[F.sum(F.col(sums)[i]) for i in range(len(hint))])
 
-    even = F.array(*[F.lit(1 / len(names))] * len(names))
-    whole = sites.agg(level(sites).alias("all")).select(_smoothed(F.coalesce("all", F.array(*[F.lit(0.0)] * len(names))), even).alias("all")).first()[0]
-    corpus = F.array(*[F.lit(x if x is not None else 1 / len(names)) for x in whole])
+    even = F.array(*[F.lit(1 / len(hint))] * len(hint))
+    whole = sites.agg(level(sites).alias("all")).select(_smoothed(F.coalesce("all", F.array(*[F.lit(0.0)] * len(hint))), even).alias("all")).first()[0]
+    corpus = F.array(*[F.lit(x if x is not None else 1 / len(hint)) for x in whole])
     by_suffix = sites.groupBy(suffix).agg(level(sites).alias(prior)).withColumn(prior, _smoothed(F.col(prior), corpus))
     priors = sites.join(by_suffix, suffix).select(site, sums, prior)
     if sites.count() <= BROADCAST_HOSTS:
@@ -126,14 +131,16 @@ def identify(
     others = F.zip_with(sums, own, lambda a, b: F.greatest(a - b, F.lit(0.0)))
     fused = F.zip_with(logs, _smoothed(others, F.col(prior)), lambda a, p: a + F.log(p))
     judged = scored.join(priors, site, "left").withColumn(own, _probabilities(fused))
-    best = F.array_max(own)
+    best = F.array_max(F.slice(own, 1, len(names)))
+    known = best >= F.col(own)[len(names)]
     result = judged.withColumns(
         {
-            "language": F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, names)), F.array_position(own, best).cast("int"))),
+            "language": F.when(known, F.element_at(F.array(*map(F.lit, names)), F.array_position(own, best).cast("int"))),
             "confidence": F.coalesce(best, F.lit(0.0)),
         }
     )
-    return result.select(*docs.columns, "language", "confidence", (F.col("confidence") >= least).alias("identified"))
+    identified = F.col("language").isNotNull() & (F.col("confidence") >= least)
+    return result.select(*docs.columns, "language", "confidence", identified.alias("identified"))
 
 
 def page_text(html: Column) -> Column:
