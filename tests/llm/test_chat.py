@@ -51,6 +51,13 @@ def test_windows_read_back_to_the_same_turns(spark, budget):
         assert formatted.where("window > 3").count() > 0
 
 
+@pytest.mark.parametrize("row_chars", [0, 500])
+def test_long_conversations_are_hashed_turn_by_turn(spark, row_chars):
+    rows = conversations()
+    result = digests(windows(spark.createDataFrame(rows, SCHEMA), 200, 50), row_chars)
+    assert sorted(map(str, (tuple(r)[:5] for r in result.collect()))) == sorted(map(str, by_hand(rows)))
+
+
 def test_spans_keep_to_the_budget_and_repeat_context(spark):
     rows = [(1, 0, "system", "be kind")] + [(1, t, ("assistant", "user")[t % 2], f"turn {t} " + "x" * 72) for t in range(1, 40)]
     formatted = windows(spark.createDataFrame(rows, SCHEMA), 150, 50, 2).orderBy("window").collect()

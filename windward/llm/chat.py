@@ -3,8 +3,8 @@
 Prefix sums of the turns' tokens cut a conversation into spans of whole turns that
 fit a budget.  Each window repeats the system turn and the last few turns before
 its span as context; only the span's own assistant turns count toward the loss, so
-each of them is learned once.  Everything is DataFrame functions: running sums over
-a conversation's turns, never a whole conversation in one row.
+each of them is learned once.  Windows are made by DataFrame functions: running sums
+over a conversation's turns, never a whole conversation in one row.
 
 A turn is written ``<|role|>text<|end|>``.  Inside texts and roles, every ``<`` and
 ``[`` is followed by a backslash and every other backslash is doubled, so no text can
@@ -13,8 +13,14 @@ hold a control string (``<|end|>``, ``</s>``, ``[INST]``), and ``unescaped`` res
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from windward.llm.common import column
 
@@ -22,6 +28,15 @@ from windward.llm.common import column
 BUDGET, HISTORY_TOKENS = 1_024, 256
 #: Turns that a window repeats from before its span, at most.
 HISTORY_TURNS = 2
+#: Formatted characters up to which a conversation's digest is taken from one row.
+ROW_CHARS = 1 << 23
+
+_DIGESTS = [
+    T.StructField("n_turns", T.LongType()),
+    T.StructField("turns_sha256", T.StringType()),
+    T.StructField("loss_chars", T.LongType()),
+    T.StructField("loss_sha256", T.StringType()),
+]
 
 
 def escaped(text: Column) -> Column:
@@ -139,18 +154,56 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return turns.select("conv_id", "t.position", role.alias("role"), text.alias("text"), "t.in_loss")
 
 
-def digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation: turns, their digest, the text under the loss and its digest, and formatted characters."""
+def _gathered(turns: DataFrame) -> DataFrame:
+    """Digests of conversations that each fit in one row."""
+    turn = F.struct("position", "whole", "loss")
+    rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("t"))
+    rows = rows.select("conv_id", F.size("t").cast("long").alias("n_turns"), F.array_join("t.whole", "").alias("whole"), F.array_join("t.loss", "").alias("loss"))
+    return rows.select("conv_id", "n_turns", F.sha2("whole", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"))
+
+
+def _streamed(turns: DataFrame) -> DataFrame:
+    """The same for conversations of any length: each is hashed turn by turn, in order.
+
+    SHA-256 takes its input in sequence and Spark's ``sha2`` only a whole value, so this runs in Python.
+    """
+    schema = T.StructType([turns.schema["conv_id"], *_DIGESTS])
+    form = to_arrow_schema(schema)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            values = [conv, number, whole.hexdigest(), chars, loss.hexdigest()]
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, form)], schema=form)
+
+        conv, number, chars, whole, loss = None, 0, 0, hashlib.sha256(), hashlib.sha256()
+        for batch in batches:
+            for its_conv, text, lost, size in zip(*batch.columns):
+                if number and its_conv.as_py() != conv:
+                    yield row()
+                    number, chars, whole, loss = 0, 0, hashlib.sha256(), hashlib.sha256()
+                conv, number, chars = its_conv.as_py(), number + 1, chars + size.as_py()
+                whole.update(text.as_py())
+                loss.update(lost.as_py())
+        if number:
+            yield row()
+
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    plain = ordered.select("conv_id", F.col("whole").cast("binary"), F.col("loss").cast("binary"), F.length("loss").cast("long"))
+    return plain.toDF("conv_id", "whole", "loss", "size").mapInArrow(hashed, schema)
+
+
+def digests(formatted: DataFrame, row_chars: int = ROW_CHARS) -> DataFrame:
+    """Per conversation: turns, their digest, the text under the loss and its digest, and formatted characters.
+
+    Conversations of more than ``row_chars`` formatted characters are never gathered in a row.
+    """
     loss = F.when(F.col("in_loss"), F.col("text")).otherwise("")
-    turn = F.struct("position", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("all"), loss.alias("loss"))
-    turns = read_back(formatted).groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("t"))
-    turns = turns.select(
-        "conv_id",
-        F.size("t").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("t.all", ""), 256).alias("turns_sha256"),
-        F.array_join("t.loss", "").alias("loss"),
-    )
-    sizes = formatted.groupBy(F.col("conv_id").alias("id")).agg(F.sum(F.length("text")).alias("formatted_chars"))
-    joined = turns.join(sizes, turns.conv_id.eqNullSafe(sizes.id))
-    loss = [F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256")]
-    return joined.select("conv_id", "n_turns", "turns_sha256", *loss, "formatted_chars")
+    turns = read_back(formatted).select("conv_id", "position", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("whole"), loss.alias("loss"))
+    sizes = formatted.groupBy(F.col("conv_id").alias("id")).agg(F.sum(F.length("text")).alias("formatted_chars")).checkpoint()
+    long = sizes.where(F.col("formatted_chars") > row_chars)
+    if long.isEmpty():
+        found = _gathered(turns)
+    else:
+        is_long = turns.conv_id.eqNullSafe(long.id)
+        found = _gathered(turns.join(long, is_long, "left_anti")).union(_streamed(turns.join(long, is_long, "left_semi")))
+    return found.join(sizes, found.conv_id.eqNullSafe(sizes.id)).drop("id")
