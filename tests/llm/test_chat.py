@@ -75,6 +75,15 @@ def test_spans_keep_to_the_budget_and_repeat_context(spark):
     assert own == list(range(40))
 
 
+def test_windows_keep_to_counted_tokens(spark):
+    # Made-up turns of digits that take a token for each character; one has no count.
+    rows = [(1, t, ("user", "assistant")[t % 2], "7" * 40, 44 if t else None) for t in range(20)]
+    turns = spark.createDataFrame(rows, SCHEMA + ", n long")
+    own = [[t.position for t in w.turns if not t.repeated] for w in windows(turns, 150, 50, 2, "n").orderBy("window").collect()]
+    assert sum(own, []) == list(range(20))
+    assert all(sum(rows[p][4] or 14 for p in span) <= 100 for span in own)
+
+
 def test_escaping_is_reversible_and_hides_control_strings(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choice("\\<[|>a/sINST]$1") for _ in range(12)) for _ in range(500)]

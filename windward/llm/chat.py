@@ -57,6 +57,7 @@ def windows(
     budget: int = BUDGET,
     history_tokens: int = HISTORY_TOKENS,
     history_turns: int = HISTORY_TURNS,
+    counted: str | None = None,
 ) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) as training windows.
 
@@ -64,6 +65,11 @@ def windows(
     its position in the conversation, the place of its text (start and length in
     code points), whether it is repeated context, and whether it is in the loss.
 
+    ``counted`` names a column with each turn's tokens as the trainer's tokenizer
+    counts them, for the turn as it is written, marks and backslashes included.
+    Without it, and where it is NULL, tokens are estimated from the text's bytes; code
+    and digits often need more, so a window may then exceed the budget.
+
     A span exceeds its budget only where a single turn does.  The first turn is
     retained in every window if its role is ``system``.  Turns go by ``turn``, ties by
     role and text, repeated rows each as a turn of its own; NULL roles and texts
@@ -75,7 +81,8 @@ def windows(
         column(turns, "turn").alias("turn"),
         F.coalesce(column(turns, "role"), F.lit("")).alias("role"),
         F.coalesce(column(turns, "text"), F.lit("")).alias("text"),
-    ).withColumn("tokens", tokens(F.col("text")))
+        (column(turns, counted) if counted else F.lit(None)).cast("long").alias("tokens"),
+    ).withColumn("tokens", F.coalesce("tokens", tokens(F.col("text"))))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = plain.withColumns({"position": F.row_number().over(order) - 1, "end": F.sum("tokens").over(so_far)})
