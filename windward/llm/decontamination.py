@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test items inside training documents.
 
 An item is found in a document when at least ``CONTAINED`` of its five-word
-shingles occur there.  Items are partitioned by size (their number of distinct
-shingles): an item of ``n`` shingles has a MinHash sketch of the ``n - ceil(0.8 n) + 1``
+shingles occur there.  How much of an item is searched for depends on its size: an
+item of ``n`` distinct shingles has a sketch of the ``n - ceil(0.8 n) + 1``
 shingles with the smallest hashes.  A document that holds 80 % of the item must
 hold one shingle of the sketch, so the search over sketches misses nothing, however
 long the document is.  Candidates are then verified by exact shingle containment.
