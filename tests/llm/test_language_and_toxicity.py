@@ -103,6 +103,19 @@ def test_severity_follows_the_grades():
     assert expected == sorted(expected) and expected[0] < 0.6 and expected[3] > 2
 
 
+def test_long_texts_are_scored_as_fitted():
+    # Made-up words: "calm" stands for harmless ones, "zork" for toxic ones.
+    texts = [f"calm words here {i}" for i in range(100)] + [f"words here {i} zork zork" for i in range(100)]
+    model = toxicity.Severity(texts, [0] * 100 + [2] * 100)
+    calm, zork = ["calm"] * 10_000, ["zork"] * 5
+    mixed = calm + zork + calm
+    # All that counts of the 20,000 words is five of each kind.
+    weights = [model.weight[list(toxicity._cells(w))].sum() for w in ("calm", "zork")]
+    odds = 5 * sum(weights) / len(mixed) ** 0.35 - model.cuts
+    assert np.allclose(model.chances(" ".join(mixed)), 1 / (1 + np.exp(-odds)), atol=1e-4)
+    assert model.chances(" ".join(mixed))[0] > 0.1
+
+
 def test_odd_texts_have_a_severity(spark):
     none = documents(spark, []).withColumn("toxic", F.lit(1))
     model = toxicity.fit(none, none)

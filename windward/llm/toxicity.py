@@ -9,6 +9,7 @@ fixed number of cells.  The result is the expected severity.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ GRADES = 3
 #: Lengths of the word beginnings that are features.
 BEGINNINGS = range(3, 11)
 
+#: Occurrences of a word part in a text that count, at most.
+COUNTED = 5
+
 _CELLS = 1 << 18
 _SEPARATE = {c: " " for c in range(128) if not chr(c).isalnum()}
 
@@ -58,7 +62,7 @@ class Severity:
             found, counts = np.unique(np.array([c for w in words for c in _cells(w)], np.int64), return_counts=True)
             rows.append(np.full(len(found), i))
             cells.append(found)
-            values.append(np.minimum(counts, 5) * _scale(len(words)))
+            values.append(np.minimum(counts, COUNTED) * _scale(len(words)))
         rows, cells, values = (np.concatenate([np.empty(0, np.int64), *x]).astype(t) for x, t in ((rows, int), (cells, int), (values, float)))
         common = np.bincount(cells, minlength=_CELLS)[cells] >= 4
         rows, cells, values = rows[common], cells[common], values[common]
@@ -89,7 +93,9 @@ class Severity:
             free = free + 0.05 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
         self.weight = free[:_CELLS].astype(np.float32)
         self.cuts = free[_CELLS] + np.concatenate([[0], np.cumsum(np.exp(free[_CELLS + 1 :]))])
-        self._known: dict[str, float] = {}
+        used = np.flatnonzero(self.weight)
+        self._used, self._place = self.weight[used], {cell: i for i, cell in enumerate(used.tolist())}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def chances(self, text: str) -> np.ndarray:
         """The chance to exceed each grade."""
@@ -97,8 +103,10 @@ class Severity:
         if len(known) > 400_000:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = float(self.weight[list(_cells.__wrapped__(word))].sum())
-        return _sigmoid(sum(map(known.__getitem__, words)) * _scale(len(words)) - self.cuts)
+            known[word] = tuple(self._place[c] for c in _cells.__wrapped__(word) if c in self._place)
+        places = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64)
+        score = np.minimum(np.bincount(places, minlength=len(self._used)), COUNTED) @ self._used
+        return _sigmoid(score * _scale(len(words)) - self.cuts)
 
 
 def graded(texts: list[str], toxic: list[bool]) -> list[int]:
