@@ -17,7 +17,7 @@ def by_hand(texts, items):
 
     own = [(i, shingles(t)) for i, t in items]
     docs = [(d, shingles(t)) for d, t in enumerate(texts)]
-    return sorted((d, i, len(s & t), len(s)) for d, t in docs for i, s in own if s and len(s & t) >= 0.8 * len(s))
+    return [(d, i, len(s & t), len(s)) for d, t in docs for i, s in own if s and len(s & t) >= 0.8 * len(s)]
 
 
 @pytest.mark.parametrize("block", [20_000, 7])

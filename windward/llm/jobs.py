@@ -16,6 +16,7 @@ from windward.llm import (
     exact_copies,
     language,
     near_copies,
+    near_vectors,
     packing,
     personal_data,
     secrets,
@@ -84,6 +85,11 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
 
 
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding its links to nearly equal ones, and its group's first."""
+    return near_vectors.near_vector_groups(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
