@@ -1,31 +1 @@
-"""Column expressions shared by the operators: parsing, time buckets and rules."""
-
-from windward.functions.parsing import (
-    convert,
-    is_finite,
-    parse_double,
-    parse_int,
-    parse_timestamp_utc,
-    utc_date,
-    utc_hour,
-    week_start,
-)
-from windward.functions.rules import (
-    Rule,
-    failed_names,
-    holds,
-)
-
-__all__ = [
-    "Rule",
-    "convert",
-    "failed_names",
-    "holds",
-    "is_finite",
-    "parse_double",
-    "parse_int",
-    "parse_timestamp_utc",
-    "utc_date",
-    "utc_hour",
-    "week_start",
-]
+"""Column expressions shared by the operators."""

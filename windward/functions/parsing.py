@@ -89,15 +89,20 @@ def is_finite(c: Column | str) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """How many whole units fit, rounded down; exact for every instant, as doubles are not."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC clock hour holding an instant."""
     micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(F.floor(micros / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
 def week_start(d: Column | str) -> Column:

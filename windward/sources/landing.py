@@ -24,17 +24,14 @@ from windward.schema import READING_FIELDS
 # The header every accepted file must carry, in this order.
 PINNED_HEADER = READING_FIELDS
 
-# One field, preceded by a comma: a quoted field (possibly cut off at the end
-# of the line) or a run of non-comma characters.  Possessive, so that the
-# length of a quoted field costs no stack.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
-
-ACCEPTED = "accepted"
-
+# One field, preceded by a comma: unquoted characters and quoted parts, the last of
+# which may be cut off at the end of the line.  Possessive, so that the length of a
+# field costs no stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 def _text(line: Column) -> Column:
-    """The line without its trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    """The line without its trailing carriage return (one only; others before it are data)."""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def tokens(line: Column) -> Column:
