@@ -73,3 +73,9 @@ def test_long_quoted_fields(spark):
     long = "x" * 200_000
     rows = builders.lines(spark, {"/l/1.csv": [f'1,"{long},""y""",3', f'1,"{long}']}).select(landing.tokens(F.col("line")).alias("t")).collect()
     assert [r.t for r in rows] == [["1", f'"{long},""y"""', "3"], ["1", f'"{long}']]
+
+
+def test_quotes_inside_fields_and_doubled_carriage_returns(spark):
+    texts = ['a,b"c,d"e,f', 'a,"b""c,",', "a,b\r\r", 'a"b,c']
+    rows = builders.lines(spark, {"/l/1.csv": texts}).select(landing.tokens(F.col("line")).alias("t")).collect()
+    assert [r.t for r in rows] == [["a", 'b"c,d"e', "f"], ["a", '"b""c,"', ""], ["a", "b\r"], ['a"b,c']]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -202,3 +204,77 @@ def test_each_run_is_later_than_the_rows_it_finds(spark, scratch):
     ingestion.ingest(spark, land, ws, ingested_at=ahead)
     _land(spark, land, {"/l/2.csv": _landed_file(1, 2, 2)})
     assert ingestion.ingest(spark, land, ws) == ahead + dt.timedelta(microseconds=1)
+
+
+def _lose_checkpoint(ws):
+    """As when the folder of the stream's progress is gone."""
+    os.rename(ws.checkpoint("ingest"), ws.checkpoint("lost"))
+
+
+def _write_csv(folder, name, lines):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as f:
+        f.write("\n".join(lines))
+
+
+@pytest.mark.parametrize("csv", [True, False])
+def test_no_file_is_lost_or_repeated_without_the_checkpoint(spark, scratch, csv):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    land = os.path.join(scratch, "landing area")
+    expected = {}
+    for n in range(1, 5):
+        name = f"{n}.csv"
+        expected[name] = n + 1
+        if csv:
+            _write_csv(land, name, _landed_file(n, n, n))
+        else:
+            _land(spark, land, {f"/l/{name}": _landed_file(n, n, n)})
+        if n in (2, 3):
+            _lose_checkpoint(ws) if n == 2 else os.rename(ws.checkpoint("ingest"), ws.checkpoint("lost again"))
+        ingestion.ingest(spark, land, ws, csv=csv)
+        rows = ingestion.raw_table(spark, ws).collect()
+        assert Counter(os.path.basename(r._source_file) for r in rows) == expected
+        assert len({r._ingested_at for r in rows}) == n
+
+
+def test_a_batch_cut_short_is_finished_without_the_checkpoint(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    land = os.path.join(scratch, "landing")
+    _write_csv(land, "1.csv", _landed_file(1, 1, 3))
+    ingestion.ingest(spark, land, ws, csv=True)
+    _write_csv(land, "2.csv", _landed_file(2, 2, 5))
+    _write_csv(land, "3.csv", _landed_file(2, 2, 5, "a,b,c"))
+    ingestion.ingest(spark, land, ws, csv=True)
+    # As if the run had stopped just before it published the second batch's raw rows.
+    os.rename(storage.batch_path(ws.raw, 1), os.path.join(scratch, "unpublished"))
+    _lose_checkpoint(ws)
+    _write_csv(land, "4.csv", _landed_file(3, 3, 1))
+    ingestion.ingest(spark, land, ws, csv=True)
+    names = Counter(os.path.basename(r._source_file) for r in ingestion.raw_table(spark, ws).collect())
+    assert names == {"1.csv": 4, "2.csv": 6, "4.csv": 2}
+    assert ingestion.rejected_files(spark, ws).count() == 1
+
+
+def test_rows_stored_by_others_do_not_hide_new_files(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    for batch in range(3):
+        storage.publish_batch(builders.raw(spark, [("a", "b", "c", "d", "e")]), ws.raw, batch)
+    _write_csv(os.path.join(scratch, "l"), "1.csv", _landed_file(1, 1, 3))
+    ingestion.ingest(spark, os.path.join(scratch, "l"), ws, csv=True)
+    assert ingestion.raw_table(spark, ws).count() == 7
+
+
+def test_a_large_file_is_read_in_parts(spark, scratch):
+    ws = Workspace(os.path.join(scratch, "ws"))
+    land = os.path.join(scratch, "landing")
+    _write_csv(land, "1.csv", [GOOD, *(f"{i},1,2,3,{GOOD}" for i in range(20_000))])
+    _write_csv(land, "2.csv", ["a,b", *["1,2"] * 20_000])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        ingestion.ingest(spark, land, ws, csv=True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    raw = ingestion.raw_table(spark, ws)
+    assert raw.count() == raw.select("timestamp").distinct().count() == 20_000
+    assert [r.problem for r in ingestion.rejected_files(spark, ws).collect()] == ["missing_columns"]

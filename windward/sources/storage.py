@@ -86,8 +86,8 @@ def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     return True
 
 
-def latest_batch_id(spark: SparkSession, table_dir: str) -> int | None:
-    """The largest published batch id, from the folder listing (None for a new table)."""
+def latest_batch_id(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """The largest published batch id, from the folder listing (None if there is none, or none ``below``)."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return None
@@ -96,7 +96,7 @@ def latest_batch_id(spark: SparkSession, table_dir: str) -> int | None:
         name = status.getPath().getName()
         if name.startswith(f"{BATCH_COLUMN}="):
             ids.append(int(name.split("=", 1)[1]))
-    return max(ids) if ids else None
+    return max((i for i in ids if below is None or i < below), default=None)
 
 
 def next_batch_id(spark: SparkSession, table_dir: str) -> int:
@@ -105,6 +105,24 @@ def next_batch_id(spark: SparkSession, table_dir: str) -> int:
     return 0 if latest is None else latest + 1
 
 
+def numbered(schema: T.StructType) -> T.StructType:
+    """A table's columns with the number of the batch that brought each row."""
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def mark(spark: SparkSession, folder: str, name: str, value: int) -> None:
+    """Leave a number under a name in a folder, as an empty file."""
+    fs, p = _fs(spark, f"{folder.rstrip('/')}/_{name}={value}")
+    fs.create(p).close()
+
+
+def marked(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The number last left under that name in a folder."""
+    fs, p = _fs(spark, folder)
+    found = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n.split("=", 1)[1]) for n in found if n.startswith(f"_{name}=")), default=None)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """All published batches of a table, with the given columns (empty if none)."""
     if not has_data(spark, table_dir):

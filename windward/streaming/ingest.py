@@ -3,16 +3,22 @@
 Ingestion is a Structured Streaming query over the landing area, run as a
 triggered job (``availableNow``): it takes every landed file not yet seen,
 checks each file's header against the pinned one, and appends the rows of
-accepted files to the raw table with lineage.  The stream's checkpoint
-remembers which landing files were taken, so a rerun takes only new files and
-a rerun with nothing new appends nothing.  Each micro-batch is published
-atomically and at most once (see :mod:`windward.sources.storage`), so a run
-stopped part way, even mid-write, resumes without losing or repeating a file.
-
-The landing area holds the landed CSV files themselves, or their line records as
-Parquet.  A landed file's records may be spread over several Parquet files and
-arrive in any order: headers are remembered, and lines whose header has not
-arrived yet wait for it in a table of their own.
+accepted files to the raw table with lineage.  The lines of refused files are
+kept beside it, so that they can be recovered later.
+
+Each micro-batch has a number of its own in the workspace.  The files it takes are
+listed under that number first and its raw rows are published last, atomically and
+at most once (see :mod:`windward.sources.storage`).  A run stopped part way, even
+mid-write, therefore resumes without losing or repeating a file.  The list
+outlives the stream's checkpoint: should that be lost, an unfinished batch is
+finished from the list, and files on it are left out when the stream lists the
+landing area anew.
+
+The landing area holds the landed CSV files themselves, read as lines so that a large
+file is shared among tasks, or their line records as Parquet.  A landed file's
+records may be spread over several Parquet files and arrive in any order: headers
+are remembered, and lines whose header has not arrived yet wait for it in a table
+of their own.
 
 The split reads the raw table as a stream and appends its rows to the
 cleansed and cast-quarantine tables through Spark's file sink, whose commit
@@ -23,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +56,16 @@ HEADERS_SCHEMA = T.StructType(
     ]
 )
 
+#: Landing files that each batch took, with the stream (named by its first batch) that listed them.
+TAKEN_SCHEMA = T.StructType(
+    [
+        T.StructField("landed_file", T.StringType()),
+        T.StructField("stream", T.LongType()),
+        T.StructField("stream_batch", T.LongType()),
+        T.StructField("_ingested_at", T.TimestampType()),
+    ]
+)
+
 # The cleansed table is partitioned by the UTC date of the reading, so that a
 # refresh of some days reads only those days.
 CLEANSED_TABLE_SCHEMA = T.StructType(CLEANSED_SCHEMA.fields + [T.StructField("date", T.DateType())])
@@ -63,6 +80,8 @@ CAST_QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
+
 #: Files that one micro-batch adds to a date of the cleansed table, at most.
 FILES_PER_DATE = 8
 
@@ -84,6 +103,14 @@ class Workspace:
     def rejected_files(self) -> str:
         return self.path("rejected_files")
 
+    @property
+    def rejected_lines(self) -> str:
+        return self.path("rejected_lines")
+
+    @property
+    def taken_files(self) -> str:
+        return self.path("taken_files")
+
     @property
     def headers(self) -> str:
         return self.path("file_headers")
@@ -92,6 +119,14 @@ class Workspace:
     def waiting_lines(self) -> str:
         return self.path("waiting_lines")
 
+    @property
+    def withdrawn_files(self) -> str:
+        return self.path("withdrawn_files")
+
+    @property
+    def replayed(self) -> str:
+        return self.path("replayed")
+
     @property
     def cleansed(self) -> str:
         return self.path("cleansed")
@@ -110,44 +145,120 @@ def run_instant(after: dt.datetime | None = None) -> dt.datetime:
     return now if after is None else max(now, after + dt.timedelta(microseconds=1))
 
 
+def _taken(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return storage.read_batches(spark, ws.taken_files, storage.numbered(TAKEN_SCHEMA))
+
+
 def latest_instant(spark: SparkSession, ws: Workspace) -> dt.datetime | None:
-    """The latest ingestion instant in the raw table."""
-    micros = raw_table(spark, ws).agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
+    """The latest ingestion instant: that of the last batch on the list of taken files, or the raw table's."""
+    last = storage.latest_batch_id(spark, ws.taken_files)
+    latest = storage.latest_batch_id(spark, ws.raw)
+    rows = _taken(spark, ws).where(F.col(storage.BATCH_COLUMN) == last) if last is not None and last == latest else raw_table(spark, ws)
+    micros = rows.agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
     return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def _before(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int, last_only: bool = False) -> DataFrame:
-    """What earlier micro-batches published to a table (only the last of them with ``last_only``)."""
-    numbered = T.StructType(schema.fields + [T.StructField(storage.BATCH_COLUMN, T.LongType())])
-    first = batch_id - 1 if last_only else 0
-    rows = storage.read_batches(spark, table_dir, numbered).filter(F.col(storage.BATCH_COLUMN).between(first, batch_id - 1))
-    return rows.drop(storage.BATCH_COLUMN)
+def next_number(spark: SparkSession, ws: Workspace) -> int:
+    """The number of the next batch of raw rows, above all that are begun or done."""
+    return max(storage.next_batch_id(spark, path) for path in (ws.raw, ws.taken_files))
+
+
+@dataclass(frozen=True)
+class LandingStream:
+    """What one checkpoint of the ingestion has listed: its name is the number of its first batch."""
+
+    name: int
+    #: The last batch it began: its own count and the workspace's number.
+    last: tuple[int, int] | None
+    #: Whether other streams took files before it.
+    follows: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, ws: Workspace) -> "LandingStream":
+        name = storage.marked(spark, ws.checkpoint("ingest"), "first_batch") or 0
+        own = F.max(F.when(F.col("stream") == name, F.struct("stream_batch", storage.BATCH_COLUMN)))
+        row = _taken(spark, ws).agg(own.alias("last"), F.count_if(F.col("stream") != name).alias("others")).first()
+        return cls(name, row["last"] and tuple(row["last"]), row["others"] > 0)
+
+    def number(self, spark: SparkSession, ws: Workspace, batch_id: int) -> int:
+        """The number of the stream's batch; a repeated batch keeps the one it had."""
+        if self.last and self.last[0] == batch_id:
+            return self.last[1]
+        return next_number(spark, ws)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt.datetime) -> None:
-    """One micro-batch of landing lines: publish accepted rows and rejected-file reports."""
+def _last_before(spark: SparkSession, table_dir: str, schema: T.StructType, number: int) -> DataFrame:
+    """Rows of the last batch published to a table before ``number``."""
+    last = storage.latest_batch_id(spark, table_dir, below=number)
+    return storage.read_batches(spark, table_dir, storage.numbered(schema)).where(F.col(storage.BATCH_COLUMN) == last).drop(storage.BATCH_COLUMN)
+
+
+def _with_line_numbers(batch: DataFrame) -> DataFrame:
+    """Lines of CSV files as line records: the header is line 1, all others are line 2.
+
+    A task reads its part of a file in order, so the header is the first line of
+    the part that begins at byte 0.
+    """
+    lines = batch.withColumn("at", F.monotonically_increasing_id()).persist()
+    heads = lines.where("part_start = 0").groupBy(F.col("file_path").alias("head_of")).agg(F.min("at").alias("head"))
+    joined = lines.join(heads, (F.col("file_path") == F.col("head_of")) & (F.col("at") == F.col("head")), "left")
+    number = F.when(F.col("head").isNotNull(), 1).otherwise(2).cast(LANDING_LINES_SCHEMA["line_no"].dataType)
+    return joined.select("file_path", number.alias("line_no"), "line", "landed_file")
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt.datetime, stream: LandingStream | None = None) -> None:
+    """One micro-batch of landing lines: publish accepted rows and what was refused."""
     spark = batch.sparkSession
-    lines = batch.unionByName(_before(spark, ws.waiting_lines, LANDING_LINES_SCHEMA, batch_id, last_only=True)).persist()
+    stream = stream or LandingStream.of(spark, ws)
+    number = stream.number(spark, ws, batch_id)
+    if stream.follows:
+        before = _taken(spark, ws).where(F.col("stream") != stream.name).select("landed_file").distinct()
+        batch = batch.join(before, "landed_file", "left_anti")
+    taken = batch.select("landed_file").distinct().withColumns(
+        {"stream": F.lit(stream.name).cast("long"), "stream_batch": F.lit(batch_id).cast("long"), "_ingested_at": F.lit(ingested_at).cast("timestamp")}
+    )
+    storage.publish_batch(taken, ws.taken_files, number)
+    _publish(spark, batch, ws, number, ingested_at)
+
+
+def _publish(spark: SparkSession, batch: DataFrame, ws: Workspace, number: int, ingested_at: dt.datetime) -> None:
+    """Publish a batch's refused files, headers and waiting lines, and its raw rows last."""
+    numbered = _with_line_numbers(batch) if "part_start" in batch.columns else batch
+    names = LANDING_LINES_SCHEMA.fieldNames()
+    lines = numbered.select(*names).unionByName(_last_before(spark, ws.waiting_lines, LANDING_LINES_SCHEMA, number)).persist()
     try:
         stamp = F.lit(ingested_at).cast("timestamp")
-        new_heads = landing.headers(lines)
-        heads = new_heads.unionByName(_before(spark, ws.headers, HEADERS_SCHEMA, batch_id))
-        storage.publish_batch(landing.readings_from_lines(lines, stamp, heads=heads), ws.raw, batch_id)
-        rejects = landing.header_status(new_heads).filter(~F.col("accepted")).select(
-            "file_path", "header", "problem", stamp.alias("_ingested_at")
-        )
-        storage.publish_batch(rejects, ws.rejected_files, batch_id)
-        storage.publish_batch(new_heads, ws.headers, batch_id)
+        new_heads = heads = landing.headers(lines)
+        if not lines.join(new_heads, "file_path", "left_anti").isEmpty():
+            # Lines whose header came with an earlier batch, or has yet to come.
+            stored = storage.read_batches(spark, ws.headers, storage.numbered(HEADERS_SCHEMA)).where(F.col(storage.BATCH_COLUMN) < number)
+            heads = new_heads.unionByName(stored.drop(storage.BATCH_COLUMN))
+        status = landing.header_status(new_heads).filter(~F.col("accepted"))
+        storage.publish_batch(status.select("file_path", "header", "problem", stamp.alias("_ingested_at")), ws.rejected_files, number)
+        storage.publish_batch(new_heads, ws.headers, number)
+        refused = landing.header_status(heads).filter(~F.col("accepted")).select("file_path")
+        storage.publish_batch(landing.data_lines(lines).join(refused, "file_path", "left_semi").select(*names), ws.rejected_lines, number)
         waiting = landing.data_lines(lines).join(heads.select("file_path"), "file_path", "left_anti")
-        storage.publish_batch(waiting.select(*LANDING_LINES_SCHEMA.fieldNames()), ws.waiting_lines, batch_id)
+        storage.publish_batch(waiting.select(*names), ws.waiting_lines, number)
+        storage.publish_batch(landing.readings_from_lines(lines, stamp, heads=heads), ws.raw, number)
     finally:
         lines.unpersist()
 
 
+def _landing_lines(reader, csv: bool, files: str | list[str]) -> DataFrame:
+    """Line records of landing files, each with the file it was read from."""
+    landed = F.col("_metadata.file_path")
+    if not csv:
+        return reader.schema(LANDING_LINES_SCHEMA).format("parquet").load(files).select("*", landed.alias("landed_file"))
+    lines = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", True).load(files)
+    start = F.col("_metadata.file_block_start")
+    return lines.select(landed.alias("file_path"), F.col("value").alias("line"), landed.alias("landed_file"), start.alias("part_start"))
+
+
 def landing_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, csv: bool = False
 ) -> DataFrame:
-    """The landing area's line records as a stream of newly landed files.
+    """The landing area's lines as a stream of newly landed files.
 
     With ``csv`` the folder (nested ones included) holds the CSV files
     themselves.  Only a line feed ends a line, as in the line records.
@@ -155,11 +266,18 @@ def landing_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not csv:
-        return reader.schema(LANDING_LINES_SCHEMA).parquet(landing_dir)
-    files = reader.text(landing_dir, wholetext=True, recursiveFileLookup=True)
-    lines = files.select(F.col("_metadata.file_path").alias("file_path"), F.posexplode(F.split("value", "\n", -1)).alias("at", "line"))
-    return lines.select("file_path", (F.col("at") + 1).cast(LANDING_LINES_SCHEMA["line_no"].dataType).alias("line_no"), "line")
+    return _landing_lines(reader, csv, landing_dir)
+
+
+def _resume_without_checkpoint(spark: SparkSession, ws: Workspace, csv: bool) -> None:
+    """Finish the last batch if it was cut short, and name the new checkpoint's stream."""
+    last = storage.latest_batch_id(spark, ws.taken_files)
+    if last is not None and not storage.exists(spark, storage.batch_path(ws.raw, last)):
+        files = _taken(spark, ws).where(F.col(storage.BATCH_COLUMN) == last).select("landed_file", F.unix_micros("_ingested_at")).collect()
+        if files:
+            stamp = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=files[0][1])
+            _publish(spark, _landing_lines(spark.read, csv, [unquote(f.landed_file) for f in files]), ws, last, stamp)
+    storage.mark(spark, ws.checkpoint("ingest"), "first_batch", next_number(spark, ws))
 
 
 def ingest(
@@ -175,10 +293,13 @@ def ingest(
     Returns the run's ingestion instant.  It is bound as an aware datetime,
     so the stored instant does not depend on any time-zone setting.
     """
+    if not storage.exists(spark, ws.checkpoint("ingest")):
+        _resume_without_checkpoint(spark, ws, csv)
     stamp = ingested_at or run_instant(latest_instant(spark, ws))
-    stream = landing_stream(spark, landing_dir, max_files_per_trigger, csv)
+    taken = LandingStream.of(spark, ws)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ws, stamp))
+        landing_stream(spark, landing_dir, max_files_per_trigger, csv)
+        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ws, stamp, taken))
         .option("checkpointLocation", ws.checkpoint("ingest"))
         .trigger(availableNow=True)
         .start()
@@ -230,13 +351,33 @@ def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None
     return {name: sum(p.get("numInputRows", 0) for p in q.recentProgress) for name, q in queries.items()}
 
 
+def _without_withdrawn(spark: SparkSession, ws: Workspace, rows: DataFrame) -> DataFrame:
+    """Rows but those of withdrawn files; the list of these is small and joined as its size allows."""
+    if not storage.has_data(spark, ws.withdrawn_files):
+        return rows
+    gone = withdrawn_files(spark, ws).select(F.col("file_path").alias("_source_file"))
+    return rows.join(gone, "_source_file", "left_anti").select(*rows.columns)
+
+
+def withdrawn_files(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return storage.read_batches(spark, ws.withdrawn_files, WITHDRAWN_SCHEMA)
+
+
+def split_rows(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Every row ever cleansed: by the split, or replayed from the cast quarantine after repair."""
+    rows = storage.read_sink(spark, ws.cleansed, CLEANSED_TABLE_SCHEMA)
+    if storage.has_data(spark, ws.replayed):
+        rows = rows.unionByName(storage.read_batches(spark, ws.replayed, CLEANSED_TABLE_SCHEMA))
+    return rows
+
+
 def cleansed_table(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The cleansed table, with its ``date`` partition column."""
-    return storage.read_sink(spark, ws.cleansed, CLEANSED_TABLE_SCHEMA)
+    """The cleansed table, with its ``date`` partition column: all rows but those of withdrawn files."""
+    return _without_withdrawn(spark, ws, split_rows(spark, ws))
 
 
 def cast_quarantine_table(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return storage.read_sink(spark, ws.cast_quarantine, CAST_QUARANTINE_SCHEMA)
+    return _without_withdrawn(spark, ws, storage.read_sink(spark, ws.cast_quarantine, CAST_QUARANTINE_SCHEMA))
 
 
 def split_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
