@@ -65,6 +65,21 @@ class TouchedDates:
         return anomalies.with_day(table).join(F.broadcast(dates), "date", "left_semi")
 
 
+class TouchedDays:
+    """Some turbine-days, for reading them or their dates' other rows from date-partitioned tables."""
+
+    def __init__(self, days: DataFrame):
+        self.frame = days.select(*DAY).distinct().checkpoint()
+        self.dates = TouchedDates(self.frame)
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        return self.dates.rows_of(table).join(self.frame, DAY, "left_semi")
+
+    def others_of(self, table: DataFrame) -> DataFrame:
+        """Rows of the same dates that fall in none of the turbine-days."""
+        return self.dates.rows_of(table).join(self.frame, DAY, "left_anti")
+
+
 def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of a date-partitioned table on the given dates, reading only those partitions."""
     return TouchedDates(dates).rows_of(table)

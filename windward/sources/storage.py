@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch"
@@ -66,24 +69,31 @@ def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+def _observed(df: DataFrame, write: Callable[[DataFrame], None], **more: Column) -> dict:
+    """Write ``df``; its number of ``rows``, and ``more`` aggregates, are taken on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in more.items()]))
+    return seen.get
+
+
+def publish_batch(df: DataFrame, table_dir: str, batch_id: int) -> int | None:
     """Append ``df`` to ``table_dir`` as batch ``batch_id``, at most once.
 
-    Returns False when the batch had already been published.
+    Returns the number of rows, or None when the batch had already been published.
     """
     spark = df.sparkSession
     target = batch_path(table_dir, batch_id)
     if exists(spark, target):
-        return False
+        return None
     attempt = f"{table_dir.rstrip('/')}/_attempts/{batch_id}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    written = _observed(df, lambda rows: rows.write.parquet(attempt))
     fs, src = _fs(spark, attempt)
     _, dst = _fs(spark, target)
     if not fs.rename(src, dst):
         if exists(spark, target):
-            return False
+            return None
         raise OSError(f"could not publish {attempt} as {target}")
-    return True
+    return written["rows"]
 
 
 def latest_batch_id(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
@@ -137,22 +147,43 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def overwrite_partitions(df: DataFrame, table_dir: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, table_dir: str, partition_by: list[str]) -> int:
     """Replace only the partitions present in ``df``; other partitions stay as stored.
 
+    Returns the number of rows written.
+
     Rows are first gathered by partition, so that the number of files follows
     the size of a partition and not the number of tasks; adaptive execution
     splits a partition that is too large for one task.
     Uses dynamic partition overwrite as a write option, so the session
     setting is left alone.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(table_dir)
-    )
+    return _overwritten(df, table_dir, partition_by)["rows"]
+
+
+def _overwritten(df: DataFrame, table_dir: str, partition_by: list[str], **more: Column) -> dict:
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table_dir)
+
+    # Rows are observed after they are gathered: Spark drops what lies below an empty shuffle.
+    return _observed(df.hint("rebalance", *partition_by), write, **more)
+
+
+def replace_dates(df: DataFrame, table_dir: str, dates: DataFrame) -> int:
+    """Replace a date-partitioned table's rows on ``dates`` by ``df``, which may have none for some of them.
+
+    Returns the number of rows written.  ``df`` may read the partitions it replaces:
+    Spark moves the new files into place once all are written.
+    """
+    spark = df.sparkSession
+    written = _overwritten(df, table_dir, ["date"], dates=F.collect_set("date"))
+    emptied = {r.date for r in dates.select("date").collect()} - set(written["dates"])  # bounded by the calendar
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != "date"]))
+    for date in sorted(emptied):
+        if exists(spark, partition := f"{table_dir.rstrip('/')}/date={date}"):
+            nothing.write.mode("overwrite").parquet(partition)
+    return written["rows"]
 
 
 def refresh(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> None:

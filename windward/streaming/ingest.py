@@ -28,6 +28,7 @@ log gives exactly-once output; each destination has its own checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -80,7 +81,7 @@ CAST_QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-WITHDRAWN_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
+FILES_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
 
 #: Files that one micro-batch adds to a date of the cleansed table, at most.
 FILES_PER_DATE = 8
@@ -123,6 +124,10 @@ class Workspace:
     def withdrawn_files(self) -> str:
         return self.path("withdrawn_files")
 
+    @property
+    def recovered_files(self) -> str:
+        return self.path("recovered_files")
+
     @property
     def replayed(self) -> str:
         return self.path("replayed")
@@ -160,7 +165,7 @@ def latest_instant(spark: SparkSession, ws: Workspace) -> dt.datetime | None:
 
 def next_number(spark: SparkSession, ws: Workspace) -> int:
     """The number of the next batch of raw rows, above all that are begun or done."""
-    return max(storage.next_batch_id(spark, path) for path in (ws.raw, ws.taken_files))
+    return max(storage.next_batch_id(spark, path) for path in (ws.raw, ws.taken_files, ws.recovered_files))
 
 
 @dataclass(frozen=True)
@@ -206,8 +211,11 @@ def _with_line_numbers(batch: DataFrame) -> DataFrame:
     return joined.select("file_path", number.alias("line_no"), "line", "landed_file")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt.datetime, stream: LandingStream | None = None) -> None:
-    """One micro-batch of landing lines: publish accepted rows and what was refused."""
+def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt.datetime, stream: LandingStream | None = None, counts: Counter | None = None) -> None:
+    """One micro-batch of landing lines: publish accepted rows and what was refused.
+
+    Rows written to the raw table and files refused are added to ``counts``.
+    """
     spark = batch.sparkSession
     stream = stream or LandingStream.of(spark, ws)
     number = stream.number(spark, ws, batch_id)
@@ -218,10 +226,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, ws: Workspace, ingested_at: dt
         {"stream": F.lit(stream.name).cast("long"), "stream_batch": F.lit(batch_id).cast("long"), "_ingested_at": F.lit(ingested_at).cast("timestamp")}
     )
     storage.publish_batch(taken, ws.taken_files, number)
-    _publish(spark, batch, ws, number, ingested_at)
+    _publish(spark, batch, ws, number, ingested_at, counts)
 
 
-def _publish(spark: SparkSession, batch: DataFrame, ws: Workspace, number: int, ingested_at: dt.datetime) -> None:
+def _publish(spark: SparkSession, batch: DataFrame, ws: Workspace, number: int, ingested_at: dt.datetime, counts: Counter | None) -> None:
     """Publish a batch's refused files, headers and waiting lines, and its raw rows last."""
     numbered = _with_line_numbers(batch) if "part_start" in batch.columns else batch
     names = LANDING_LINES_SCHEMA.fieldNames()
@@ -234,13 +242,15 @@ def _publish(spark: SparkSession, batch: DataFrame, ws: Workspace, number: int,
             stored = storage.read_batches(spark, ws.headers, storage.numbered(HEADERS_SCHEMA)).where(F.col(storage.BATCH_COLUMN) < number)
             heads = new_heads.unionByName(stored.drop(storage.BATCH_COLUMN))
         status = landing.header_status(new_heads).filter(~F.col("accepted"))
-        storage.publish_batch(status.select("file_path", "header", "problem", stamp.alias("_ingested_at")), ws.rejected_files, number)
+        rejects = storage.publish_batch(status.select("file_path", "header", "problem", stamp.alias("_ingested_at")), ws.rejected_files, number)
         storage.publish_batch(new_heads, ws.headers, number)
         refused = landing.header_status(heads).filter(~F.col("accepted")).select("file_path")
         storage.publish_batch(landing.data_lines(lines).join(refused, "file_path", "left_semi").select(*names), ws.rejected_lines, number)
         waiting = landing.data_lines(lines).join(heads.select("file_path"), "file_path", "left_anti")
         storage.publish_batch(waiting.select(*names), ws.waiting_lines, number)
-        storage.publish_batch(landing.readings_from_lines(lines, stamp, heads=heads), ws.raw, number)
+        rows = storage.publish_batch(landing.readings_from_lines(lines, stamp, heads=heads), ws.raw, number)
+        if counts is not None:
+            counts.update(raw=rows or 0, rejected_files=rejects or 0)
     finally:
         lines.unpersist()
 
@@ -269,14 +279,14 @@ def landing_stream(
     return _landing_lines(reader, csv, landing_dir)
 
 
-def _resume_without_checkpoint(spark: SparkSession, ws: Workspace, csv: bool) -> None:
+def _resume_without_checkpoint(spark: SparkSession, ws: Workspace, csv: bool, counts: Counter | None) -> None:
     """Finish the last batch if it was cut short, and name the new checkpoint's stream."""
     last = storage.latest_batch_id(spark, ws.taken_files)
     if last is not None and not storage.exists(spark, storage.batch_path(ws.raw, last)):
         files = _taken(spark, ws).where(F.col(storage.BATCH_COLUMN) == last).select("landed_file", F.unix_micros("_ingested_at")).collect()
         if files:
             stamp = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=files[0][1])
-            _publish(spark, _landing_lines(spark.read, csv, [unquote(f.landed_file) for f in files]), ws, last, stamp)
+            _publish(spark, _landing_lines(spark.read, csv, [unquote(f.landed_file) for f in files]), ws, last, stamp, counts)
     storage.mark(spark, ws.checkpoint("ingest"), "first_batch", next_number(spark, ws))
 
 
@@ -287,19 +297,22 @@ def ingest(
     max_files_per_trigger: int | None = None,
     ingested_at: dt.datetime | None = None,
     csv: bool = False,
+    counts: Counter | None = None,
 ) -> dt.datetime:
     """Take every landed file not yet ingested into the raw table, then stop.
 
+    The numbers of new ``raw`` rows and ``rejected_files`` are added to ``counts``.
+
     Returns the run's ingestion instant.  It is bound as an aware datetime,
     so the stored instant does not depend on any time-zone setting.
     """
     if not storage.exists(spark, ws.checkpoint("ingest")):
-        _resume_without_checkpoint(spark, ws, csv)
+        _resume_without_checkpoint(spark, ws, csv, counts)
     stamp = ingested_at or run_instant(latest_instant(spark, ws))
     taken = LandingStream.of(spark, ws)
     query = (
         landing_stream(spark, landing_dir, max_files_per_trigger, csv)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ws, stamp, taken))
+        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ws, stamp, taken, counts))
         .option("checkpointLocation", ws.checkpoint("ingest"))
         .trigger(availableNow=True)
         .start()
@@ -320,7 +333,9 @@ def rejected_files(spark: SparkSession, ws: Workspace) -> DataFrame:
 def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None = None) -> dict[str, int]:
     """Append raw rows not yet split to the cleansed and cast-quarantine tables, then stop.
 
-    Returns the number of raw rows each destination read in this run.
+    Returns the number of rows appended to each, observed while they were written
+    (of the last hundred micro-batches, which is what Spark remembers of a stream;
+    a run without ``max_files_per_trigger`` has one).
     """
     if not storage.has_data(spark, ws.raw):
         return {"cleansed": 0, "cast_quarantine": 0}
@@ -336,7 +351,7 @@ def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None
     }
     queries = {}
     for name, (df, path, parts) in outputs.items():
-        writer = df.writeStream.format("parquet")
+        writer = df.observe(name, F.count(F.lit(1)).alias("rows")).writeStream.format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
         queries[name] = (
@@ -348,7 +363,7 @@ def split(spark: SparkSession, ws: Workspace, max_files_per_trigger: int | None
     # The destinations are independent streams; they run side by side.
     for query in queries.values():
         query.awaitTermination()
-    return {name: sum(p.get("numInputRows", 0) for p in q.recentProgress) for name, q in queries.items()}
+    return {name: sum(p.observedMetrics[name]["rows"] for p in q.recentProgress if name in p.observedMetrics) for name, q in queries.items()}
 
 
 def _without_withdrawn(spark: SparkSession, ws: Workspace, rows: DataFrame) -> DataFrame:
@@ -360,7 +375,7 @@ def _without_withdrawn(spark: SparkSession, ws: Workspace, rows: DataFrame) -> D
 
 
 def withdrawn_files(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return storage.read_batches(spark, ws.withdrawn_files, WITHDRAWN_SCHEMA)
+    return storage.read_batches(spark, ws.withdrawn_files, FILES_SCHEMA)
 
 
 def split_rows(spark: SparkSession, ws: Workspace) -> DataFrame:
