@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -88,6 +90,36 @@ def test_spans_across_windows_are_joined(tagger):
         assert (shift + 6, 3, shift + 20) in tagged_spans(tagger, ["", text])[1]
 
 
+@pytest.mark.parametrize("length", [10, 40, 60, 300])
+def test_long_addresses_are_found_whole_at_every_offset(tagger, length):
+    # Made-up addresses.
+    draw = random.Random(length)
+    name, host = ("".join(draw.choice("abcdefghilmnoprstu") for _ in range(n)) for n in (length, length // 2))
+    span = f"{name} @ {host}.org"
+    found = [(s + 1, "likely_email", s + 1 + len(span)) in all_spans(tagger, ["x" * s + " " + span + " and on"])[0] for s in range(0, 96, 3)]
+    assert all(found), found
+
+
+def test_long_texts_full_of_data_take_linear_time(tagger):
+    for text in ("10.0.0.7 and 10.1.2.3, " * 45_000, "x" * 500_000 + " @ " + "y" * 500_000, "jo@x.org jo [@] x.org " * 45_000):
+        began = time.process_time()
+        all_spans(tagger, [text])
+        assert time.process_time() - began < 60
+
+
+def test_decoding_finds_the_best_of_all_tag_sequences():
+    draw = np.random.default_rng(1)
+    tagger = Tagger(4, 3, hidden=3)
+    tagger.params = {k: draw.normal(size=v.shape) for k, v in tagger.params.items()}
+    x = draw.integers(0, 4, (20, 5))
+    scores, p = tagger.emissions(x), tagger.params
+    for row, best in enumerate(tagger.decode(x)):
+        def score(tags):
+            return p["first"][tags[0]] + sum(scores[row, t, k] for t, k in enumerate(tags)) + sum(p["move"][a, b] for a, b in zip(tags, tags[1:]))
+
+        assert tuple(best) == max(itertools.product(range(3), repeat=5), key=score)
+
+
 def test_odd_texts(spark, tagger):
     docs = documents(spark, ODD_TEXTS)
     rows = docs.select("text", finder(tagger)("text").alias("spans")).collect()

@@ -8,14 +8,17 @@ windows; each character takes its tag from the window in which it lies most
 centrally, and spans are read off the joined tags of the whole text.
 
 Every span of these kinds has a digit or an ``@``, so only windows around such
-characters are read.
+characters are read.  An address that the tagger marks at its ``@`` is taken whole,
+however far its name and host reach beyond the window.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile("[0-9@]")
+#: An address in any spelling, the space and brackets around its ``@`` included.
+_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?[\[(]?@[\])]? ?[\w-]++(?:\.[\w-]++)+")
 
 
 def _digits(text: str) -> str:
@@ -82,7 +87,7 @@ def _likely(kind: int, text: str) -> bool:
     """Whether what the tagger marked can be of its kind at all."""
     digits = _digits(text)
     if kind == 0:
-        return bool(re.fullmatch(r"[\w.%+-]+ ?[\[(]?@[\])]? ?[\w-]+(?:\.[\w-]+)+", text))
+        return bool(_ADDRESS.fullmatch(text))
     if kind == 1:
         parts = re.split("[^0-9]+", text.strip("[]() "))
         return len(parts) == 4 and all(0 < len(p) <= 3 and int(p) <= 255 for p in parts)
@@ -111,7 +116,7 @@ def _example(draw: random.Random) -> tuple[int | None, str]:
         return "".join(draw.choice("0123456789") for _ in range(n))
 
     def word() -> str:
-        return "".join(draw.choice("abcdefghilmnoprstu") for _ in range(draw.randrange(2, 10)))
+        return "".join(draw.choice("abcdefghilmnoprstu") for _ in range(draw.randrange(2, draw.choice([10, 10, 10, 60]))))
 
     kind = draw.choice([0, 1, 2, 3, 3, None, None])
     if kind == 0:
@@ -149,6 +154,12 @@ def train(texts: list[str], examples: int = 1_500, seed: int = 11) -> Tagger:
             tags += [0] * (len(line) - len(tags))
         shift = draw.randrange(len(line) - WINDOW + 1)
         x[row], y[row] = _classes(line[shift : shift + WINDOW]), tags[shift : shift + WINDOW]
+        if draw.random() < 0.3:  # as where a text begins or ends: padding up to a place between spans
+            between = [i for i in range(WINDOW) if y[row, i] == 0 or y[row, i] % 2]
+            if between:
+                at = draw.choice(between)
+                outside = slice(0, at) if at < WINDOW // 2 else slice(at, WINDOW)
+                x[row, outside], y[row, outside] = 0, 0
     tagger = Tagger(5 + len(_SIGNS), 1 + 2 * len(KINDS))
     tagger.fit(x, y)
     return tagger
@@ -197,18 +208,33 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int,
     return found
 
 
+def _whole(text: str, tagged: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The tagger's spans without outer spaces and stops, and each address as far as it reaches."""
+    addresses = [m.span() for m in _ADDRESS.finditer(text)] if "@" in text else []
+    starts, found = [a for a, _ in addresses], set()
+    for a, kind, b in tagged:
+        a = max(a, 0)
+        span = text[a : min(b, len(text))]
+        a, b = a + len(span) - len(span.lstrip(" \n.,:")), a + len(span.rstrip(" \n.,:"))
+        if kind == 0 and "@" in span:
+            at = bisect_right(starts, text.index("@", a)) - 1
+            if at >= 0 and addresses[at][1] > a:
+                a, b = addresses[at]
+        if a < b and _likely(kind, text[a:b]):
+            found.add((a, kind, b))
+    return sorted(found)
+
+
 def all_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, str, int]]]:
     """Regular spans, and the tagger's where they overlap none of these, by start and kind."""
-    result = []
+    result, names = [], KINDS + [f"likely_{k}" for k in KINDS]
     for text, tagged in zip(texts, tagged_spans(tagger, texts)):
-        regular = regular_spans(text)
-        spans = [(a, kind, b) for a, kind, b in regular]
-        for a, kind, b in tagged:
-            b = min(b, len(text))
-            a, b = a + len(text[a:b]) - len(text[a:b].lstrip(" \n.,:")), b - len(text[a:b]) + len(text[a:b].rstrip(" \n.,:"))
-            if a < b and _likely(kind, text[a:b]) and not any(a < d and c < b for c, _, d in regular):
+        spans = regular_spans(text)
+        starts, furthest = [a for a, _, _ in spans], list(accumulate((b for _, _, b in spans), max))
+        for a, kind, b in _whole(text, tagged):
+            before = bisect_left(starts, b)  # regular spans that begin before this one ends
+            if not before or furthest[before - 1] <= a:
                 spans.append((a, kind + len(KINDS), b))
-        names = KINDS + [f"likely_{k}" for k in KINDS]
         result.append([(a, names[kind], b) for a, kind, b in sorted(spans)])
     return result
 

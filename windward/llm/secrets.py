@@ -184,6 +184,16 @@ class Dfa:
         return best
 
 
+    def first_end(self, data: bytes, at: int) -> int:
+        """Where the first match that begins at ``at`` or later is complete; beyond the text if there is none."""
+        state, step, accepting = self.start, self.step, self.accepting
+        for i, byte in enumerate(memoryview(data)[at:], at + 1):
+            state = step[state + byte]
+            if state >= accepting:
+                return i
+        return len(data) + 1
+
+
 class Scanner:
     """All rules, compiled."""
 
@@ -193,25 +203,34 @@ class Scanner:
         self.all = Dfa(patterns, anywhere=True)
         self.forth = [Dfa([p]) for p in patterns]
         self.back = [Dfa([p], backwards=True) for p in patterns]
+        self.next = [Dfa([p], anywhere=True) for p in patterns]
 
     def scan(self, data: bytes) -> list[tuple[int, int, int]]:
-        """Matches as (start, rule, end) in bytes, leftmost and without overlap for each rule."""
+        """Matches as (start, rule, end) in bytes, leftmost and without overlap for each rule.
+
+        Ends reported after a rule's match may belong to matches that began inside it.
+        The first of them prompts a search for the rule's next match behind it, and
+        those before that match's end are passed over; so each stretch between two
+        matches is read a fixed number of times.
+        """
         step, accepting, state = self.all.step, self.all.accepting, self.all.start
-        found, taken = [], [0] * len(self.rules)
+        found, taken, due = [], [0] * len(self.rules), [0] * len(self.rules)
         left = iter(data)
         for byte in left:
             state = step[state + byte]
             if state >= accepting:
                 end = len(data) - left.__length_hint__()
                 for rule in self.all.rules[state]:
-                    if end > taken[rule]:
-                        length = self.back[rule].furthest(reversed(memoryview(data)[taken[rule] : end]))
-                        if not length:  # it began inside the match before
-                            continue
-                        start = end - length
-                        taken[rule] = start + self.forth[rule].furthest(memoryview(data)[start:])
-                        if self.rules[rule][2](data[start : taken[rule]]):
-                            found.append((start, rule, taken[rule]))
+                    if end <= taken[rule]:
+                        continue
+                    if due[rule] <= taken[rule] > 0:
+                        due[rule] = self.next[rule].first_end(data, taken[rule])
+                    if end < due[rule]:
+                        continue
+                    start = end - self.back[rule].furthest(reversed(memoryview(data)[taken[rule] : end]))
+                    taken[rule] = start + self.forth[rule].furthest(memoryview(data)[start:])
+                    if self.rules[rule][2](data[start : taken[rule]]):
+                        found.append((start, rule, taken[rule]))
         return sorted(found)
 
 
