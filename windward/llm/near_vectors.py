@@ -175,6 +175,7 @@ def near_vector_groups(
         ids = ids.withColumns({"n_links": F.lit(0), "root": F.col("node")})
     ids = ids.withColumn("root", F.coalesce("root", "node"))
     firsts = ids.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("first"))
+    firsts = written(firsts, "vector-groups")  # so that the join can split a large group
     return ids.join(firsts, "root").select(
         F.col("id").alias(id),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
