@@ -116,7 +116,7 @@ def _example(draw: random.Random) -> tuple[int | None, str]:
         return "".join(draw.choice("0123456789") for _ in range(n))
 
     def word() -> str:
-        return "".join(draw.choice("abcdefghilmnoprstu") for _ in range(draw.randrange(2, draw.choice([10, 10, 10, 60]))))
+        return "".join(draw.choice("abcdefghilmnoprstu") for _ in range(draw.randrange(2, draw.choice([10, 10, 10, 10, 10, 100]))))
 
     kind = draw.choice([0, 1, 2, 3, 3, None, None])
     if kind == 0:
@@ -132,7 +132,7 @@ def _example(draw: random.Random) -> tuple[int | None, str]:
     return None, draw.choice([digits(draw.randrange(1, 13)), f"{digits(1)}.{digits(1)}", f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{digits(2)},{digits(2)}", f"{word()}{digits(3)}", "%08x" % draw.getrandbits(64), f"@{word()}"])
 
 
-def train(texts: list[str], examples: int = 1_500, seed: int = 11) -> Tagger:
+def train(texts: list[str], examples: int = 4_000, seed: int = 11) -> Tagger:
     """Train on labelled spans set into pieces of ``texts``.
 
     Tags are 0 outside, ``1 + 2 * kind`` where a span begins, one more inside it.
@@ -154,7 +154,7 @@ def train(texts: list[str], examples: int = 1_500, seed: int = 11) -> Tagger:
             tags += [0] * (len(line) - len(tags))
         shift = draw.randrange(len(line) - WINDOW + 1)
         x[row], y[row] = _classes(line[shift : shift + WINDOW]), tags[shift : shift + WINDOW]
-        if draw.random() < 0.3:  # as where a text begins or ends: padding up to a place between spans
+        if draw.random() < 0.2:  # as where a text begins or ends: padding up to a place between spans
             between = [i for i in range(WINDOW) if y[row, i] == 0 or y[row, i] % 2]
             if between:
                 at = draw.choice(between)

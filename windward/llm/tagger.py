@@ -97,7 +97,7 @@ class Tagger:
             down_c = down_c * stay
         return float((total - right).mean()), {k: g / n for k, g in grad.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 240, batch: int = 64, rate: float = 0.02, seed: int = 3) -> None:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 480, batch: int = 64, rate: float = 0.02, seed: int = 3) -> None:
         """Adam over random batches; afterwards the weights are kept in single precision."""
         draw = np.random.default_rng(seed)
         mean, square = ({k: np.zeros_like(v) for k, v in self.params.items()} for _ in range(2))
