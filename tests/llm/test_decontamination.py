@@ -11,13 +11,19 @@ from windward.llm.decontamination import drop_leaks, find_leaks
 
 
 def by_hand(texts, items):
-    def shingles(text):
-        words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    """(document, item, shingles found, shingles); a short item is one run of all its words."""
 
-    own = [(i, shingles(t)) for i, t in items]
-    docs = [(d, shingles(t)) for d, t in enumerate(texts)]
-    return [(d, i, len(s & t), len(s)) for d, t in docs for i, s in own if s and len(s & t) >= 0.8 * len(s)]
+    def words(text):
+        return re.findall(r"\w+", (text or "").lower())
+
+    def runs(text, length):
+        found = words(text)
+        return {tuple(found[i : i + length]) for i in range(len(found) - length + 1)}
+
+    lengths = [min(5, len(words(t))) for _, t in items]
+    own = [(i, n, runs(t, n)) for (i, t), n in zip(items, lengths) if n]
+    docs = [{n: runs(t, n) for n in set(lengths) if n} for t in texts]
+    return [(d, i, len(s & t[n]), len(s)) for d, t in enumerate(docs) for i, n, s in own if len(s & t[n]) >= 0.8 * len(s)]
 
 
 @pytest.mark.parametrize("block", [20_000, 7])
@@ -33,7 +39,7 @@ def test_finds_items_inside_documents_of_any_length(spark, block):
         filler = [draw.choice(vocabulary) for _ in range(draw.choice([0, 10, 5000]))]
         texts.append(" ".join(filler) + "\n" + ", ".join(words).upper() + "! " + " ".join(filler))
     texts += ODD_TEXTS
-    items += [(30, None), (31, ""), (None, items[3][1]), (3, items[3][1])]
+    items += [(30, None), (31, ""), (None, items[3][1]), (3, items[3][1]), (32, "Same words, twice"), (33, "a")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, texts)
     found = find_leaks(docs, benchmark, block=block).select("doc_id", "item_id", "found", "shingles").collect()
@@ -44,7 +50,8 @@ def test_finds_items_inside_documents_of_any_length(spark, block):
     expected = by_hand(texts, items)
     assert sorted(map(key, found)) == sorted(map(key, expected)) and len(expected) > 50
     clean = drop_leaks(docs.withColumn("_hits", F.lit(1)), benchmark, block=block).collect()
-    assert {r.doc_id for r in clean} == set(range(len(texts))) - {r[0] for r in expected}
+    long_items = [(i, t) for i, t in items if len((t or "").split()) >= 5]
+    assert {r.doc_id for r in clean} == set(range(len(texts))) - {r[0] for r in by_hand(texts, long_items)}
 
 
 def test_empty_tables(spark):

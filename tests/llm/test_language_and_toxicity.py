@@ -109,11 +109,12 @@ def test_long_texts_are_scored_as_fitted():
     model = toxicity.Severity(texts, [0] * 100 + [2] * 100)
     calm, zork = ["calm"] * 10_000, ["zork"] * 5
     mixed = calm + zork + calm
-    # All that counts of the 20,000 words is five of each kind.
+    # Repeated words weigh by the logarithm of their number.
     weights = [model.weight[list(toxicity._cells(w))].sum() for w in ("calm", "zork")]
-    odds = 5 * sum(weights) / len(mixed) ** 0.35 - model.cuts
+    odds = np.log2([20_001, 6]) @ weights / len(mixed) ** 0.35 - model.cuts
     assert np.allclose(model.chances(" ".join(mixed)), 1 / (1 + np.exp(-odds)), atol=1e-4)
     assert model.chances(" ".join(mixed))[0] > 0.1
+    assert model.chances(" ".join(calm + zork * 20))[0] > model.chances(" ".join(calm + zork + ["here"] * 95))[0]
 
 
 def test_odd_texts_have_a_severity(spark):

@@ -52,11 +52,11 @@ def test_tree_on_a_dense_cluster():
     assert set(Links(np.array(points, np.uint64), 1).roots().tolist()) == {0}
 
 
-@pytest.mark.parametrize("shard_rows", [8192, 20])
-def test_links_over_shards_connect_the_same_groups(spark, shard_rows):
+@pytest.mark.parametrize("shard_rows,tree_rows", [(8192, 2048), (20, 2048), (20, 40), (8192, 1)])
+def test_links_over_shards_connect_the_same_groups(spark, shard_rows, tree_rows):
     points = [p - (1 << 63) for p in scattered(4, 400, 3)]
     prints = spark.createDataFrame([(p,) for p in points], "fp long")
-    roots = {r.a: r.b for r in connected(fingerprint_links(prints, 4, shard_rows)).collect()}
+    roots = {r.a: r.b for r in connected(fingerprint_links(prints, 4, shard_rows, tree_rows)).collect()}
     expected = components([p + (1 << 63) for p in points], 4)
     assert [roots.get(p, p) for p in points] == [points[i] for i in expected]
 

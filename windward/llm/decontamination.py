@@ -6,6 +6,9 @@ item of ``n`` distinct shingles has a sketch of the ``n - ceil(0.8 n) + 1``
 shingles with the smallest hashes.  A document that holds 80 % of the item must
 hold one shingle of the sketch, so the search over sketches misses nothing, however
 long the document is.  Candidates are then verified by exact shingle containment.
+
+An item of fewer than five words is a phrase: it has no shingle and is found where its
+words occur in sequence.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +34,29 @@ BLOCK_ITEMS = 20_000
 _WORDS = re.compile(r"\w+")
 
 
-def shingles(text: str | None) -> list[tuple[str, ...]]:
-    """Five-word shingles of the lower-cased words, punctuation left out."""
-    words = _WORDS.findall((text or "").lower())
-    return list(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased words, punctuation left out."""
+    return _WORDS.findall((text or "").lower())
+
+
+def runs(words: list[str], length: int = SHINGLE_WORDS) -> Iterator[tuple[str, ...]]:
+    """Every run of ``length`` words; of five words, the shingles."""
+    return zip(*(words[i:] for i in range(length)))
 
 
 class Sketches:
     """A block of items, ready to be searched for in any document."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]]) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], phrases: bool = True) -> None:
         self.items, holders = [], defaultdict(list)
+        #: Items of fewer than five words by their words, for each number of words.
+        self.phrases: dict[int, dict[tuple[str, ...], list[int | None]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            own = set(shingles(text))
+            words = words_of(text)
+            own = set(runs(words))
             if not own:
+                if words and phrases:
+                    self.phrases[len(words)][tuple(words)].append(item_id)
                 continue
             sketch = len(own) - math.ceil(CONTAINED * len(own)) + 1
             for shingle in sorted(own, key=lambda s: (xxhash.xxh64_intdigest(" ".join(s)), s))[:sketch]:
@@ -64,7 +77,17 @@ class Sketches:
 
     def search(self, text: str) -> list[tuple[int | None, int, int]]:
         """(item, shingles found, shingles of the item) for each contained item."""
-        words = _WORDS.findall(text.lower())
+        words = words_of(text)
+        return self._contained(words) + self._phrases_in(words)
+
+    def _phrases_in(self, words: list[str]) -> list[tuple[int | None, int, int]]:
+        found = []
+        for length, known in self.phrases.items():
+            present = {run for run in runs(words, length) if run in known}
+            found += [(item_id, 1, 1) for run in sorted(present) for item_id in known[run]]
+        return found
+
+    def _contained(self, words: list[str]) -> list[tuple[int | None, int, int]]:
         numbers = np.fromiter((self.number.get(w, -1) for w in words), np.int64, len(words))
         if len(numbers) < SHINGLE_WORDS:
             return []
@@ -81,8 +104,8 @@ class Sketches:
         return [c for c in counts if c[1] >= CONTAINED * c[2]]
 
 
-def _search(block: list) -> callable:
-    sketches = Sketches(block)
+def _search(block: list, phrases: bool) -> callable:
+    sketches = Sketches(block, phrases)
 
     @F.arrow_udf("array<struct<item_id: bigint, found: int, shingles: int>>")
     def search(texts: pa.Array) -> pa.Array:
@@ -93,12 +116,15 @@ def _search(block: list) -> callable:
     return search
 
 
-def leaks(text: Column, benchmark: DataFrame, item: str = "item_id", item_text: str = "text", block: int = BLOCK_ITEMS) -> Column:
+def leaks(
+    text: Column, benchmark: DataFrame, item: str = "item_id", item_text: str = "text", block: int = BLOCK_ITEMS, phrases: bool = True
+) -> Column:
     """The benchmark items that ``text`` contains, as an array of (item_id, found, shingles).
 
-    Items of fewer than five words have no shingle and are never found, nor is
-    anything in a NULL or short text.  Repeated items are each reported.  The
-    benchmark, a set of test items, is sent to the workers in blocks.
+    Items of fewer than five words count as one shingle, and are left out without
+    ``phrases``.  Items without a word are never found, nor is anything in a NULL text.
+    Repeated items are each reported.  The benchmark, a set of test items, is sent to
+    the workers in blocks.
     """
     blocks, waiting = [], []
     for row in benchmark.select(column(benchmark, item), column(benchmark, item_text)).toLocalIterator():
@@ -106,7 +132,7 @@ def leaks(text: Column, benchmark: DataFrame, item: str = "item_id", item_text:
         if len(waiting) == block:
             blocks.append(waiting)
             waiting = []
-    return F.concat(*[_search(b)(text) for b in [*blocks, waiting]])
+    return F.concat(*[_search(b, phrases)(text) for b in [*blocks, waiting]])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", order: str = "doc_id", **options) -> DataFrame:
@@ -117,6 +143,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", order:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged."""
+    """The documents that contain no benchmark item, unchanged.
+
+    Items of fewer than five words drop no document, since clean ones hold such phrases too.
+    """
     (hits,) = fresh(docs, "hits")
-    return docs.withColumn(hits, leaks(column(docs, text), benchmark, **options)).where(F.size(hits) == 0).drop(hits)
+    return docs.withColumn(hits, leaks(column(docs, text), benchmark, phrases=False, **options)).where(F.size(hits) == 0).drop(hits)

@@ -6,7 +6,7 @@ reachable over links forms one group.
 
 Fingerprints within ``distance`` bits of each other agree on at least one of
 ``distance + 1`` bands of bits.  So each fingerprint is put into one shard per
-band, and a pair across the border of two shards of one band meets inside a
+band, by as many bits of it as leave a few thousand fingerprints to a shard, and a pair across the border of two shards of one band meets inside a
 shard of another.  Inside a shard a vantage-point tree splits the fingerprints
 by their Hamming distance to a chosen one, and the triangle inequality rules out
 branches that hold no partner.  A shard hands on a spanning forest of its links,
@@ -28,6 +28,8 @@ from windward.llm.common import column, fresh, written
 
 #: Fingerprints that one search holds at a time; larger shards are searched in pairs of blocks.
 SHARD_ROWS = 8_192
+#: Fingerprints that an average shard holds, at least; more of them take more bits of a band to shard.
+TREE_ROWS = 2_048
 #: Fingerprint pairs compared at once instead of splitting further.
 LEAF_PAIRS = 1 << 16
 
@@ -156,10 +158,13 @@ def _shard_links(distance: int):
     return run
 
 
-def fingerprint_links(prints: DataFrame, distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def fingerprint_links(prints: DataFrame, distance: int, shard_rows: int = SHARD_ROWS, tree_rows: int = TREE_ROWS) -> DataFrame:
     """Links (a, b) that connect exactly the distinct ``fp`` values within ``distance`` bits, directly or by others."""
     bands, width = distance + 1, 64 // (distance + 1)
-    cells = [F.lit(i).cast("long") * (1 << width) + F.shiftright("fp", i * width).bitwiseAND((1 << width) - 1) for i in range(bands)]
+    bits = min(width, max(1, prints.count() // tree_rows).bit_length() - 1)
+    if not bits:
+        bands = 1  # one shard holds everything
+    cells = [F.lit(i).cast("long") * (1 << width) + F.shiftright("fp", i * width).bitwiseAND((1 << bits) - 1) for i in range(bands)]
     sharded = prints.select("fp", F.explode(F.array(*cells)).alias("shard"))
     blocks = F.ceil(F.col("count") / shard_rows).cast("int")
     large = sharded.groupBy("shard").count().where(F.col("count") > shard_rows).select("shard", blocks.alias("blocks"))

@@ -26,9 +26,6 @@ GRADES = 3
 #: Lengths of the word beginnings that are features.
 BEGINNINGS = range(3, 11)
 
-#: Occurrences of a word part in a text that count, at most.
-COUNTED = 5
-
 _CELLS = 1 << 18
 _SEPARATE = {c: " " for c in range(128) if not chr(c).isalnum()}
 
@@ -44,6 +41,11 @@ def _cells(word: str) -> tuple[int, ...]:
     return tuple(sorted({xxhash.xxh32_intdigest(p) % _CELLS for p in parts}))
 
 
+def _weighed(counts: np.ndarray) -> np.ndarray:
+    """What repeated word parts weigh: every further occurrence adds, though less and less."""
+    return np.log2(1 + counts)
+
+
 def _scale(words: int) -> float:
     return 1 / max(1, words) ** 0.35
 
@@ -62,7 +64,7 @@ class Severity:
             found, counts = np.unique(np.array([c for w in words for c in _cells(w)], np.int64), return_counts=True)
             rows.append(np.full(len(found), i))
             cells.append(found)
-            values.append(np.minimum(counts, COUNTED) * _scale(len(words)))
+            values.append(_weighed(counts) * _scale(len(words)))
         rows, cells, values = (np.concatenate([np.empty(0, np.int64), *x]).astype(t) for x, t in ((rows, int), (cells, int), (values, float)))
         common = np.bincount(cells, minlength=_CELLS)[cells] >= 4
         rows, cells, values = rows[common], cells[common], values[common]
@@ -105,7 +107,7 @@ class Severity:
         for word in set(words).difference(known):
             known[word] = tuple(self._place[c] for c in _cells.__wrapped__(word) if c in self._place)
         places = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64)
-        score = np.minimum(np.bincount(places, minlength=len(self._used)), COUNTED) @ self._used
+        score = _weighed(np.bincount(places, minlength=len(self._used))) @ self._used
         return _sigmoid(score * _scale(len(words)) - self.cuts)
 
 
