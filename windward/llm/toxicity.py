@@ -107,7 +107,8 @@ class Severity:
         for word in set(words).difference(known):
             known[word] = tuple(self._place[c] for c in _cells.__wrapped__(word) if c in self._place)
         places = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64)
-        score = _weighed(np.bincount(places, minlength=len(self._used))) @ self._used
+        found, counts = np.unique(places, return_counts=True)
+        score = _weighed(counts) @ self._used[found]
         return _sigmoid(score * _scale(len(words)) - self.cuts)
 
 
