@@ -64,6 +64,8 @@ CASES = [
     (jobs.daily_summary_by_rules, reference_sql.DAILY_SUMMARY_BY_RULES_SQL),
     (jobs.energy_availability_daily, reference_sql.ENERGY_AVAILABILITY_DAILY_SQL),
     (jobs.quarantine_repeat_offenders, reference_sql.QUARANTINE_REPEAT_OFFENDERS_SQL),
+    (jobs.ten_minute_series, reference_sql.TEN_MINUTE_SERIES_SQL),
+    (jobs.summary_versions, reference_sql.SUMMARY_VERSIONS_SQL),
     (jobs.power_curve_shortfalls, reference_sql.POWER_CURVE_SHORTFALLS_SQL),
 ]
 

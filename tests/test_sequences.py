@@ -126,3 +126,18 @@ def test_gaps_cross_midnight_and_use_the_nominal_interval(spark):
     scored = pipeline.scored(builders.cleansed(spark, rows))
     got = sorted((r["turbine_id"], r["gap_seconds"]) for r in sequences.gaps(scored, registry).collect())
     assert got == [(1, 4200.0)]
+
+
+def test_series_fills_gaps_on_a_straight_line(spark):
+    rows = [
+        ("2026-03-01 23:40:00", 1, 1.0, 10, 10.0),
+        ("2026-03-01 23:49:59.999999", 1, 3.0, 10, 30.0),
+        ("2026-03-02 00:00:00", 1, 9.0, 10, float("nan")),  # takes no part
+        ("2026-03-02 00:10:00", 1, 5.0, 10, 50.0),
+        ("2026-03-02 00:10:00", 2, 5.0, 10, 7.0),
+    ]
+    found = sequences.regular_series(builders.cleansed(spark, rows)).orderBy("turbine_id", "slot_start").collect()
+    minutes = [(r.turbine_id, r.slot_start.hour * 60 + r.slot_start.minute, r.readings, r.gap_slots) for r in found]
+    assert minutes == [(1, 1420, 2, 0), (1, 1430, 0, 2), (1, 0, 0, 2), (1, 10, 1, 0), (2, 10, 1, 0)]
+    assert [r.wind_speed for r in found[:4]] == pytest.approx([2, 3, 4, 5])
+    assert [r.power_output for r in found[:4]] == pytest.approx([20, 30, 40, 50])

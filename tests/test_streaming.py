@@ -278,3 +278,22 @@ def test_a_large_file_is_read_in_parts(spark, scratch):
     raw = ingestion.raw_table(spark, ws)
     assert raw.count() == raw.select("timestamp").distinct().count() == 20_000
     assert [r.problem for r in ingestion.rejected_files(spark, ws).collect()] == ["missing_columns"]
+
+
+def test_latest_readings_take_no_late_row_and_outlive_the_checkpoint(spark, scratch):
+    src, table = (os.path.join(scratch, n) for n in ("src", "latest"))
+    first = [
+        ("2026-03-02 05:00:00", 1, 1.0, 10, 5.0, _run(3), "/b"),
+        ("2026-03-02 05:00:00", 1, 1.0, 10, 4.0, _run(2), "/c"),  # sent earlier: preferred
+        ("2036-01-01 00:00:00", 1, 1.0, 10, 9.0, _run(3), "/b"),  # a clock fault
+        ("2026-03-02 06:00:00", 1, 1.0, 400, 9.0, _run(3), "/b"),  # out of bounds
+        ("2026-03-01 05:00:00", 2, 1.0, 10, 7.0, _run(3), "/b"),
+    ]
+    late_and_new = [("2026-03-01 05:00:00", 1, 1.0, 10, 1.0, _run(4), "/d"), ("2026-03-03 05:00:00", 2, 1.0, 10, 8.0, _run(4), "/d")]
+    _write_runs(spark, src, [first])
+    stateful.latest_readings(spark, src, table, os.path.join(scratch, "cp"))
+    assert {r.turbine_id: r.power_output for r in stateful.latest_table(spark, table).collect()} == {1: 4.0, 2: 7.0}
+    _write_runs(spark, src, [late_and_new])
+    for checkpoint in ("cp", "another"):
+        stateful.latest_readings(spark, src, table, os.path.join(scratch, checkpoint), max_files_per_trigger=1)
+        assert {r.turbine_id: r.power_output for r in stateful.latest_table(spark, table).collect()} == {1: 4.0, 2: 8.0}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windward.functions.parsing import seconds_between
+from windward.functions.parsing import is_finite, seconds_between
 from windward.sources import storage
 
 DAY = ("turbine_id", "date")
@@ -195,3 +195,34 @@ def neighbours(validated: DataFrame, reach: int = 5) -> DataFrame:
         "power_output",
         "is_anomaly",
     )
+
+
+def regular_series(validated: DataFrame, minutes: int = 10) -> DataFrame:
+    """Each turbine's mean speed and power in slots of ``minutes``, without a break.
+
+    The series runs from the turbine's first slot with a reading to its last.  An empty
+    slot lies on the straight line between the nearest slots with readings, and
+    ``gap_slots`` tells how many empty ones lie there in a row.  Readings with a NaN or
+    infinite measure take no part.  Readings are reduced to slots first, so a turbine's
+    timeline holds one row per slot however often it reports.
+    """
+    width = minutes * 60 * 1_000_000
+    micros = F.unix_micros("timestamp")
+    measures = ("wind_speed", "power_output")
+    finite = validated.filter(is_finite("wind_speed") & is_finite("power_output"))
+    slots = finite.groupBy("turbine_id", (micros - F.pmod(micros, F.lit(width))).alias("slot")).agg(
+        F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in measures]
+    )
+    timeline = Window.partitionBy("turbine_id").orderBy("slot")
+    after = {f"next_{c}": F.lead(c).over(timeline) for c in ("slot", *measures)}
+    steps = F.coalesce(F.call_function("div", F.col("next_slot") - F.col("slot"), F.lit(width)), F.lit(1))
+    filled = slots.withColumns(after).withColumn("steps", steps)
+    filled = filled.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+    own, share = F.col("step") == 0, F.col("step") / F.col("steps")
+    return filled.select(
+        "turbine_id",
+        F.timestamp_micros(F.col("slot") + F.col("step") * width).alias("slot_start"),
+        F.when(own, F.col("readings")).otherwise(0).alias("readings"),
+        *[F.when(own, F.col(m)).otherwise(F.col(m) * (1 - share) + F.col(f"next_{m}") * share).alias(m) for m in measures],
+        F.when(own, 0).otherwise(F.col("steps") - 1).cast("long").alias("gap_slots"),
+    )

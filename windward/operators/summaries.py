@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import utc_date, utc_hour, week_start
@@ -125,3 +125,32 @@ def previous_day_delta(summary: DataFrame) -> DataFrame:
         (F.col("avg_power_output") - F.lag("avg_power_output").over(w)).alias("avg_power_change"),
         (F.col("reading_count") - F.lag("reading_count").over(w)).cast("long").alias("reading_count_change"),
     )
+
+
+def versions(validated: DataFrame) -> DataFrame:
+    """Every version of each turbine-day's summary, with the time it was valid.
+
+    A validated reading keeps its measures when later rows arrive, so the summary after
+    a run covers the readings ingested up to it.  Readings are reduced by run first; a
+    version then sums up the runs so far.  ``valid_to`` is NULL for the latest version.
+    """
+    measures = {"power": "power_output", "speed": "wind_speed", "direction": "wind_direction"}
+    runs = validated.groupBy("turbine_id", "date", F.col("_ingested_at").alias("valid_from")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("power_output").alias("least"),
+        F.max("power_output").alias("most"),
+        *[F.sum(F.col(c).cast("double")).alias(name) for name, c in measures.items()],
+    )
+    order = Window.partitionBy("turbine_id", "date").orderBy("valid_from")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = F.sum("n").over(so_far)
+    return runs.select(
+        "turbine_id",
+        "date",
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        F.min("least").over(so_far).alias("min_power_output"),
+        F.max("most").over(so_far).alias("max_power_output"),
+        *[(F.sum(name).over(so_far) / count).alias(f"avg_{c}") for name, c in measures.items()],
+        count.alias("reading_count"),
+    )

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windward.operators import anomalies
+from windward.operators import anomalies, summaries
 from windward.plans import pipeline
 from windward.sources import landing, storage, tables
 
@@ -190,3 +190,13 @@ def replace_days_in_table(spark: SparkSession, path: str, recomputed: DataFrame,
     touched = on_dates(stored, days)
     merged = replace_days(touched, recomputed.select(*stored.columns), days).checkpoint()
     storage.overwrite_partitions(merged, path, ["date"])
+
+
+def refresh_versions(spark: SparkSession, path: str, validated: DataFrame, days: DataFrame) -> None:
+    """Bring the stored summary versions at ``path`` up to date on ``days`` (turbine-days).
+
+    ``validated`` holds all readings.  Replaced versions are closed and new ones added;
+    without a new reading nothing changes.
+    """
+    changes = summaries.versions(on_days(validated, days)).checkpoint()
+    upsert_table(spark, path, changes, [*DAY, "valid_from"])

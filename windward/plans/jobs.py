@@ -253,6 +253,16 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.gaps(_scored(spark, tables_dir), _registry(spark, tables_dir), 3.0)
 
 
+def ten_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed and power of each turbine in ten-minute slots, gaps filled, over the reported days."""
+    return sequences.regular_series(_scored(spark, tables_dir).filter(F.col("date").between(*REPORTED)))
+
+
+def summary_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary as it stood after each ingestion run, with the time each version was valid."""
+    return summaries.versions(_scored(spark, tables_dir))
+
+
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of six or more consecutive equal positive power values."""
     return sequences.stuck_runs(_scored(spark, tables_dir), 6)

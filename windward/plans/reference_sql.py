@@ -701,3 +701,40 @@ judged AS (
 SELECT file_path, site_code, data_group, landed_rows, quarantined_rows, share, site_share, z,
        count(*) OVER (PARTITION BY site_code, data_group) AS offences
 FROM judged WHERE z > 2.0"""
+
+SUMMARY_VERSIONS_SQL = f"""WITH {SCORED_CTE},
+runs AS (SELECT DISTINCT turbine_id, date, _ingested_at AS valid_from FROM validated)
+SELECT r.turbine_id, r.date, r.valid_from,
+  lead(r.valid_from) OVER (PARTITION BY r.turbine_id, r.date ORDER BY r.valid_from) AS valid_to,
+  min(power_output) AS min_power_output, max(power_output) AS max_power_output,
+  avg(power_output) AS avg_power_output, avg(wind_speed) AS avg_wind_speed,
+  avg(wind_direction) AS avg_wind_direction, count(*) AS reading_count
+FROM runs r JOIN validated v ON v.turbine_id = r.turbine_id AND v.date = r.date AND v._ingested_at <= r.valid_from
+GROUP BY r.turbine_id, r.date, r.valid_from"""
+
+TEN_MINUTE_SERIES_SQL = f"""WITH {SCORED_CTE},
+s AS (
+  SELECT turbine_id, epoch_us(timestamp) // 600000000 AS slot, count(*) AS readings,
+         avg(wind_speed) AS ws, avg(power_output) AS p
+  FROM validated
+  WHERE date BETWEEN DATE '2026-03-01' AND DATE '2026-03-28' AND isfinite(wind_speed) AND isfinite(power_output)
+  GROUP BY ALL),
+grid AS (SELECT turbine_id, unnest(range(min(slot), max(slot) + 1)) AS slot FROM s GROUP BY turbine_id),
+near AS (
+  SELECT turbine_id, g.slot, coalesce(readings, 0) AS readings,
+         last_value(s.slot IGNORE NULLS) OVER b AS s0, last_value(ws IGNORE NULLS) OVER b AS w0, last_value(p IGNORE NULLS) OVER b AS p0,
+         first_value(s.slot IGNORE NULLS) OVER a AS s1, first_value(ws IGNORE NULLS) OVER a AS w1, first_value(p IGNORE NULLS) OVER a AS p1
+  FROM grid g LEFT JOIN (SELECT turbine_id AS t, * EXCLUDE (turbine_id) FROM s) s ON s.t = g.turbine_id AND s.slot = g.slot
+  WINDOW b AS (PARTITION BY turbine_id ORDER BY g.slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         a AS (PARTITION BY turbine_id ORDER BY g.slot ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT turbine_id, make_timestamp(slot * 600000000) AS slot_start, readings,
+  CASE WHEN s0 = s1 THEN w0 ELSE w0 + (w1 - w0) * (slot - s0) / (s1 - s0) END AS wind_speed,
+  CASE WHEN s0 = s1 THEN p0 ELSE p0 + (p1 - p0) * (slot - s0) / (s1 - s0) END AS power_output,
+  CASE WHEN s0 = s1 THEN 0 ELSE s1 - s0 - 1 END AS gap_slots
+FROM near"""
+
+LATEST_READINGS_SQL = f"""WITH {CLEANSED_CTE}
+SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, _ingested_at, _source_file
+FROM cleansed WHERE {_IN_BOUNDS} AND timestamp <= _ingested_at
+QUALIFY row_number() OVER (PARTITION BY turbine_id
+  ORDER BY timestamp DESC, _ingested_at, _source_file, wind_speed, wind_direction, power_output) = 1"""

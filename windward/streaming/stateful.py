@@ -1,6 +1,6 @@
 """Stateful streaming queries over the cleansed table.
 
-All three keep their state in the stream checkpoint, so they resume after a
+All keep their state in the stream checkpoint, so they resume after a
 restart without recounting:
 
 * :func:`first_arrivals` keeps the first-arriving copy of each reading key
@@ -14,7 +14,9 @@ restart without recounting:
 * :func:`hourly_power` closes UTC hours by an event-time watermark and drops
   rows that arrive after their hour closed.  Readings stamped after their own
   ingestion are clock faults and are left out before the watermark, since one
-  far-future stamp would otherwise close every hour at once.
+  far-future stamp would otherwise close every hour at once;
+* :func:`latest_readings` keeps a table of every turbine's latest reading, whatever
+  the order in which rows arrive.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from windward.functions.parsing import utc_date
+from windward.functions.rules import bounds
+from windward.operators import duplicates, expectations
 from windward.schema import CLEANSED_SCHEMA
 from windward.sources import storage
 
@@ -153,3 +157,40 @@ def hourly_power(
         .start()
     )
     query.awaitTermination()
+
+
+def _keep_latest(readings: DataFrame) -> DataFrame:
+    """Each turbine's latest reading; of copies the preferred one, as everywhere."""
+    return duplicates.dedupe(readings, ["turbine_id"], [-F.unix_micros("timestamp"), *duplicates.preference()])
+
+
+def latest_readings(spark: SparkSession, cleansed_path: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Bring the table of every turbine's latest reading up to date with new rows, then stop.
+
+    Rows out of bounds or stamped after their ingestion don't count.  Each micro-batch
+    stores the table anew, one row per turbine, from its last version and the new rows.
+    A late row replaces nothing, and a micro-batch that is repeated after a restart, or
+    after the checkpoint was lost, changes nothing.
+    """
+
+    def store(batch: DataFrame, _: int) -> None:
+        merged = _keep_latest(latest_table(spark, table_path).unionByName(_keep_latest(batch)))
+        storage.publish_batch(merged, table_path, storage.next_batch_id(spark, table_path))
+
+    stream = expectations.expect_all_or_drop(cleansed_stream(spark, cleansed_path, max_files_per_trigger), bounds())
+    query = (
+        stream.filter(F.col("timestamp") <= F.col("_ingested_at"))
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every turbine's latest reading as last stored."""
+    last = storage.latest_batch_id(spark, table_path)
+    if last is None:
+        return spark.createDataFrame([], CLEANSED_SCHEMA)
+    return spark.read.schema(CLEANSED_SCHEMA).parquet(storage.batch_path(table_path, last))
