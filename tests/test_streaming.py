@@ -135,6 +135,18 @@ def test_first_arrival_survives_a_restart(spark, scratch):
     assert first == {0: "/a", 10: "/a", 20: "/b"}
 
 
+def test_first_arrival_is_the_earliest_of_many_runs_in_one_file(spark, scratch):
+    src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
+    key = "2026-03-01 00:00:00"
+    _write_runs(spark, src, [[(key, 1, 9.0, 10, 9.0, _run(i), f"/{i}") for i in (2, 0, 1)]])
+    stateful.first_arrivals(spark, src, out, cp)
+    _write_runs(spark, src, [[(key, 1, 1.0, 10, 1.0, _run(3), "/3"), (key, 2, 1.0, 10, 1.0, _run(3), "/3")]])
+    for checkpoint in (cp, f"{cp}-new"):
+        stateful.first_arrivals(spark, src, out, checkpoint)
+    got = storage.read_batches(spark, out, CLEANSED_SCHEMA)
+    assert sorted((r.turbine_id, r._source_file) for r in got.collect()) == [(1, "/0"), (2, "/3")]
+
+
 def test_running_counts_take_late_rows(spark, scratch):
     src, log, cp = (os.path.join(scratch, n) for n in ("src", "log", "cp"))
     day1 = [("2026-03-01 00:00:00", 1, 1.0, 10, 1.0, _run(0), "/a")] * 3

@@ -1,12 +1,11 @@
 """Stateful streaming queries over the cleansed table.
 
-All keep their state in the stream checkpoint, so they resume after a
-restart without recounting:
+All keep their state in the stream checkpoint or in the table they write, so they
+resume after a restart without recounting:
 
-* :func:`first_arrivals` keeps the first-arriving copy of each reading key
-  with ``dropDuplicates`` and no watermark, so a key is remembered for ever
-  (state grows with the number of distinct keys; a state store backed by
-  RocksDB keeps it off the heap);
+* :func:`first_arrivals` keeps the first-arriving copy of each reading key, with no
+  watermark.  A key is remembered for ever by the table of first arrivals, on disk
+  and not on any executor's heap;
 * :func:`turbine_day_counts` keeps running counts per turbine-day with no
   watermark, so late rows still count; after each micro-batch the changed
   turbine-days are appended to a change log, and the current table is the
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from windward.functions.parsing import utc_date
 from windward.functions.rules import bounds
 from windward.operators import duplicates, expectations
-from windward.schema import CLEANSED_SCHEMA
+from windward.schema import CLEANSED_SCHEMA, READING_KEY
 from windward.sources import storage
 
 
@@ -44,21 +43,27 @@ def first_arrivals(
     cleansed_path: str,
     out_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append each reading key the first time it arrives, then stop.
 
-    Micro-batches must follow ingestion order; with one source file per
-    ingestion run and ``max_files_per_trigger=1`` each micro-batch is one run,
-    so the kept copy has the least ``_ingested_at`` of its key.
+    Micro-batches must follow ingestion order; inside one, which may hold many runs,
+    the copy with the least ``_ingested_at`` is kept, of several the first one read.
+    Keys appended before are looked up in the table itself, so a micro-batch that is
+    repeated after a restart, or after the checkpoint was lost, adds nothing.
     """
-    stream = cleansed_stream(spark, cleansed_path, max_files_per_trigger)
+
+    def store(batch: DataFrame, _: int) -> None:
+        arrived = batch.withColumn("arrived", F.monotonically_increasing_id())
+        first = duplicates.dedupe(arrived, order=["_ingested_at", "arrived"]).drop("arrived")
+        known = storage.read_batches(spark, out_path, CLEANSED_SCHEMA).select(*[F.col(k).alias(f"known_{k}") for k in READING_KEY])
+        new = first.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in READING_KEY], "left_anti")
+        storage.publish_batch(new, out_path, storage.next_batch_id(spark, out_path))
+
     query = (
-        stream.dropDuplicates(["timestamp", "turbine_id"])
-        .writeStream.format("parquet")
-        .option("path", out_path)
+        cleansed_stream(spark, cleansed_path, max_files_per_trigger)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
