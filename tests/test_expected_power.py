@@ -34,3 +34,13 @@ def test_model_is_stored_and_scores_new_readings(spark, scratch):
     for r in scored:
         if r.turbine_id != 4:
             assert abs(r.expected_power - _power(r.turbine_id, r.wind_speed)) < 0.03 * _power(r.turbine_id, 30)
+
+
+def test_training_tasks_follow_the_number_of_readings(spark, scratch, monkeypatch):
+    tasks = []
+    fit = expected_power.Pipeline.fit
+    monkeypatch.setattr(expected_power.Pipeline, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(expected_power, "TASK_READINGS", 100)
+    history = spark.range(0, 1001, 1, 2).selectExpr("id / 50 AS wind_speed", "'a' AS kind", "id * 1.0D AS power_output", "1000.0D AS rated_power_kw")
+    expected_power.train(history, os.path.join(scratch, "model"))
+    assert tasks == [11]

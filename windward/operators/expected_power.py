@@ -17,6 +17,8 @@ from windward.functions.parsing import is_finite
 
 #: Wind speeds told apart, and readings that a leaf of the tree must rest on.
 SPEED_BINS, LEAF_READINGS = 256, 20
+#: Readings that one task holds while the tree is trained, about.
+TASK_READINGS = 500_000
 
 
 def usable(readings: DataFrame, registry: DataFrame) -> DataFrame:
@@ -38,6 +40,9 @@ def train(history: DataFrame, path: str) -> None:
         DecisionTreeRegressor(labelCol="load", maxDepth=12, maxBins=SPEED_BINS, minInstancesPerNode=LEAF_READINGS, seed=1),
     ]
     rows = history.select("wind_speed", "kind", load.alias("load")).where("load is not null")
+    # Training keeps its rows in memory by task, so the number of tasks follows that of the rows.
+    tasks = -(-rows.count() // TASK_READINGS)
+    rows = rows.repartition(tasks) if tasks > 1 else rows
     Pipeline(stages=steps).fit(rows).write().overwrite().save(path)
 
 
