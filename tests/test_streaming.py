@@ -309,3 +309,13 @@ def test_latest_readings_take_no_late_row_and_outlive_the_checkpoint(spark, scra
     for checkpoint in ("cp", "another"):
         stateful.latest_readings(spark, src, table, os.path.join(scratch, checkpoint), max_files_per_trigger=1)
         assert {r.turbine_id: r.power_output for r in stateful.latest_table(spark, table).collect()} == {1: 4.0, 2: 8.0}
+
+
+def test_only_latest_timestamps_are_compared_by_preference(spark, monkeypatch):
+    compared = []
+    whole = stateful.duplicates.dedupe
+    monkeypatch.setattr(stateful.duplicates, "dedupe", lambda rows, *a: compared.append(rows.count()) or whole(rows, *a))
+    rows = [(f"2026-03-01 00:{m:02d}:00", t, 1.0, 10, float(m), _run(0), f) for m in range(50) for t in (1, 2) for f in ("/b", "/a")]
+    got = stateful._keep_latest(builders.cleansed(spark, rows)).collect()
+    assert sorted((r.turbine_id, r.power_output, r._source_file) for r in got) == [(1, 49.0, "/a"), (2, 49.0, "/a")]
+    assert compared == [4]

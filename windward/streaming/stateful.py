@@ -165,8 +165,14 @@ def hourly_power(
 
 
 def _keep_latest(readings: DataFrame) -> DataFrame:
-    """Each turbine's latest reading; of copies the preferred one, as everywhere."""
-    return duplicates.dedupe(readings, ["turbine_id"], [-F.unix_micros("timestamp"), *duplicates.preference()])
+    """Each turbine's latest reading; of copies the preferred one, as everywhere.
+
+    Only rows with their turbine's latest timestamp are sorted by preference.  Those
+    timestamps are one row a turbine, so they are broadcast.
+    """
+    latest = readings.groupBy("turbine_id").agg(F.max("timestamp").alias("timestamp"))
+    readings = readings.join(F.broadcast(latest), ["turbine_id", "timestamp"], "left_semi").select(*readings.columns)
+    return duplicates.dedupe(readings, ["turbine_id"], duplicates.preference())
 
 
 def latest_readings(spark: SparkSession, cleansed_path: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
