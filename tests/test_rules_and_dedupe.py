@@ -91,6 +91,13 @@ def test_repeated_keys_describe_conflicting_resends(spark):
     assert r["first_ingested_at"] < r["last_ingested_at"]
 
 
+def test_keys_held_once_are_left_out_before_distinct_counts(spark):
+    out = duplicates.repeated_keys(builders.cleansed(spark, [("2026-03-01 00:00:00", 1, 2.0, 10, 3.0)]))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    # A plan is printed from its last step to its first; Expand makes the copies that distinct counts need.
+    assert plan.index("Expand") < plan.index("Filter (isnotnull(copies") < plan.index("Window")
+
+
 def test_dropped_rows_are_distinct(spark):
     rows = [("2026-03-01 00:00:00", 1, -1.0, 10, 3.0)] * 3
     df = builders.cleansed(spark, rows)

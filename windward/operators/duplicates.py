@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windward.functions.parsing import utc_date
@@ -90,24 +90,22 @@ def repeated_keys(cleansed: DataFrame, keys: Sequence[str] = READING_KEY) -> Dat
 
     ``payloads`` counts distinct measure triples (NaN equals NaN), ``files``
     distinct source files.  Identical copies are first collapsed by an
-    aggregation whose partial step runs before the shuffle, so the distinct
-    counts work on at most one row per payload and file.
+    aggregation whose partial step runs before the shuffle, and keys held once are
+    left out, so the distinct counts work on one row per payload and file of the others.
     """
     collapsed = cleansed.groupBy(*keys, *MEASURES, "_source_file").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_ingested_at").alias("first_ingested_at"),
         F.max("_ingested_at").alias("last_ingested_at"),
     )
-    return (
-        collapsed.groupBy(*keys)
-        .agg(
-            F.sum("n").cast("long").alias("copies"),
-            F.count_distinct(F.struct(*MEASURES)).cast("long").alias("payloads"),
-            F.count_distinct("_source_file").cast("long").alias("files"),
-            F.min("first_ingested_at").alias("first_ingested_at"),
-            F.max("last_ingested_at").alias("last_ingested_at"),
-        )
-        .filter(F.col("copies") > 1)
+    copies = F.sum("n").over(Window.partitionBy(*keys))
+    repeated = collapsed.withColumn("copies", copies).filter(F.col("copies") > 1)
+    return repeated.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("copies"),
+        F.count_distinct(F.struct(*MEASURES)).cast("long").alias("payloads"),
+        F.count_distinct("_source_file").cast("long").alias("files"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
     )
 
 
