@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents
+from windward.llm import exact_copies
 from windward.llm.exact_copies import drop_copies, mark_copies, split_buckets
 
 
@@ -40,6 +41,16 @@ def test_the_row_with_the_largest_id_stays_whole(spark):
     assert all(r.text == texts[i] and r.source == f"src{i % 3}" for i, r in rows.items())
 
 
+@pytest.mark.parametrize("key_bits", [64, 2])
+def test_kept_rows_are_looked_up_in_the_split_index(spark, monkeypatch, key_bits):
+    directories = []
+    monkeypatch.setattr(exact_copies, "split_buckets", lambda *a: directories.append(split_buckets(*a)) or directories[-1])
+    texts = ["copy"] * 30 + [f"text {i % 25}" for i in range(60)]
+    kept = drop_copies(documents(spark, texts), key_bits=key_bits, capacity=3)
+    assert {r.doc_id for r in kept.collect()} == {k for _, k, _, _, _ in by_hand(enumerate(texts))}
+    assert len(directories) == 1 and len(directories[0]) > 1
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(None, "a", None, None, None)] * 2 + [(3, "b", "x", "y", 1)] * 3
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("kept", F.lit("old")).withColumn("_key", F.lit(1))
