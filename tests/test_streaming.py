@@ -161,6 +161,23 @@ def test_running_counts_take_late_rows(spark, scratch):
     assert got[1][1] == _run(2).replace(tzinfo=None)
 
 
+def test_running_counts_need_no_state_beside_their_log(spark, scratch):
+    src, log, cp = (os.path.join(scratch, n) for n in ("src", "log", "cp"))
+    rows = [("2026-03-01 00:00:00", 1, 1.0, 10, 1.0, _run(0), "/a"), ("2026-03-02 00:00:00", 1, 1.0, 10, 1.0, _run(1), "/b")]
+    for expected in (1, 2):
+        _write_runs(spark, src, [rows[:1]] if expected > 1 else [rows])
+        for _ in range(2):
+            stateful.turbine_day_counts(spark, src, log, cp, max_files_per_trigger=1)
+            assert {r.date.day: r.rows for r in stateful.current_counts(spark, log).collect()} == {1: expected, 2: 1}
+    # Only changed turbine-days are logged.
+    assert storage.read_batches(spark, log, stateful.COUNTS_SCHEMA).count() == 3
+    assert not os.path.exists(os.path.join(cp, "state"))
+    # All rows are read and counted anew.
+    _write_runs(spark, src, [rows])
+    stateful.turbine_day_counts(spark, src, log, f"{cp}-new")
+    assert {r.date.day: r.rows for r in stateful.current_counts(spark, log).collect()} == {1: 3, 2: 2}
+
+
 def test_watermark_closes_hours_and_drops_late_rows(spark, scratch):
     src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
     runs = [

@@ -8,8 +8,8 @@ resume after a restart without recounting:
   and not on any executor's heap;
 * :func:`turbine_day_counts` keeps running counts per turbine-day with no
   watermark, so late rows still count; after each micro-batch the changed
-  turbine-days are appended to a change log, and the current table is the
-  latest entry per turbine-day;
+  turbine-days are appended to a change log, which is also what the next one
+  counts on from; the current table is the latest entry per turbine-day;
 * :func:`hourly_power` closes UTC hours by an event-time watermark and drops
   rows that arrive after their hour closed.  Readings stamped after their own
   ingestion are clock faults and are left out before the watermark, since one
@@ -81,10 +81,6 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _append_changes(changes: DataFrame, epoch: int, log_path: str) -> None:
-    storage.publish_batch(changes.withColumn("_epoch", F.lit(epoch).cast("long")), log_path, epoch)
-
-
 def turbine_day_counts(
     spark: SparkSession,
     cleansed_path: str,
@@ -92,14 +88,31 @@ def turbine_day_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Update running cleansed-row counts per turbine-day from new rows, then stop."""
-    stream = cleansed_stream(spark, cleansed_path, max_files_per_trigger)
-    counts = stream.groupBy("turbine_id", utc_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("_ingested_at").alias("last_ingested_at")
-    )
+    """Update running cleansed-row counts per turbine-day from new rows, then stop.
+
+    A micro-batch adds its rows to the counts last logged, and is logged at most once.
+    A stream whose checkpoint was lost reads all rows anew, so it also counts anew.
+    """
+    if not storage.exists(spark, checkpoint):
+        storage.mark(spark, checkpoint, "first_batch", storage.next_batch_id(spark, log_path))
+    first = storage.marked(spark, checkpoint, "first_batch") or 0
+    day = ["turbine_id", "date"]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("turbine_id", utc_date("timestamp").alias("date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.max("_ingested_at").alias("last_ingested_at")
+        )
+        known = current_counts(spark, log_path, first).withColumn("changed", F.lit(False))
+        totals = known.unionByName(new.withColumn("changed", F.lit(True))).groupBy(*day).agg(
+            F.sum("rows").alias("rows"), F.max("last_ingested_at").alias("last_ingested_at"), F.max("changed").alias("changed")
+        )
+        epoch = first + batch_id
+        changes = totals.where("changed").drop("changed").withColumn("_epoch", F.lit(epoch).cast("long"))
+        storage.publish_batch(changes, log_path, epoch)
+
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, epoch: _append_changes(df, epoch, log_path))
+        cleansed_stream(spark, cleansed_path, max_files_per_trigger)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -107,9 +120,9 @@ def turbine_day_counts(
     query.awaitTermination()
 
 
-def current_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest count of every turbine-day from the change log."""
-    log = storage.read_batches(spark, log_path, COUNTS_SCHEMA)
+def current_counts(spark: SparkSession, log_path: str, since: int = 0) -> DataFrame:
+    """The latest count of every turbine-day from the change log, or from its entries ``since`` a batch."""
+    log = storage.read_batches(spark, log_path, COUNTS_SCHEMA).where(F.col("_epoch") >= since)
     latest = F.max_by(F.struct("rows", "last_ingested_at"), "_epoch")
     return log.groupBy("turbine_id", "date").agg(latest.alias("_v")).select(
         "turbine_id", "date", F.col("_v.rows").alias("rows"), F.col("_v.last_ingested_at").alias("last_ingested_at")
