@@ -195,6 +195,20 @@ def test_watermark_closes_hours_and_drops_late_rows(spark, scratch):
     assert got == {(10, 1): 2, (12, 5): 1, (12, 7): 1}
 
 
+def test_state_has_few_partitions_whatever_the_session_shuffles_into(spark, scratch):
+    src, out, cp = (os.path.join(scratch, n) for n in ("src", "out", "cp"))
+    _write_runs(spark, src, [[(f"2026-03-{day} 01:00:00", 1, 1.0, 10, 1.0, _run(day - 1), "/a")] for day in (10, 12)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stateful.hourly_power(spark, src, out, cp, "1 day", max_files_per_trigger=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(os.path.join(cp, "state", "0")) if p.isdigit()]) == stateful.STATE_PARTITIONS
+    assert [r.readings for r in storage.read_sink(spark, out, stateful.HOURLY_SCHEMA).collect()] == [1]
+
+
 def test_lines_wait_for_a_header_that_lands_later(spark, scratch):
     ws = Workspace(os.path.join(scratch, "ws"))
     land = os.path.join(scratch, "landing")

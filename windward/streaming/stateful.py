@@ -20,6 +20,9 @@ resume after a restart without recounting:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,6 +144,22 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
+#: Partitions of a stream's state, at most, where the caller names no other number.
+STATE_PARTITIONS = 12
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started in the block get ``most`` shuffle partitions, or fewer; the session's setting is put back."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def hourly_power(
     spark: SparkSession,
     cleansed_path: str,
@@ -148,10 +167,13 @@ def hourly_power(
     checkpoint: str,
     lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Append the power summary of each UTC hour once the watermark closes it, then stop.
 
     Rows later than ``lateness`` behind the newest reading seen are dropped.
+    Each micro-batch writes files for every partition of the state, which holds only
+    the open hours; a stream keeps the number of partitions it began with.
     """
     stream = cleansed_stream(spark, cleansed_path, max_files_per_trigger)
     plausible = stream.filter(F.col("timestamp") <= F.col("_ingested_at"))
@@ -166,14 +188,9 @@ def hourly_power(
         )
         .select("turbine_id", F.col("w.start").alias("hour"), *HOURLY_SCHEMA.fieldNames()[2:])
     )
-    query = (
-        hourly.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = hourly.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    with _shuffle_partitions(spark, state_partitions):
+        query = writer.outputMode("append").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
