@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD_TEXTS, SCHEMA, documents
 from windward.llm.packing import best_fit_runs, pack_documents
+from windward.llm.tokens import WordTokenizer
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -70,3 +73,16 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     placed = pieces.select("sequence_id", "offset").collect()
     assert len({tuple(p) for p in placed}) == 5 and len({p.sequence_id for p in placed}) == 3
     assert pack_documents(documents(spark, []), FILE).count() == 0
+
+
+def test_a_plain_word_is_remembered_once():
+    with open(FILE, encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    tokenizer.encode("warm up.")
+    text = " ".join(map("".join, itertools.islice(itertools.product("abcdefghij", repeat=5), 30_000)))
+    tracemalloc.start()
+    try:
+        tokenizer.encode(text)
+        assert tracemalloc.get_traced_memory()[0] < 150 * 30_000
+    finally:
+        tracemalloc.stop()
